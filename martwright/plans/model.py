@@ -206,6 +206,9 @@ class Marketplace:
     def customers(self) -> DataFrame:
         return self.raw("customer_accounts").drop("customer_unique_id")
 
+    def orders_imputed_from(self, current: DataFrame) -> DataFrame:
+        return impute_order_dates(current)
+
     @cached_property
     def orders_imputed(self) -> DataFrame:
         return impute_order_dates(self.current_orders)
