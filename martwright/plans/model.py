@@ -94,7 +94,26 @@ def role_date_key(ts: Column) -> Column:
 
 
 class Marketplace:
-    """Lazily built tables of one marketplace data folder."""
+    """Lazily built tables of one marketplace data folder.
+
+    Use ``Marketplace.of(spark, data_dir)`` to share one model per session and
+    folder: tables that assign keys are materialized once and every job of the
+    session reuses them. The extracts must not change under a running session;
+    ``Marketplace.forget()`` drops the shared models.
+    """
+
+    _shared: dict[tuple, "Marketplace"] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, **params) -> "Marketplace":
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(sorted(params.items())))
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, data_dir, **params)
+        return cls._shared[key]
+
+    @classmethod
+    def forget(cls) -> None:
+        cls._shared.clear()
 
     def __init__(
         self,

@@ -35,7 +35,7 @@ def ingest_raw_extracts(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Read the ten raw extracts under their declared schemas (a mismatch
     fails the run), store them as typed source tables, and count rows and
     exact repeats of what was stored."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     store = _store(spark, store_dir, "raw")
     store.publish(mp.raw_tables())
     counts = [profiling.repeat_counts(store.read(name, schema), name) for name, schema in RAW_EXTRACTS.items()]
@@ -44,19 +44,19 @@ def ingest_raw_extracts(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, exact distinct count and NULL count of every raw column."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     return profiling.union_all([profiling.profile_keys(mp.raw(n), n) for n in RAW_EXTRACTS])
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count and share of every raw column."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     return profiling.union_all([profiling.profile_nulls(mp.raw(n), n) for n in RAW_EXTRACTS])
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values of the raw extracts that repeat or have a NULL part."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     return profiling.union_all(
         [integrity.check_primary_key(mp.raw(t), keys, t) for t, keys in RAW_PRIMARY_KEYS.items()]
     )
@@ -64,7 +64,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child values of the raw extracts with no parent row, per relation."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     return profiling.union_all(
         [
             integrity.check_foreign_key(mp.raw(child), ccol, mp.raw(parent), pcol, name)
@@ -101,24 +101,24 @@ def _rules(table: str) -> list[tuple[str, str, object]]:
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL, range and sign violations per column of the raw order extracts."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     tables = ["order_headers", "order_items", "order_payments", "order_reviews"]
     return profiling.union_all([integrity.count_violations(mp.raw(t), t, _rules(t)) for t in tables])
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order: the latest extract replaces earlier ones."""
-    return Marketplace(spark, data_dir).current_orders
+    return Marketplace.of(spark, data_dir).current_orders
 
 
 def dedupe_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per zip prefix with mean coordinates and the greatest city and state."""
-    return Marketplace(spark, data_dir).geolocation
+    return Marketplace.of(spark, data_dir).geolocation
 
 
 def impute_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders with missing milestone times filled by status rules."""
-    return Marketplace(spark, data_dir).orders_imputed.select(
+    return Marketplace.of(spark, data_dir).orders_imputed.select(
         "order_id",
         "order_status",
         "order_purchase_timestamp",
@@ -131,27 +131,27 @@ def impute_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews with 'no_title' and 'no_message' for missing text."""
-    return Marketplace(spark, data_dir).reviews
+    return Marketplace.of(spark, data_dir).reviews
 
 
 def fill_product_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with category 'unknown' and 0 for missing numbers."""
-    return Marketplace(spark, data_dir).products
+    return Marketplace.of(spark, data_dir).products
 
 
 def backfill_zip_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated map points plus placeholder rows for unmatched seller and customer zips."""
-    return Marketplace(spark, data_dir).zip_prefixes
+    return Marketplace.of(spark, data_dir).zip_prefixes
 
 
 def backfill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dictionary plus 'unknown' translations for missing categories."""
-    return Marketplace(spark, data_dir).category_translation
+    return Marketplace.of(spark, data_dir).category_translation
 
 
 def order_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's five imputed milestones as date, clock time and keys."""
-    return Marketplace(spark, data_dir).order_time_parts
+    return Marketplace.of(spark, data_dir).order_time_parts
 
 
 def source_tables(mp: Marketplace) -> dict[str, DataFrame]:
@@ -253,7 +253,7 @@ def build_source_database(spark: SparkSession, data_dir: str, store_dir: str | N
     Returns, per table, the rows kept and quarantined, counted from what was
     published.
     """
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     store = _store(spark, store_dir, "source")
     kept, bad = quarantine(source_tables(mp))
     store.publish_checked(
@@ -275,7 +275,7 @@ def build_source_database(spark: SparkSession, data_dir: str, store_dir: str | N
 def order_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current order, the time each milestone step took, from the stored
     (not imputed) timestamps; negative gaps are kept."""
-    o = Marketplace(spark, data_dir).current_orders
+    o = Marketplace.of(spark, data_dir).current_orders
 
     def seconds(later: str, earlier: str):
         return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)) / 1e6
@@ -293,7 +293,7 @@ def order_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_outlier_points(spark: SparkSession, data_dir: str, max_km: float = 50.0) -> DataFrame:
     """Distinct map points farther than ``max_km`` from their prefix's mean
     location, with how often each occurs."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     centres = F.broadcast(
         mp.geolocation.select(
             "geolocation_zip_code_prefix", F.col("geolocation_lat").alias("_clat"), F.col("geolocation_lng").alias("_clng")
@@ -313,7 +313,7 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are counted per raw spelling in the JVM first; only the distinct
     spellings pass through the normalizing UDF.
     """
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     sources = [("geo_points", "geolocation_city"), ("customer_accounts", "customer_city"), ("sellers", "seller_city")]
     spellings = profiling.union_all(
         [

@@ -34,17 +34,17 @@ def _publish(spark: SparkSession, df: DataFrame, table: str, store_dir: str | No
 def dim_product(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Product dimension: dense keys in product id order, category in the
     source language and in English."""
-    return _publish(spark, Marketplace(spark, data_dir).dim_product, "Dim_product", store_dir)
+    return _publish(spark, Marketplace.of(spark, data_dir).dim_product, "Dim_product", store_dir)
 
 
 def dim_seller(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Seller dimension with the coordinates of the seller's zip prefix."""
-    return _publish(spark, Marketplace(spark, data_dir).dim_seller, "Dim_seller", store_dir)
+    return _publish(spark, Marketplace.of(spark, data_dir).dim_seller, "Dim_seller", store_dir)
 
 
 def dim_order_payments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Payment dimension: one keyed row per order and payment sequence."""
-    return _publish(spark, Marketplace(spark, data_dir).dim_order_payments, "Dim_order_payments", store_dir)
+    return _publish(spark, Marketplace.of(spark, data_dir).dim_order_payments, "Dim_order_payments", store_dir)
 
 
 def dim_customer_initial(
@@ -52,7 +52,7 @@ def dim_customer_initial(
 ) -> DataFrame:
     """First load of the versioned customer dimension, every customer current
     from ``as_of``."""
-    mp = Marketplace(spark, data_dir, customer_as_of=as_of)
+    mp = Marketplace.of(spark, data_dir, customer_as_of=as_of)
     return _publish(spark, mp.dim_customer_initial, "Dim_customer", store_dir)
 
 
@@ -63,7 +63,7 @@ def customer_history_scd2(spark: SparkSession, data_dir: str, store_dir: str | N
     applied and published one extract at a time, resuming after the last
     published extract (both give the same table).
     """
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     if not store_dir:
         return mp.customer_history
     store = TableStore(spark, store_dir)
@@ -95,29 +95,29 @@ def publish_customer_history(store: TableStore, mp: Marketplace) -> None:
 def classify_customer_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer row of every later extract labelled new, changed or
     unchanged against the version current just before its extract."""
-    changes = Marketplace(spark, data_dir).customer_changes
+    changes = Marketplace.of(spark, data_dir).customer_changes
     return changes.select(F.col("customerID_BK").alias("customer_id"), "extracted_at", "change_type")
 
 
 def fact_orders_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load of the order-item fact: fourteen resolved keys per item row,
     rows with a miss set aside as rejects."""
-    return Marketplace(spark, data_dir).fact_orders
+    return Marketplace.of(spark, data_dir).fact_orders
 
 
 def fact_orders_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined order-item rows the full load could not key, with the first miss."""
-    return Marketplace(spark, data_dir).fact_orders_rejects
+    return Marketplace.of(spark, data_dir).fact_orders_rejects
 
 
 def fact_orders_all_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact at item-by-payment grain."""
-    return Marketplace(spark, data_dir).fact_orders_all_payments
+    return Marketplace.of(spark, data_dir).fact_orders_all_payments
 
 
 def fact_reviews_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load of the review fact with customer, date and time keys."""
-    return Marketplace(spark, data_dir).fact_reviews
+    return Marketplace.of(spark, data_dir).fact_reviews
 
 
 def watermark_of(lines: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def watermark_of(lines: DataFrame) -> DataFrame:
 def load_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-water mark of the full order fact: its latest loaded purchase time
     (NULL for an empty fact, meaning the next load is a full one)."""
-    return watermark_of(Marketplace(spark, data_dir).lines)
+    return watermark_of(Marketplace.of(spark, data_dir).lines)
 
 
 def _first_run_headers(mp: Marketplace, extracted_until: dt.datetime) -> DataFrame:
@@ -195,7 +195,7 @@ def fact_orders_incremental(
     ``first_run_extracted_until``, the second over all extracts, adding only
     rows purchased after the first run's watermark. Returns the rows the second
     run added, read back from the store."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     store = TableStore(spark, store_dir or new_scratch_path(spark, "incremental"))
     load_order_fact(store, mp, _first_run_headers(mp, first_run_extracted_until))
     run_id = load_order_fact(store, mp, mp.raw("order_headers"))
@@ -211,7 +211,7 @@ def incremental_missed_orders(
     """Orders an increment never picks up: their current row arrived after the
     first run but they were purchased at or before its watermark. 'late' when
     no extract of the order existed at the first run, else 'changed'."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     cutoff = F.lit(first_run_extracted_until)
     first = _first_run_headers(mp, first_run_extracted_until)
     mark = watermark_of(mp.order_lines(mp.orders_imputed_from(mp.current_orders_from(first)))).select("watermark")
@@ -264,7 +264,7 @@ def warehouse_dims(mp: Marketplace) -> dict[str, DataFrame]:
 
 def check_warehouse_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan keys per warehouse relation of both facts (all 0 for a correct load)."""
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     return warehouse_relations(mp, mp.fact_orders, mp.fact_reviews, warehouse_dims(mp))
 
 
@@ -289,7 +289,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, store_dir: str | None
     A rerun over unchanged input (same content fingerprint) publishes nothing
     new. Returns the published row count of every table, read back.
     """
-    mp = Marketplace(spark, data_dir)
+    mp = Marketplace.of(spark, data_dir)
     store = TableStore(spark, store_dir or new_scratch_path(spark, "warehouse"))
     fingerprint = input_fingerprint(mp)
     tables = ["Dim_Date", "Dim_Time", "Dim_product", "Dim_seller", "Dim_customer", "Dim_order_payments",
@@ -342,7 +342,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, store_dir: str | None
 def customer_state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between consecutive versions of each customer in the history,
     counted per (from_state, to_state); same_zip counts moves keeping the zip."""
-    hist = Marketplace(spark, data_dir).customer_history
+    hist = Marketplace.of(spark, data_dir).customer_history
     w = Window.partitionBy("customerID_BK").orderBy("start_date")
     pairs = hist.select(
         F.lag("customer_state").over(w).alias("from_state"),
