@@ -6,12 +6,13 @@ from __future__ import annotations
 import pytest
 
 from martwright.plans import analytics, cubes, reports, source_db, warehouse
+from martwright.streaming import jobs as streaming_jobs
 from martwright.plans.sql import available, reference_sql
 from tests.compare import assert_same_rows, duckdb_over, rows_of, sql_rows
 from tests.conftest import data_dir
 
 JOBS = {}
-for module in (source_db, warehouse, cubes, reports, analytics):
+for module in (source_db, warehouse, cubes, reports, analytics, streaming_jobs):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
