@@ -88,6 +88,12 @@ def impute_order_dates(orders: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean(x: Column) -> Column:
+    """Mean of doubles computed over exact decimals, so the result does not
+    depend on partitioning or summation order."""
+    return F.avg(x.cast("decimal(32,17)")).cast("double")
+
+
 def role_date_key(ts: Column) -> Column:
     """Calendar key of a milestone: -1 for the sentinel, else yyyymmdd."""
     return F.when(F.to_date(ts) == F.lit(cal.SENTINEL_DATE), F.lit(cal.UNKNOWN_DATE_KEY)).otherwise(cal.date_key(ts))
@@ -151,10 +157,15 @@ class Marketplace:
     @cached_property
     def geolocation(self) -> DataFrame:
         """One row per zip prefix: mean coordinates, greatest city and state
-        (binary order, chosen independently)."""
+        (binary order, chosen independently).
+
+        Means are taken over exact decimals: a floating-point sum depends on
+        the order partial sums meet, and the customer history compares
+        coordinates exactly, so they must come out the same on every run.
+        """
         return self.raw("geo_points").groupBy("geolocation_zip_code_prefix").agg(
-            F.avg("geolocation_lat").alias("geolocation_lat"),
-            F.avg("geolocation_lng").alias("geolocation_lng"),
+            exact_mean(F.col("geolocation_lat")).alias("geolocation_lat"),
+            exact_mean(F.col("geolocation_lng")).alias("geolocation_lng"),
             F.max("geolocation_city").alias("geolocation_city"),
             F.max("geolocation_state").alias("geolocation_state"),
         )

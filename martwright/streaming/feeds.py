@@ -10,7 +10,9 @@ from martwright.sources.schemas import RAW_EXTRACTS
 
 def exact_glob(path: str) -> str:
     """A glob matching exactly ``path``; the file source accepts a folder or
-    a glob but not a bare file."""
+    a glob but not a bare file. A path that is already a glob is kept."""
+    if any(ch in path for ch in "*?[{"):
+        return path
     head, _, name = path.rstrip("/").rpartition("/")
     return f"{head}/[{name[0]}]{name[1:]}"
 
