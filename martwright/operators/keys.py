@@ -21,6 +21,14 @@ _PART = "_kpart"
 _ROW = "_krow"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from
+    there afterwards: for intermediate tables that several later steps read,
+    and to cut long lineage so a lost executor does not replay it."""
+    shared_scratch_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions

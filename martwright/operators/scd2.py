@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.keys import assign_surrogate_keys
+from martwright.operators.keys import assign_surrogate_keys, materialize
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,8 @@ def apply_history(dim: DataFrame, incoming: DataFrame, spec: HistorySpec, batch_
     opens_version = (F.col("_stage") == 0) | F.col("_has_prev").isNull() | ~_same(spec.tracked, "_prev_")
     versions = states.where(opens_version)
     w = Window.partitionBy("_key").orderBy("_stage", "_at")
-    versions = versions.withColumn("_next", F.lead("_at").over(w))
+    # Computed once: the kept and the new versions are both read from it.
+    versions = materialize(versions.withColumn("_next", F.lead("_at").over(w)))
 
     kept = versions.where(F.col("_stage") == 0)
     fresh = versions.where(F.col("_stage") == 1)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import calendar as cal
 from martwright.operators.cleaning import backfill_parents, fill_defaults, latest_per_key
-from martwright.operators.keys import assign_surrogate_keys
+from martwright.operators.keys import assign_surrogate_keys, materialize
 from martwright.operators.scd2 import HistorySpec, apply_history, classify_changes
 from martwright.plans import calendar as calendar_plan
 from martwright.sources.extracts import conform_schema, read_extract
@@ -152,7 +152,8 @@ class Marketplace:
 
     @cached_property
     def current_orders(self) -> DataFrame:
-        return self.current_orders_from(self.raw("order_headers"))
+        """Materialized: every fact, report and analysis of orders reads it."""
+        return materialize(self.current_orders_from(self.raw("order_headers")))
 
     @cached_property
     def geolocation(self) -> DataFrame:
@@ -419,7 +420,8 @@ class Marketplace:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.order_lines(self.orders_imputed)
+        """Materialized once: keying, rejects and the watermark all read it."""
+        return materialize(self.order_lines(self.orders_imputed))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -431,7 +433,7 @@ class Marketplace:
 
     @cached_property
     def fact_orders_all_payments(self) -> DataFrame:
-        lines = self.order_lines(self.orders_imputed, all_payments=True)
+        lines = materialize(self.order_lines(self.orders_imputed, all_payments=True))
         return self.key_fact(lines, FACT_ORDERS_ALL_PAYMENTS, extra_order=["payment_sequential"])
 
     @cached_property
