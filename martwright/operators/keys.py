@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 from martwright.session import shared_scratch_dir
 
 _PART = "_kpart"
@@ -57,15 +58,15 @@ def with_positions(
     ).checkpoint(eager=True)
     # monotonically_increasing_id is (partition index << 33) + row index.
     local = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    sizes = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition: a bounded broadcast.
-    return (
-        staged.join(F.broadcast(offsets), _PART)
-        .withColumn(position_col, (F.col("_offset") + local).cast("long"))
-        .drop(_PART, _ROW, "_offset")
-    )
+    # One count per partition, collected once: bounded by the partition
+    # count, never by the data.
+    sizes = dict(staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1) if offsets else F.lit(0)
+    return staged.withColumn(position_col, (offset + local).cast("long")).drop(_PART, _ROW)
 
 
 def assign_surrogate_keys(

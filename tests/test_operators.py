@@ -193,9 +193,7 @@ def test_city_normal_form():
     assert city_normal_form(None) is None
 
 
-def test_only_partition_sizes_meet_in_one_task(spark):
+def test_keyed_rows_read_without_a_shuffle(spark):
     df = spark.range(1000).select(F.format_string("%06d", "id").alias("k"))
-    lines = assign_surrogate_keys(df, ["k"], "sk")._jdf.queryExecution().executedPlan().toString().splitlines()
-    for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
-            assert "HashAggregate(keys=[_kpart" in lines[i + 1]
+    plan = assign_surrogate_keys(df, ["k"], "sk")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
