@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import cents_sum
 from martwright.operators.cube import grouping_sets_cube
-from martwright.plans.model import Marketplace
+from martwright.plans.model import Marketplace, star_source
 from martwright.plans.star import calendar_role, clock_role
 
 ORDER_LEVELS = {
@@ -64,10 +64,10 @@ def order_star(mp: Marketplace) -> DataFrame:
     )
 
 
-def orders_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Item count, price and freight with subtotals per level: customer and
     seller location, category, payment type, purchase calendar and hour."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     return grouping_sets_cube(
         order_star(mp),
         ORDER_LEVELS,
@@ -80,10 +80,10 @@ def orders_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reviews_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Review count, score sum and mean with subtotals per level: customer
     location, review calendar and hour. The mean is sum / count per level."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     customer = mp.customer_history.select(
         F.col("customerID_SK").alias("customerID_FK"), "customer_state", "customer_city"
     )
@@ -108,10 +108,10 @@ def reviews_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.withColumn("score_mean", F.col("score_sum") / F.col("review_count"))
 
 
-def delivery_role_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_role_matrix(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Item rows and distinct orders by purchase month against delivered month,
     the calendar joined once per role."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     joined = mp.fact_orders.join(calendar_role(mp, "purchase", ["Year", "Month"]), "purchase_date_FK").join(
         calendar_role(mp, "delivered", ["Year", "Month"]), "delivered_date_FK"
     )

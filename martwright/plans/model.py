@@ -458,3 +458,59 @@ class Marketplace:
         )
         keyed = assign_surrogate_keys(rows, ["reviewID_BK", "orderID_BK"], "reviewID_SK")
         return conform_schema(keyed, FACT_REVIEWS)
+
+
+class PublishedWarehouse:
+    """The star schema as a warehouse run published it, read-only.
+
+    Reports and cubes accept it in place of a ``Marketplace`` so they read
+    the published tables instead of rebuilding them; its facts keep their
+    year and month partition columns, so a sliced report reads only the
+    selected partitions.
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str):
+        from martwright.sources.store import TableStore
+
+        self.spark = spark
+        self.store = TableStore(spark, store_dir)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self.store.read("Dim_Date")
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return self.store.read("Dim_Time")
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return self.store.read("Dim_product")
+
+    @cached_property
+    def dim_seller(self) -> DataFrame:
+        return self.store.read("Dim_seller")
+
+    @cached_property
+    def dim_order_payments(self) -> DataFrame:
+        return self.store.read("Dim_order_payments")
+
+    @cached_property
+    def customer_history(self) -> DataFrame:
+        return self.store.read("Dim_customer")
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self.store.read("Fact_orders")
+
+    @cached_property
+    def fact_reviews(self) -> DataFrame:
+        return self.store.read("Fact_reviews")
+
+
+def star_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
+    """The published warehouse under ``warehouse_dir`` when given, else the
+    model built from the extracts in ``data_dir``."""
+    if warehouse_dir:
+        return PublishedWarehouse(spark, warehouse_dir)
+    return Marketplace.of(spark, data_dir)

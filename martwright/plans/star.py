@@ -51,7 +51,7 @@ def orders_with_purchase_calendar(mp: Marketplace, years=None, months=None, fact
     """Order-fact rows with their purchase calendar attributes, restricted to
     the selected years and months. The filter lands on the broadcast calendar
     and the join removes unselected fact rows in the scan stage."""
-    fact = mp.fact_orders if fact is None else fact
+    fact = prune_year_month(mp.fact_orders if fact is None else fact, years, months)
     joined = fact.join(calendar_role(mp, "purchase"), "purchase_date_FK")
     return joined.where(slice_filter(F.col("purchase_Year"), F.col("purchase_Month"), years, months))
 
@@ -59,14 +59,27 @@ def orders_with_purchase_calendar(mp: Marketplace, years=None, months=None, fact
 def reviews_with_calendar(mp: Marketplace, years=None, months=None) -> DataFrame:
     """Review-fact rows with review calendar attributes; without a slice rows
     with a NULL date key stay, with one they drop out."""
-    joined = mp.fact_reviews.join(calendar_role(mp, "review"), "review_date_FK", "left")
     if years is None and months is None:
-        return joined
+        return mp.fact_reviews.join(calendar_role(mp, "review"), "review_date_FK", "left")
+    fact = prune_year_month(mp.fact_reviews, years, months)
+    joined = fact.join(calendar_role(mp, "review"), "review_date_FK", "left")
     return joined.where(
         F.col("review_date_FK").isNotNull() & slice_filter(F.col("review_Year"), F.col("review_Month"), years, months)
     )
 
 
+def prune_year_month(fact: DataFrame, years, months) -> DataFrame:
+    """Restrict a published fact to the selected partitions. A fact read
+    from a warehouse run carries ``fact_year`` and ``fact_month`` partition
+    columns; filtering them lets the scan skip every other partition. Facts
+    without them pass unchanged (the calendar join does the selection)."""
+    if "fact_year" in fact.columns and years is not None:
+        fact = fact.where(F.col("fact_year").isin([int(y) for y in years]))
+    if "fact_month" in fact.columns and months is not None:
+        fact = fact.where(F.col("fact_month").isin([int(m) for m in months]))
+    return fact
+
+
 def key_date(key: Column) -> Column:
     """The date of a yyyymmdd calendar key (the unknown key -1 gives NULL)."""
     return F.when(key != -1, F.to_date(key.cast("string"), "yyyyMMdd"))

@@ -168,7 +168,7 @@ def load_order_fact(store: TableStore, mp: Marketplace, headers: DataFrame) -> i
         return None
     new_mark = summary["watermark"] if mark is None else max(mark, summary["watermark"])
     run_id = store.next_run_id()
-    paths = store.write_run({"Fact_orders": batch.withColumns(_partition_cols())}, run_id, {"Fact_orders": ["year", "month"]})
+    paths = store.write_run({"Fact_orders": batch.withColumns(_partition_cols())}, run_id, {"Fact_orders": ["fact_year", "fact_month"]})
     written = store.spark.read.parquet(paths["Fact_orders"])
     max_key = written.agg(F.max("order_item_SK")).first()[0]
     store.commit(
@@ -182,7 +182,7 @@ def load_order_fact(store: TableStore, mp: Marketplace, headers: DataFrame) -> i
 def _partition_cols() -> dict:
     """Year and month of the purchase date key, for partition pruning."""
     key = F.col("purchase_date_FK")
-    return {"year": F.floor(key / 10000).cast("int"), "month": (F.floor(key / 100) % 100).cast("int")}
+    return {"fact_year": F.floor(key / 10000).cast("int"), "fact_month": (F.floor(key / 100) % 100).cast("int")}
 
 
 def fact_orders_incremental(
@@ -307,8 +307,8 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, store_dir: str | None
             "Fact_orders_rejects": mp.fact_orders_rejects,
             "Fact_reviews": fact_reviews.withColumns(
                 {
-                    "year": F.floor(F.col("review_date_FK") / 10000).cast("int"),
-                    "month": (F.floor(F.col("review_date_FK") / 100) % 100).cast("int"),
+                    "fact_year": F.floor(F.col("review_date_FK") / 10000).cast("int"),
+                    "fact_month": (F.floor(F.col("review_date_FK") / 100) % 100).cast("int"),
                 }
             ),
             "Watermark": watermark,
@@ -330,7 +330,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, store_dir: str | None
             outputs,
             checks,
             state=state,
-            partition_by={"Fact_orders": ["year", "month"], "Fact_reviews": ["year", "month"]},
+            partition_by={"Fact_orders": ["fact_year", "fact_month"], "Fact_reviews": ["fact_year", "fact_month"]},
         )
     counts = [
         store.read(t).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
