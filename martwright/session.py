@@ -3,7 +3,6 @@ scratch folder that jobs use to cut lineage."""
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,18 +47,6 @@ def shared_scratch_dir(spark: SparkSession) -> str:
     return directory
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback_parent: str) -> str:
-    """Use the session's checkpoint folder, or create one under ``fallback_parent``
-    when the session names none (local runs only)."""
-    try:
-        return shared_scratch_dir(spark)
-    except RuntimeError:
-        path = os.path.join(fallback_parent, f"checkpoints-{uuid.uuid4().hex[:8]}")
-        os.makedirs(path, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(path)
-        return spark.sparkContext.getCheckpointDir()
-
-
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared scratch folder."""
     return f"{shared_scratch_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -49,7 +49,10 @@ def _newer_orders(store: TableStore, df: DataFrame) -> tuple[DataFrame, DataFram
     if not store.has("orders"):
         empty = latest.limit(0)
         return latest, empty
-    stored = resolved(store, "orders", ORDER_KEY, "extracted_at").join(latest.select("order_id"), "order_id", "left_semi")
+    # Only the batch's orders are resolved: the semi join runs before the
+    # latest-row aggregation, so a batch reads the stored rows of its own keys.
+    batch_keys = latest.select("order_id")
+    stored = latest_per_key(store.read("orders").join(batch_keys, "order_id", "left_semi"), ORDER_KEY, "extracted_at")
     old = stored.select("order_id", F.col("extracted_at").alias("_old_at"))
     newer = latest.join(old, "order_id", "left").where(
         F.col("_old_at").isNull() | (F.col("extracted_at") > F.col("_old_at"))

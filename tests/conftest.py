@@ -28,8 +28,6 @@ def data_dir(name: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    from martwright.session import ensure_checkpoint_dir
-
     session = (
         SparkSession.builder.master("local[*]")
         .appName("martwright-tests")
@@ -39,7 +37,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="martwright-tests-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-tests-"))
     yield session
 
 

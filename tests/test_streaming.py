@@ -4,6 +4,7 @@ batch queries, and a stopped stream resumes without losing or repeating."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martwright.plans import warehouse
@@ -18,16 +19,13 @@ def write_feed(spark, extract: str, folder: str, parts: int, order_col: str, sta
     """Lay the extract out as ``parts`` files in arrival order (the same rows,
     split so the stream sees several micro-batches); parts start..stop only."""
     df = spark.read.parquet(f"{PATH}/{extract}.parquet")
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(order_col)))
+    # A small test table: one ordered window numbers its parts.
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     for p in range(start + 1, (stop or parts) + 1):
         ranked.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part-{p:03d}")
     return folder
 
 
-def feed_files(folder: str) -> str:
-    return folder
-
-
 @pytest.fixture(scope="module")
 def mp(spark):
     return Marketplace.of(spark, PATH)
