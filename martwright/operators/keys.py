@@ -3,11 +3,11 @@ window.
 
 A plain ``row_number()`` over an unpartitioned window moves every row to one
 task. Instead rows are range-partitioned on the ordering columns, sorted within
-each partition and numbered locally; the partition sizes (one small row per
-partition) give each partition's offset. The numbered rows are checkpointed to
+each partition and numbered locally; the partition sizes (one number per
+partition) give each partition's offset. The numbered rows are written once to
 the shared checkpoint folder first: range bounds are sampled, so the numbering
 and the partition sizes must come from the same materialized data, and the
-checkpoint also cuts the lineage for executors lost later.
+written table also cuts the lineage for executors lost later.
 """
 
 from __future__ import annotations
@@ -16,18 +16,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-from martwright.session import shared_scratch_dir
+from martwright.session import new_scratch_path
 
 _PART = "_kpart"
 _ROW = "_krow"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from
-    there afterwards: for intermediate tables that several later steps read,
-    and to cut long lineage so a lost executor does not replay it."""
-    shared_scratch_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under the shared
+    checkpoint folder and read it from there: for intermediate tables that
+    several later steps read. It cuts the lineage (a lost executor does not
+    replay the plan) and later reads prune columns."""
+    path = new_scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -48,14 +50,14 @@ def with_positions(
 ) -> DataFrame:
     """Add ``position_col``: the row's 0-based position in ascending order of
     ``order_cols`` (which must order rows totally)."""
-    shared_scratch_dir(df.sparkSession)
     order = _ordered(order_cols)
-    staged = (
+    staged = materialize(
         df.repartitionByRange(_partitions(df, num_partitions), *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_ROW, F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+        .withColumn(_ROW, F.monotonically_increasing_id()),
+        "keyed",
+    )
     # monotonically_increasing_id is (partition index << 33) + row index.
     local = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)
     # One count per partition, collected once: bounded by the partition

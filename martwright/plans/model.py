@@ -164,12 +164,15 @@ class Marketplace:
         the order partial sums meet, and the customer history compares
         coordinates exactly, so they must come out the same on every run.
         """
-        return self.raw("geo_points").groupBy("geolocation_zip_code_prefix").agg(
+        deduped = self.raw("geo_points").groupBy("geolocation_zip_code_prefix").agg(
             exact_mean(F.col("geolocation_lat")).alias("geolocation_lat"),
             exact_mean(F.col("geolocation_lng")).alias("geolocation_lng"),
             F.max("geolocation_city").alias("geolocation_city"),
             F.max("geolocation_state").alias("geolocation_state"),
         )
+        # At most 100,000 rows (5-digit prefixes): written once, read by
+        # every dimension and check instead of re-aggregating all points.
+        return materialize(deduped, "geolocation")
 
     @cached_property
     def zip_prefixes(self) -> DataFrame:
@@ -187,9 +190,12 @@ class Marketplace:
             points, "geolocation_zip_code_prefix", self.raw("sellers"), "seller_zip_code_prefix",
             {**defaults, "origin": "seller"},
         )
-        return backfill_parents(
-            with_sellers, "geolocation_zip_code_prefix", self.raw("customer_accounts"), "customer_zip_code_prefix",
-            {**defaults, "origin": "customer"},
+        return materialize(
+            backfill_parents(
+                with_sellers, "geolocation_zip_code_prefix", self.raw("customer_accounts"), "customer_zip_code_prefix",
+                {**defaults, "origin": "customer"},
+            ),
+            "zip_prefixes",
         )
 
     @cached_property
