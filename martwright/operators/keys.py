@@ -32,10 +32,13 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``. Without an explicit count, adaptive
+    execution sizes the partitions from the data (it only merges adjacent
+    ranges, so the global order is kept)."""
     if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(num_partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def _ordered(order_cols: list[str | Column]) -> list[Column]:
@@ -52,7 +55,7 @@ def with_positions(
     ``order_cols`` (which must order rows totally)."""
     order = _ordered(order_cols)
     staged = materialize(
-        df.repartitionByRange(_partitions(df, num_partitions), *order)
+        _range_partitioned(df, order, num_partitions)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id()),

@@ -197,3 +197,16 @@ def test_keyed_rows_read_without_a_shuffle(spark):
     df = spark.range(1000).select(F.format_string("%06d", "id").alias("k"))
     plan = assign_surrogate_keys(df, ["k"], "sk")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_surrogate_keys_stay_dense_when_ranges_are_coalesced(spark):
+    rng = random.Random(9)
+    keys = [f"{rng.getrandbits(48):012x}" for _ in range(2000)]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(7)
+        got = {r["k"]: r["sk"] for r in assign_surrogate_keys(df, ["k"], "sk").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert [got[k] for k in sorted(keys)] == list(range(1, len(keys) + 1))
