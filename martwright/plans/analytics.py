@@ -400,3 +400,30 @@ def stratified_review_sample(spark: SparkSession, data_dir: str, fraction: float
     equally likely and the same sample for the same seed."""
     mp = Marketplace.of(spark, data_dir)
     return bernoulli_sample(mp.raw("order_reviews").distinct(), fraction, seed, ["review_id", "order_id"])
+
+
+def review_answer_times_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long reviews wait for an answer, per customer state of the
+    reviewing customer (its current version): reviews, mean and longest
+    hours from review creation to answer, and the share answered within a day."""
+    mp = Marketplace.of(spark, data_dir)
+    reviews = mp.raw("order_reviews").dropDuplicates(["review_id", "order_id"]).select(
+        "order_id",
+        (F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / 3600.0).alias("_hours"),
+    )
+    customers = mp.current_orders.select("order_id", "customer_id").join(
+        mp.customer_history.where(F.col("is_current") == 1).select(
+            F.col("customerID_BK").alias("customer_id"), "customer_state"
+        ),
+        "customer_id",
+    )
+    return (
+        reviews.join(customers, "order_id", "left")
+        .groupBy("customer_state")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("reviews"),
+            F.avg("_hours").alias("avg_answer_hours"),
+            F.max("_hours").alias("max_answer_hours"),
+            (F.count_if(F.col("_hours") <= 24) / F.count(F.lit(1))).alias("answered_within_day"),
+        )
+    )

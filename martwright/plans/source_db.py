@@ -181,6 +181,7 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
     bad: list[DataFrame] = []
 
     def split(table: str, df: DataFrame, checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
+        keys = SOURCE_KEYS[table]
         reason = F.lit(None).cast("string")
         marked = df
         for i, (col, parent, name) in reversed(list(enumerate(checks))):
@@ -192,6 +193,7 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
             marked.where(F.col("_reason").isNotNull()).select(
                 F.lit(table).alias("table_name"),
                 F.col("_reason").alias("reason"),
+                F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]).alias("row_key"),
                 F.to_json(F.struct(*df.columns)).alias("row"),
             )
         )
@@ -272,6 +274,14 @@ def build_source_database(spark: SparkSession, data_dir: str, store_dir: str | N
     )
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows the build sets aside because a key still breaks after
+    repair: table, the first failing relation and the row's key (the stored
+    quarantine table also keeps each whole row as JSON)."""
+    _, bad = quarantine(source_tables(Marketplace.of(spark, data_dir)))
+    return bad.drop("row")
+
+
 def order_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current order, the time each milestone step took, from the stored
     (not imputed) timestamps; negative gaps are kept."""
