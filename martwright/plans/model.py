@@ -24,6 +24,7 @@ from martwright.functions import calendar as cal
 from martwright.operators.cleaning import backfill_parents, fill_defaults, latest_per_key
 from martwright.operators.keys import assign_surrogate_keys, materialize
 from martwright.operators.scd2 import HistorySpec, apply_history, classify_changes
+from martwright.operators.skew import frequent_keys, salted_join
 from martwright.plans import calendar as calendar_plan
 from martwright.sources.extracts import conform_schema, read_extract
 from martwright.sources.schemas import (
@@ -135,6 +136,7 @@ class Marketplace:
         self.calendar_end = calendar_end
         self.customer_as_of = customer_as_of
         self._raw: dict[str, DataFrame] = {}
+        self._hot: dict[str, DataFrame] = {}
 
     # ---- raw extracts -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -357,6 +359,14 @@ class Marketplace:
         )
 
     # ---- facts ------------------------------------------------------------
+    def hot_keys(self, key: str) -> DataFrame:
+        """Customer, seller or product ids frequent enough to unbalance a
+        join, from a sample of one column of the raw extract; written once."""
+        if key not in self._hot:
+            source = self.raw("order_headers") if key == "customer_id" else self.raw("order_items")
+            self._hot[key] = materialize(frequent_keys(source, key), f"hot-{key}")
+        return self._hot[key]
+
     def order_lines(self, orders_imputed: DataFrame, all_payments: bool = False) -> DataFrame:
         """Order items joined to their imputed order, with every lookup
         resolved and ``reason`` naming the first miss (NULL when all hit)."""
@@ -370,18 +380,22 @@ class Marketplace:
                 F.min_by("paymentID_SK", "payment_sequential").alias("paymentID_FK")
             )
         lines = lines.join(pay, "order_id", "left")
-        lines = lines.join(self.current_customer_keys, "customer_id", "left")
-        lines = lines.join(
+        # One account, seller or product may carry a large share of the items:
+        # their rows join the dimension by broadcast, the rest by shuffle.
+        lines = salted_join(lines, self.current_customer_keys, "customer_id", self.hot_keys("customer_id"))
+        lines = salted_join(
+            lines,
             self.dim_seller.select(F.col("sellerID_BK").alias("seller_id"), F.col("sellerID_SK").alias("sellerID_FK")),
             "seller_id",
-            "left",
+            self.hot_keys("seller_id"),
         )
-        lines = lines.join(
+        lines = salted_join(
+            lines,
             self.dim_product.select(
                 F.col("productID_BK").alias("product_id"), F.col("productID_SK").alias("productID_FK")
             ),
             "product_id",
-            "left",
+            self.hot_keys("product_id"),
         )
         date_miss = F.lit(False)
         for role in ROLES:
