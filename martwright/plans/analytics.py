@@ -16,7 +16,8 @@ from martwright.operators.keys import rank_below
 from martwright.operators.ranking import top_k_per_group
 from martwright.operators.sketches import bernoulli_sample, frequent_items
 from martwright.plans.model import Marketplace
-from martwright.plans.star import calendar_role, clock_role, delivery_measures, key_date
+from martwright.operators.skew import salted_join
+from martwright.plans.star import calendar_role, clock_role, delivery_measures, fact_lookup, key_date
 
 RFM_REFERENCE = dt.datetime(2018, 10, 18)
 DISTANCE_BANDS = [(0.0, "0_50"), (50.0, "50_200"), (200.0, "200_500"), (500.0, "500_1000"), (1000.0, "1000_plus")]
@@ -147,7 +148,8 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_orders(mp: Marketplace) -> DataFrame:
     """Current orders whose account exists, with the account's person."""
     persons = mp.raw("customer_accounts").select("customer_id", "customer_unique_id")
-    return mp.current_orders.join(persons, "customer_id").select(
+    orders = mp.current_orders.select("order_id", "customer_id", "order_purchase_timestamp")
+    return salted_join(orders, persons, "customer_id", mp.hot_keys("customer_id"), how="inner").select(
         "order_id", "customer_unique_id", "order_purchase_timestamp"
     )
 
@@ -371,7 +373,7 @@ def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str, accuracy:
     mp = Marketplace.of(spark, data_dir)
     known = delivery_measures(mp.fact_orders).where(F.col("_known"))
     dim = mp.customer_history.select(F.col("customerID_SK").alias("customerID_FK"), "customer_state")
-    per = known.join(dim, "customerID_FK").groupBy("customer_state").agg(
+    per = fact_lookup(known, dim, "customerID_FK", how="inner").groupBy("customer_state").agg(
         F.count(F.lit(1)).cast("long").alias("known_rows"),
         F.percentile_approx("_days", [0.5, 0.9, 0.99], accuracy).alias("_q"),
     )

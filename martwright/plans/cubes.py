@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import cents_sum
 from martwright.operators.cube import grouping_sets_cube
 from martwright.plans.model import Marketplace, star_source
-from martwright.plans.star import calendar_role, clock_role
+from martwright.plans.star import calendar_role, clock_role, fact_lookup
 
 ORDER_LEVELS = {
     "all": [],
@@ -50,11 +50,12 @@ def order_star(mp: Marketplace) -> DataFrame:
     payment = mp.dim_order_payments.select(F.col("paymentID_SK").alias("paymentID_FK"), "payment_type")
     cal = calendar_role(mp, "purchase", ["Year", "Quarter", "Month"])
     clock = clock_role(mp, "purchase", ["MilitaryHour"])
+    base = f
+    f = fact_lookup(f, customer, "customerID_FK", keys_from=base)
+    f = fact_lookup(f, seller, "sellerID_FK", keys_from=base)
+    f = fact_lookup(f, product, "productID_FK", keys_from=base)
     return (
-        f.join(customer, "customerID_FK", "left")
-        .join(seller, "sellerID_FK", "left")
-        .join(product, "productID_FK", "left")
-        .join(payment, "paymentID_FK", "left")
+        f.join(payment, "paymentID_FK", "left")
         .join(cal, "purchase_date_FK", "left")
         .join(clock, "purchase_time_FK", "left")
         .withColumnsRenamed(

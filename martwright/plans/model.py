@@ -463,8 +463,12 @@ class Marketplace:
         order_customer = self.current_orders.select("order_id", "customer_id")
         ts = F.col("review_creation_date")
         rows = (
-            reviews.join(order_customer, "order_id", "left")
-            .join(self.current_customer_keys, "customer_id", "left")
+            salted_join(
+                reviews.join(order_customer, "order_id", "left"),
+                self.current_customer_keys,
+                "customer_id",
+                self.hot_keys("customer_id"),
+            )
             .withColumn("_dk", cal.date_key(ts))
             .join(self.date_keys.withColumn("_found", F.lit(True)), "_dk", "left")
             .select(
