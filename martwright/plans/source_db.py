@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.geo import haversine_km
 from martwright.functions.text import city_normal
 from martwright.operators import integrity, profiling
+from martwright.operators.cleaning import latest_per_key
 from martwright.plans.model import Marketplace
 from martwright.session import new_scratch_path
 from martwright.sources.schemas import RAW_EXTRACTS, RAW_PRIMARY_KEYS, RAW_RELATIONS
@@ -106,9 +107,19 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.union_all([integrity.count_violations(mp.raw(t), t, _rules(t)) for t in tables])
 
 
-def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order: the latest extract replaces earlier ones."""
-    return Marketplace.of(spark, data_dir).current_orders
+def current_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One row per order: the latest extract replaces earlier ones.
+
+    With ``store_dir`` the orders table there is upserted: the extracts'
+    latest rows are appended and readers keep each order's latest row, so
+    repeating the upsert, or upserting older extracts, changes nothing.
+    """
+    current = Marketplace.of(spark, data_dir).current_orders
+    if not store_dir:
+        return current
+    store = TableStore(spark, store_dir)
+    store.publish({"orders": current}, mode="append" if store.has("orders") else "replace")
+    return latest_per_key(store.read("orders"), ["order_id"], "extracted_at")
 
 
 def dedupe_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:

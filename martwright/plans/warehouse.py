@@ -15,7 +15,7 @@ from martwright.plans import source_db
 from martwright.plans.model import CUSTOMER_HISTORY, DEFAULT_CUSTOMER_AS_OF, Marketplace
 from martwright.session import new_scratch_path
 from martwright.sources.extracts import conform_schema
-from martwright.sources.schemas import DIM_CUSTOMER, FACT_ORDERS, ROLES
+from martwright.sources.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_REVIEWS, ROLES
 from martwright.sources.store import TableStore
 
 FIRST_RUN_EXTRACTED_UNTIL = dt.datetime(2018, 7, 1)
@@ -99,10 +99,37 @@ def classify_customer_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(F.col("customerID_BK").alias("customer_id"), "extracted_at", "change_type")
 
 
-def fact_orders_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders_full(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Full load of the order-item fact: fourteen resolved keys per item row,
-    rows with a miss set aside as rejects."""
-    return Marketplace.of(spark, data_dir).fact_orders
+    rows with a miss set aside as rejects.
+
+    With ``store_dir`` the fact (partitioned by purchase year and month) and
+    its rejects are written there, the fourteen foreign keys are checked over
+    the written rows, and the previous fact is replaced only when every check
+    passes; the watermark is stored with them.
+    """
+    mp = Marketplace.of(spark, data_dir)
+    if not store_dir:
+        return mp.fact_orders
+    store = TableStore(spark, store_dir)
+    dims = warehouse_dims(mp)
+
+    def checks(written):
+        relations = warehouse_relations(mp, written["Fact_orders"], mp.fact_reviews.limit(0), dims)
+        return [relations.where(F.col("orphans") > 0)]
+
+    mark = watermark_of(mp.lines).first()
+    store.publish_checked(
+        {"Fact_orders": mp.fact_orders.withColumns(_partition_cols()), "Fact_orders_rejects": mp.fact_orders_rejects},
+        checks,
+        state={
+            **store.state(),
+            "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
+            "max_order_item_SK": int(mp.fact_orders.agg(F.max("order_item_SK")).first()[0] or 0),
+        },
+        partition_by={"Fact_orders": ["fact_year", "fact_month"]},
+    )
+    return store.read("Fact_orders").select(*FACT_ORDERS.fieldNames())
 
 
 def fact_orders_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +142,19 @@ def fact_orders_all_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return Marketplace.of(spark, data_dir).fact_orders_all_payments
 
 
-def fact_reviews_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full load of the review fact with customer, date and time keys."""
-    return Marketplace.of(spark, data_dir).fact_reviews
+def fact_reviews_full(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Full load of the review fact with customer, date and time keys.
+
+    With ``store_dir`` it replaces the published review fact (partitioned by
+    review year and month) in one commit.
+    """
+    fact = Marketplace.of(spark, data_dir).fact_reviews
+    if not store_dir:
+        return fact
+    store = TableStore(spark, store_dir)
+    store.publish({"Fact_reviews": fact.withColumns(_review_partition_cols())},
+                  partition_by={"Fact_reviews": ["fact_year", "fact_month"]})
+    return store.read("Fact_reviews").select(*FACT_REVIEWS.fieldNames())
 
 
 def watermark_of(lines: DataFrame) -> DataFrame:
@@ -128,10 +165,16 @@ def watermark_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_watermark(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """High-water mark of the full order fact: its latest loaded purchase time
-    (NULL for an empty fact, meaning the next load is a full one)."""
-    return watermark_of(Marketplace.of(spark, data_dir).lines)
+    (NULL for an empty fact, meaning the next load is a full one). With
+    ``store_dir`` it is stored there as the one-row table ``Watermark``."""
+    mark = watermark_of(Marketplace.of(spark, data_dir).lines)
+    if not store_dir:
+        return mark
+    store = TableStore(spark, store_dir)
+    store.publish({"Watermark": mark.coalesce(1)})
+    return store.read("Watermark")
 
 
 def _first_run_headers(mp: Marketplace, extracted_until: dt.datetime) -> DataFrame:
@@ -179,6 +222,12 @@ def load_order_fact(store: TableStore, mp: Marketplace, headers: DataFrame) -> i
     return run_id
 
 
+def _review_partition_cols() -> dict:
+    """Year and month of the review date key (NULL for a date outside the calendar)."""
+    key = F.col("review_date_FK")
+    return {"fact_year": F.floor(key / 10000).cast("int"), "fact_month": (F.floor(key / 100) % 100).cast("int")}
+
+
 def _partition_cols() -> dict:
     """Year and month of the purchase date key, for partition pruning."""
     key = F.col("purchase_date_FK")
@@ -305,12 +354,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, store_dir: str | None
             **dims,
             "Fact_orders": mp.fact_orders.withColumns(_partition_cols()),
             "Fact_orders_rejects": mp.fact_orders_rejects,
-            "Fact_reviews": fact_reviews.withColumns(
-                {
-                    "fact_year": F.floor(F.col("review_date_FK") / 10000).cast("int"),
-                    "fact_month": (F.floor(F.col("review_date_FK") / 100) % 100).cast("int"),
-                }
-            ),
+            "Fact_reviews": fact_reviews.withColumns(_review_partition_cols()),
             "Watermark": watermark,
         }
 

@@ -116,3 +116,20 @@ def test_incremental_missed_orders_are_old_purchases_extracted_late(spark):
     cutoff = warehouse.FIRST_RUN_EXTRACTED_UNTIL
     assert all(r["extracted_at"] > cutoff for r in missed)
     assert {r["kind"] for r in missed} <= {"late", "changed"}
+
+
+def test_single_jobs_publish_what_they_return(spark, tmp_path):
+    path = data_dir("sf0.001")
+    mp = Marketplace.of(spark, path)
+    store_dir = str(tmp_path)
+    facts = warehouse.fact_orders_full(spark, path, store_dir=store_dir)
+    assert sorted(facts.collect()) == sorted(mp.fact_orders.collect())
+    reviews = warehouse.fact_reviews_full(spark, path, store_dir=store_dir)
+    assert reviews.count() == mp.fact_reviews.count()
+    mark = warehouse.load_watermark(spark, path, store_dir=store_dir).first()
+    assert mark["fact_rows"] == mp.fact_orders.count()
+    orders = source_db.current_orders(spark, path, store_dir=store_dir)
+    again = source_db.current_orders(spark, path, store_dir=store_dir)
+    assert sorted(again.collect()) == sorted(orders.collect()) == sorted(mp.current_orders.collect())
+    store = TableStore(spark, store_dir)
+    assert store.read("Fact_orders_rejects").count() == mp.fact_orders_rejects.count()
