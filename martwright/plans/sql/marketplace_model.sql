@@ -202,7 +202,7 @@ calendar AS (
                 WHEN month(d) = 2 AND day(d) = 14 THEN 'Valentine''s Day'
                 WHEN month(d) = 1 AND day(d) = 1 THEN 'New Year''s Day' END AS holiday
     FROM range(TIMESTAMP '2015-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 DAY) t(d)
-    UNION ALL SELECT -1, DATE '1900-01-01', '1900', 0, '01', 'N/A', 'N/A', NULL
+    UNION ALL SELECT -1, DATE '1900-01-01', '1900', CAST(0 AS SMALLINT), '01', 'N/A', 'N/A', NULL
 ),
 key_dates AS (
     SELECT date_sk, "Date" AS d FROM calendar WHERE date_sk <> -1
