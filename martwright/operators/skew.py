@@ -3,11 +3,13 @@
 A shuffle join sends every row of a key to one task, so a key holding a
 third of the fact (one account, seller or product) makes one task do a third
 of the work. Frequent keys are found on a small sample of a source table (an
-aggregate over one column, all in the JVM). In the join, rows with a frequent
-key get a salt from a hash of their content and the dimension rows of those
-keys are repeated once per salt, so each frequent key is spread over
-``buckets`` tasks; all other keys join as usual. The salt only decides where
-rows travel: any choice of frequent keys gives the same result.
+aggregate over one column, all in the JVM) and collected: at most 1 / share
+keys can qualify, so the list is small by construction. In the join, rows
+with a frequent key get a salt from a hash of their content and the
+dimension rows of those keys are repeated once per salt, so each frequent key
+is spread over ``buckets`` tasks; all other keys join as usual, and with no
+frequent key the join is a plain join. The salt only decides where rows
+travel: any choice of frequent keys gives the same result.
 """
 
 from __future__ import annotations
@@ -18,29 +20,40 @@ from pyspark.sql import functions as F
 
 def frequent_keys(df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 17) -> DataFrame:
     """Keys holding at least ``share`` of a ``sample`` of the rows, as column
-    ``key``. At most 1 / share keys can qualify, so the result is safe to
-    broadcast."""
+    ``key``. At most 1 / share keys can qualify."""
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = sampled.agg(F.count(F.lit(1)).alias("_total"))
     return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.lit(share) * F.col("_total")).select(key)
 
 
-def salted_join(
-    large: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame, how: str = "left", buckets: int = 32
-) -> DataFrame:
-    """``large.join(small, key, how)`` with each key of ``hot_keys`` spread
-    over ``buckets`` tasks. ``small`` must hold each key at most once (a
-    dimension); ``hot_keys`` must be small (see ``frequent_keys``)."""
-    flags = F.broadcast(hot_keys.select(key).distinct().withColumn("_hot", F.lit(True)))
-    salted = large.join(flags, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets))).otherwise(
-            F.lit(0)
-        ),
+def frequent_key_lists(sources: dict[str, tuple[DataFrame, str]], share: float = 0.01, sample: float = 0.01) -> dict[str, list]:
+    """Frequent keys of several (frame, column) sources in one job:
+    ``{name: [keys]}``, each list at most 1 / share long."""
+    frames = [
+        frequent_keys(df, col, share, sample).select(F.lit(name).alias("_source"), F.col(col).cast("string").alias("_key"))
+        for name, (df, col) in sources.items()
+    ]
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.unionByName(frame)
+    found: dict[str, list] = {name: [] for name in sources}
+    for row in union.collect():
+        found[row["_source"]].append(row["_key"])
+    return found
+
+
+def salted_join(large: DataFrame, small: DataFrame, key: str, hot: list, how: str = "left", buckets: int = 32) -> DataFrame:
+    """``large.join(small, key, how)`` with each key in ``hot`` spread over
+    ``buckets`` tasks. ``small`` must hold each key at most once (a
+    dimension); ``hot`` is a short list (see ``frequent_key_lists``)."""
+    if not hot:
+        return large.join(small, key, how)
+    is_hot = F.col(key).cast("string").isin(hot)
+    salted = large.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets))).otherwise(F.lit(0))
     )
-    repeated = small.join(flags, key, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    repeated = small.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
     )
-    return salted.drop("_hot").join(repeated.drop("_hot"), [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import cents_sum
 from martwright.operators.cube import grouping_sets_cube
 from martwright.plans.model import Marketplace, star_source
-from martwright.plans.star import calendar_role, clock_role, fact_lookup
+from martwright.plans.star import calendar_role, clock_role, fact_hot_keys, fact_lookup
 
 ORDER_LEVELS = {
     "all": [],
@@ -50,10 +50,10 @@ def order_star(mp: Marketplace) -> DataFrame:
     payment = mp.dim_order_payments.select(F.col("paymentID_SK").alias("paymentID_FK"), "payment_type")
     cal = calendar_role(mp, "purchase", ["Year", "Quarter", "Month"])
     clock = clock_role(mp, "purchase", ["MilitaryHour"])
-    base = f
-    f = fact_lookup(f, customer, "customerID_FK", keys_from=base)
-    f = fact_lookup(f, seller, "sellerID_FK", keys_from=base)
-    f = fact_lookup(f, product, "productID_FK", keys_from=base)
+    hot = fact_hot_keys(f, ["customerID_FK", "sellerID_FK", "productID_FK"])
+    f = fact_lookup(f, customer, "customerID_FK", hot=hot["customerID_FK"])
+    f = fact_lookup(f, seller, "sellerID_FK", hot=hot["sellerID_FK"])
+    f = fact_lookup(f, product, "productID_FK", hot=hot["productID_FK"])
     return (
         f.join(payment, "paymentID_FK", "left")
         .join(cal, "purchase_date_FK", "left")

@@ -24,7 +24,7 @@ from martwright.functions import calendar as cal
 from martwright.operators.cleaning import backfill_parents, fill_defaults, latest_per_key
 from martwright.operators.keys import assign_surrogate_keys, materialize
 from martwright.operators.scd2 import HistorySpec, apply_history, classify_changes
-from martwright.operators.skew import frequent_keys, salted_join
+from martwright.operators.skew import frequent_key_lists, salted_join
 from martwright.plans import calendar as calendar_plan
 from martwright.sources.extracts import conform_schema, read_extract
 from martwright.sources.schemas import (
@@ -136,7 +136,7 @@ class Marketplace:
         self.calendar_end = calendar_end
         self.customer_as_of = customer_as_of
         self._raw: dict[str, DataFrame] = {}
-        self._hot: dict[str, DataFrame] = {}
+        self._hot: dict[str, list] = {}
 
     # ---- raw extracts -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -359,12 +359,20 @@ class Marketplace:
         )
 
     # ---- facts ------------------------------------------------------------
-    def hot_keys(self, key: str) -> DataFrame:
+    def hot_keys(self, key: str) -> list:
         """Customer, seller or product ids frequent enough to unbalance a
-        join, from a sample of one column of the raw extract; written once."""
-        if key not in self._hot:
-            source = self.raw("order_headers") if key == "customer_id" else self.raw("order_items")
-            self._hot[key] = materialize(frequent_keys(source, key), f"hot-{key}")
+        join, from a sample of one column of the raw extracts (one job for
+        all three, at most 100 ids each)."""
+        if not self._hot:
+            self._hot.update(
+                frequent_key_lists(
+                    {
+                        "customer_id": (self.raw("order_headers"), "customer_id"),
+                        "seller_id": (self.raw("order_items"), "seller_id"),
+                        "product_id": (self.raw("order_items"), "product_id"),
+                    }
+                )
+            )
         return self._hot[key]
 
     def order_lines(self, orders_imputed: DataFrame, all_payments: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import frequent_keys, salted_join
+from martwright.operators.skew import frequent_key_lists, salted_join
 from martwright.plans.model import Marketplace
 
 CALENDAR_COLUMNS = ["Date", "Year", "Quarter", "Month", "MonthName", "DayOfWeek", "Holiday_name_en"]
@@ -119,13 +119,17 @@ def customer_business_ids(mp: Marketplace, keyed: DataFrame) -> DataFrame:
     return keys.join(dim, "customerID_FK")
 
 
+def fact_hot_keys(fact: DataFrame, fks: list[str]) -> dict[str, list]:
+    """Foreign-key values frequent in a fact (one sampling job for all)."""
+    return frequent_key_lists({fk: (fact, fk) for fk in fks})
+
+
 def fact_lookup(
-    fact: DataFrame, dim: DataFrame, fk: str, how: str = "left", keys_from: DataFrame | None = None
+    fact: DataFrame, dim: DataFrame, fk: str, how: str = "left", hot: list | None = None
 ) -> DataFrame:
     """Join a fact to a dimension on foreign key ``fk``, salting the keys
     frequent in the fact so a customer, seller or product with a large share
-    of rows does not land in one task. Frequent keys come from a one-column
-    sample of ``keys_from`` (default: the fact itself); pass the stored fact
-    when ``fact`` is already the result of other joins."""
-    source = fact if keys_from is None else keys_from
-    return salted_join(fact, dim, fk, frequent_keys(source, fk), how)
+    of rows does not land in one task. ``hot`` gives the frequent keys when
+    already known (see ``fact_hot_keys``); else they are sampled from ``fact``."""
+    keys = fact_hot_keys(fact, [fk])[fk] if hot is None else hot
+    return salted_join(fact, dim, fk, keys, how)
