@@ -106,11 +106,6 @@ def twelve_hour(hour: Column) -> Column:
     return ((hour + 11) % 12) + 1
 
 
-def whole_days_between(later: Column, earlier: Column) -> Column:
-    """Calendar days from one date (or timestamp's date) to another."""
-    return F.datediff(F.to_date(later), F.to_date(earlier))
-
-
 def year_month(ts: Column) -> Column:
     """``yyyy-MM`` of a timestamp."""
     return F.date_format(ts, "yyyy-MM")

@@ -64,7 +64,6 @@ CUSTOMER_HISTORY = HistorySpec(
         "customer_geolocation_lng",
     ),
 )
-REJECT_ORDER = ["customer", "seller", "product", "payment", "date"]
 
 
 def impute_order_dates(orders: DataFrame) -> DataFrame:

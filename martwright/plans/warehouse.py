@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.operators import integrity, profiling
-from martwright.operators.keys import assign_surrogate_keys
 from martwright.operators.scd2 import apply_history
 from martwright.plans import source_db
 from martwright.plans.model import CUSTOMER_HISTORY, DEFAULT_CUSTOMER_AS_OF, Marketplace

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import latest_per_key
 from martwright.sources.store import TableStore
@@ -75,6 +74,3 @@ def batch_rows(df: DataFrame) -> DataFrame:
     """A micro-batch's rows, kept once: an exact repeat within a batch adds nothing."""
     return df.distinct()
 
-
-def lit_ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
