@@ -1,15 +1,19 @@
 """The marketplace model: every derived table as a lazily built DataFrame.
 
-``Marketplace(spark, data_dir)`` reads the raw extracts once (schemas
+``Marketplace.of(spark, data_dir)`` reads the raw extracts once (schemas
 enforced) and builds each table on first use, so jobs that need the fact and
-its dimensions share one plan per table. Surrogate keys are the only step that
-runs a job while building (see ``operators.keys``).
+its dimensions share one plan per table. A few steps run jobs while
+building: surrogate keys (see ``operators.keys``), the intermediates that
+many later steps read (current orders, zip prefixes, fact lines, history
+versions), which are written once to the shared checkpoint folder, and the
+short list of frequent customer, seller and product ids.
 
 Join strategy: the calendar, the clock, the zip-prefix table (a 5-digit prefix
 bounds it to 100,000 rows) and the category dictionary (fixed size) are
-broadcast explicitly. Every other join is left to adaptive execution, which
-broadcasts a side only when its measured size is under the threshold and
-splits skewed partitions (a hot customer, seller or product) otherwise.
+broadcast explicitly. Lookups of customers, sellers and products at fact
+grain salt the frequent ids (``operators.skew``). Every other join is left to
+adaptive execution, which broadcasts a side only when its measured size is
+under the threshold.
 """
 
 from __future__ import annotations
