@@ -56,3 +56,16 @@ def test_store_publishes_all_or_nothing(spark, scratch):
     assert store.read("t").count() == 1 and store.read("u").count() == 1 and store.state() == {"mark": 1}
     store.publish({"t": a}, mode="append", state={"mark": 3})
     assert store.read("t").count() == 2 and store.state() == {"mark": 3}
+
+
+def test_a_run_stopped_before_its_commit_leaves_nothing_visible(spark, scratch):
+    store = TableStore(spark, scratch)
+    first = spark.createDataFrame([(1, "x")], "k int, v string")
+    store.publish({"t": first}, state={"mark": 1})
+    # A run that wrote its data and stopped before committing.
+    orphan = spark.createDataFrame([(2, "y"), (3, "z")], "k int, v string")
+    store.write_run({"t": orphan}, store.next_run_id())
+    assert sorted(store.read("t").collect()) == sorted(first.collect()) and store.state() == {"mark": 1}
+    # The rerun takes the same run number and replaces the stray folder.
+    store.publish({"t": orphan}, mode="append", state={"mark": 2})
+    assert sorted(r["k"] for r in store.read("t").collect()) == [1, 2, 3] and store.state() == {"mark": 2}
