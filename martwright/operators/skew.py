@@ -18,20 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def frequent_keys(df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keys holding at least ``share`` of a ``sample`` of the rows, as column
-    ``key``. At most 1 / share keys can qualify."""
+def frequent_keys(
+    df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 17, min_rows: int = 10
+) -> DataFrame:
+    """Keys holding at least ``share`` of a ``sample`` of the rows (and at
+    least ``min_rows`` sampled rows, so a small table salts nothing), as
+    column ``key``. At most 1 / share keys can qualify."""
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = sampled.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.lit(share) * F.col("_total")).select(key)
+    heavy = (F.col("_n") >= F.lit(share) * F.col("_total")) & (F.col("_n") >= F.lit(min_rows))
+    return counts.crossJoin(F.broadcast(total)).where(heavy).select(key)
 
 
-def frequent_key_lists(sources: dict[str, tuple[DataFrame, str]], share: float = 0.01, sample: float = 0.01) -> dict[str, list]:
+def frequent_key_lists(
+    sources: dict[str, tuple[DataFrame, str]], share: float = 0.01, sample: float = 0.01, min_rows: int = 10
+) -> dict[str, list]:
     """Frequent keys of several (frame, column) sources in one job:
     ``{name: [keys]}``, each list at most 1 / share long."""
     frames = [
-        frequent_keys(df, col, share, sample).select(F.lit(name).alias("_source"), F.col(col).cast("string").alias("_key"))
+        frequent_keys(df, col, share, sample, min_rows=min_rows).select(
+            F.lit(name).alias("_source"), F.col(col).cast("string").alias("_key")
+        )
         for name, (df, col) in sources.items()
     ]
     union = frames[0]
