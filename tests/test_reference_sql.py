@@ -25,3 +25,11 @@ def test_query_matches_reference_sql(spark, name, folder):
     expected = sql_rows(duckdb_over(path), reference_sql(name))
     actual = rows_of(JOBS[name](spark, path))
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["fact_orders_full", "orders_cube", "fact_reviews_full"])
+def test_salted_lookups_match_reference_sql_at_the_largest_size(spark, name):
+    # At this size some sellers and products are frequent enough to be salted.
+    path = data_dir("sf0.1")
+    expected = sql_rows(duckdb_over(path), reference_sql(name))
+    assert_same_rows(rows_of(JOBS[name](spark, path)), expected)
