@@ -378,10 +378,13 @@ class Marketplace:
             )
         return self._hot[key]
 
-    def order_lines(self, orders_imputed: DataFrame, all_payments: bool = False) -> DataFrame:
+    def order_lines(
+        self, orders_imputed: DataFrame, all_payments: bool = False, items: DataFrame | None = None
+    ) -> DataFrame:
         """Order items joined to their imputed order, with every lookup
-        resolved and ``reason`` naming the first miss (NULL when all hit)."""
-        lines = orders_imputed.join(self.items, "order_id", "inner")
+        resolved and ``reason`` naming the first miss (NULL when all hit).
+        ``items`` may restrict the items considered (default: all)."""
+        lines = orders_imputed.join(self.items if items is None else items, "order_id", "inner")
         if all_payments:
             pay = self.dim_order_payments.select(
                 F.col("orderID_BK").alias("order_id"), "payment_sequential", F.col("paymentID_SK").alias("paymentID_FK")

@@ -264,7 +264,10 @@ def stream_order_fact(
     def work(df, batch_id):
         newer, _ = _newer_orders(store, df)
         versions = newer.select(F.col("order_id").alias("orderID_BK"), F.col("extracted_at").alias("_version"))
-        lines = mp.order_lines(mp.orders_imputed_from(newer)).join(versions, "orderID_BK")
+        # Only this batch's orders: items are cut to them by a semi join, which
+        # Spark broadcasts when the batch's measured size allows.
+        batch_items = mp.items.join(newer.select("order_id"), "order_id", "left_semi")
+        lines = mp.order_lines(mp.orders_imputed_from(newer), items=batch_items).join(versions, "orderID_BK")
         loaded = lines.where(F.col("reason").isNull())
         keyed = assign_surrogate_keys(loaded, ["orderID_BK", "order_item_BK"], "order_item_SK", start=batch_id * 10**12 + 1)
         fact = keyed.select(*FACT_ORDERS.fieldNames(), "_version")
