@@ -113,7 +113,8 @@ def rank_below(df: DataFrame, value_col: str, rank_col: str, num_partitions: int
     bucket_sizes = staged.groupBy("_bucket").agg(F.sum("_cnt").alias("_bsize"))
     w_b = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bucket_offsets = bucket_sizes.select("_bucket", F.coalesce(F.sum("_bsize").over(w_b), F.lit(0)).alias("_boff"))
-    ranks = staged.join(F.broadcast(bucket_offsets), "_bucket").select(
+    # One row per million distinct values: Spark broadcasts it by measured size.
+    ranks = staged.join(bucket_offsets, "_bucket").select(
         value_col, (F.col("_boff") + F.col("_below_in_bucket") + 1).cast("long").alias(rank_col)
     )
     return df.join(ranks, value_col, "left")

@@ -292,9 +292,9 @@ class Marketplace:
     # ---- dimensions -------------------------------------------------------
     @cached_property
     def dim_product(self) -> DataFrame:
-        translation = F.broadcast(
-            self.category_translation.select("product_category_name", "product_category_name_english")
-        )
+        # The dictionary is fixed, but untranslated product categories add rows,
+        # so the join is left to Spark's measured-size check.
+        translation = self.category_translation.select("product_category_name", "product_category_name_english")
         rows = self.products.join(translation, "product_category_name", "left").select(
             F.col("product_id").alias("productID_BK"), "product_category_name", "product_category_name_english"
         )
