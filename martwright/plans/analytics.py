@@ -429,3 +429,27 @@ def review_answer_times_by_state(spark: SparkSession, data_dir: str) -> DataFram
             (F.count_if(F.col("_hours") <= 24) / F.count(F.lit(1))).alias("answered_within_day"),
         )
     )
+
+
+def seller_handover_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and purchase month: items sold, items handed to the carrier
+    (a carrier date is stored), items handed over by their shipping limit, and
+    that on-time share of the handed-over items. Uses the stored carrier
+    dates, not imputed ones; items are grouped map-side first, so a seller
+    with a large share of items costs no single task more than its share."""
+    mp = Marketplace.of(spark, data_dir)
+    orders = mp.current_orders.select(
+        "order_id", "order_delivered_carrier_date", year_month(F.col("order_purchase_timestamp")).alias("purchase_month")
+    )
+    rows = mp.items.select("order_id", "seller_id", "shipping_limit_date").join(orders, "order_id")
+    handed = F.col("order_delivered_carrier_date").isNotNull()
+    per = rows.groupBy("seller_id", "purchase_month").agg(
+        F.count(F.lit(1)).cast("long").alias("items"),
+        F.count_if(handed).cast("long").alias("handed_over"),
+        F.count_if(handed & (F.col("order_delivered_carrier_date") <= F.col("shipping_limit_date"))).cast("long").alias(
+            "on_time"
+        ),
+    )
+    return per.withColumn(
+        "on_time_share", F.try_divide(F.col("on_time").cast("double"), F.col("handed_over").cast("double"))
+    )
