@@ -93,6 +93,20 @@ def assign_surrogate_keys(
     return keyed.select(key_name, *[c for c in keyed.columns if c != key_name])
 
 
+def extend_surrogate_keys(df: DataFrame, published: DataFrame, business_keys: list[str], key_name: str) -> DataFrame:
+    """``df`` keyed so that members of the ``published`` dimension keep their
+    keys and new ones continue after its greatest key, in order of
+    ``business_keys``. Published members that ``df`` lacks stay as they are,
+    since stored facts may refer to them."""
+    last = published.agg(F.coalesce(F.max(key_name), F.lit(0))).first()[0]
+    known = df.join(published.select(*business_keys, key_name), business_keys)
+    added = df.join(published.select(*business_keys), business_keys, "left_anti")
+    gone = published.join(df.select(*business_keys), business_keys, "left_anti")
+    keyed = assign_surrogate_keys(added, business_keys, key_name, start=int(last) + 1)
+    columns = [key_name, *df.columns]
+    return known.select(columns).unionByName(keyed.select(columns)).unionByName(gone.select(columns))
+
+
 def rank_below(df: DataFrame, value_col: str, rank_col: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows whose value is strictly smaller.
 

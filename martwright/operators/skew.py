@@ -2,9 +2,9 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a
 third of the fact (one account, seller or product) makes one task do a third
-of the work. Frequent keys are found on a small sample of a source table (an
-aggregate over one column, all in the JVM) and collected: at most 1 / share
-keys can qualify, so the list is small by construction. In the join, rows
+of the work. Frequent keys are found by one bounded summary of a source
+column and collected: at most 1 / share keys can qualify, so the list is small
+by construction. In the join, rows
 with a frequent key get a salt from a hash of their content and the
 dimension rows of those keys are repeated once per salt, so each frequent key
 is spread over ``buckets`` tasks; all other keys join as usual, and with no
@@ -18,29 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def frequent_keys(
-    df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 17, min_rows: int = 10
-) -> DataFrame:
-    """Keys holding at least ``share`` of a ``sample`` of the rows (and at
-    least ``min_rows`` sampled rows, so a small table salts nothing), as
-    column ``key``. At most 1 / share keys can qualify."""
-    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
-    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = sampled.agg(F.count(F.lit(1)).alias("_total"))
-    heavy = (F.col("_n") >= F.lit(share) * F.col("_total")) & (F.col("_n") >= F.lit(min_rows))
-    return counts.crossJoin(F.broadcast(total)).where(heavy).select(key)
+def frequent_key_lists(sources: dict[str, tuple[DataFrame, str]], share: float = 0.01) -> dict[str, list]:
+    """Keys that hold at least ``share`` of the rows of several (frame, column)
+    sources, in one job: ``{name: [keys]}``, each list at most 1 / share long.
 
-
-def frequent_key_lists(
-    sources: dict[str, tuple[DataFrame, str]], share: float = 0.01, sample: float = 0.01, min_rows: int = 10
-) -> dict[str, list]:
-    """Frequent keys of several (frame, column) sources in one job:
-    ``{name: [keys]}``, each list at most 1 / share long."""
+    One pass per column keeps a bounded summary of counts; it covers all rows
+    and works alike for small and large tables.
+    """
+    most = int(1 / share)
     frames = [
-        frequent_keys(df, col, share, sample, min_rows=min_rows).select(
-            F.lit(name).alias("_source"), F.col(col).cast("string").alias("_key")
-        )
-        for name, (df, col) in sources.items()
+        df.select(F.col(key).cast("string").alias("_key"))
+        .where("_key IS NOT NULL")
+        .agg(F.expr(f"approx_top_k(_key, {most}, {100 * most})").alias("_top"), F.count("*").alias("_total"))
+        .select(F.lit(name).alias("_source"), "_total", F.explode("_top").alias("_k"))
+        .where(F.col("_k.count") >= F.lit(share) * F.col("_total"))
+        .select("_source", F.col("_k.item").alias("_key"))
+        for name, (df, key) in sources.items()
     ]
     union = frames[0]
     for frame in frames[1:]:

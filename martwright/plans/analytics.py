@@ -145,6 +145,55 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, orders, value and installments per payment type and band of
+    the whole order's value, for planning credit offers."""
+    payments = Marketplace.of(spark, data_dir).payments
+    per_order = payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("_n"),
+        exact_sum(F.col("payment_value")).alias("_value"),
+        F.sum("payment_installments").alias("_sum"),
+        F.max("payment_installments").alias("_max"),
+        F.count_if(F.col("payment_installments") > 1).alias("_split"),
+    )
+    # An order has a row per payment type: the window's groups are tiny.
+    whole = F.round(F.sum("_value").over(Window.partitionBy("order_id")), 2)
+    band = F.when(whole < 50, "under_50").when(whole < 100, "50_100").when(whole < 200, "100_200").when(whole < 500, "200_500")
+    return per_order.withColumn("value_band", band.otherwise("500_plus")).groupBy("payment_type", "value_band").agg(
+        F.sum("_n").cast("long").alias("payments"),
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        cents(F.sum("_value")).alias("value"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_installments"),
+        F.max("_max").cast("smallint").alias("max_installments"),
+        (F.sum("_split") / F.sum("_n")).alias("installment_share"),
+    )
+
+
+def order_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order's items cost beside what was paid: unpaid, underpaid and
+    overpaid orders, and payments without items."""
+    mp = Marketplace.of(spark, data_dir)
+    amount = lambda column: F.round(exact(F.col(column)), 2)
+    cost = mp.items.groupBy("order_id").agg(F.sum(amount("price") + amount("freight_value")).alias("_cost"))
+    paid = mp.payments.groupBy("order_id").agg(F.sum(amount("payment_value")).alias("_paid"))
+    status = mp.current_orders.select("order_id", "order_status")
+    none = F.lit(0).cast("decimal(20,2)")
+    difference = F.coalesce("_paid", none) - F.coalesce("_cost", none)
+    return cost.join(paid, "order_id", "full").join(status, "order_id", "left").select(
+        "order_id",
+        "order_status",
+        F.coalesce("_cost", none).cast("double").alias("items_value"),
+        F.coalesce("_paid", none).cast("double").alias("paid_value"),
+        difference.cast("double").alias("difference"),
+        F.when(F.col("_cost").isNull(), "no_items")
+        .when(F.col("_paid").isNull(), "no_payment")
+        .when(difference == 0, "balanced")
+        .when(difference < 0, "underpaid")
+        .otherwise("overpaid")
+        .alias("finding"),
+    )
+
+
 def person_orders(mp: Marketplace) -> DataFrame:
     """Current orders whose account exists, with the account's person."""
     persons = mp.raw("customer_accounts").select("customer_id", "customer_unique_id")

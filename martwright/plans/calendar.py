@@ -66,6 +66,34 @@ def dim_date(spark: SparkSession, start: dt.date = DEFAULT_START, end: dt.date =
     return days.unionByName(unknown_date(spark))
 
 
+def calendar_differences(calendar: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows of ``calendar`` that differ from Python's own calendar over
+    ``[start, end)``, and days that either lacks. The range is a setting, some
+    hundred days a year, so the days are listed here."""
+    fixed = {(1, 1): "New Year's Day", (2, 14): "Valentine's Day", (7, 4): "Independence Day", (10, 31): "Halloween", (12, 25): "Christmas Day"}
+    rows = []
+    for n in range((end - start).days):
+        day = start + dt.timedelta(n)
+        thanksgiving = day.month == 11 and day.weekday() == 3 and 22 <= day.day <= 28
+        first_weekday = day.replace(month=1, day=1).isoweekday() % 7
+        rows.append(
+            (
+                int(day.strftime("%Y%m%d")),
+                day,
+                day.strftime("%A"),
+                int(day.strftime("%j")),
+                (day.timetuple().tm_yday - 1 + first_weekday) // 7 + 1,
+                day.strftime("%B"),
+                day.strftime("%m/%d/") + str(day.year),
+                "Thanksgiving Day" if thanksgiving else fixed.get((day.month, day.day)),
+            )
+        )
+    fields = ["Date_SK", "Date", "DayOfWeek", "DayOfYear", "WeekOfYear", "MonthName", "StandardDate", "Holiday_name_en"]
+    expected = calendar.sparkSession.createDataFrame(rows, ", ".join(f"{f} {DIM_DATE[f].dataType.simpleString()}" for f in fields))
+    actual = calendar.where(F.col("Date_SK") != cal.UNKNOWN_DATE_KEY).select(*fields)
+    return actual.exceptAll(expected).unionByName(expected.exceptAll(actual))
+
+
 def dim_time(spark: SparkSession) -> DataFrame:
     """The clock dimension: 86,400 rows, ``Time_SK`` = second of the day + 1."""
     s = F.col("id")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import calendar as cal
 from martwright.operators.cleaning import backfill_parents, fill_defaults, latest_per_key
-from martwright.operators.keys import assign_surrogate_keys, materialize
+from martwright.operators.keys import assign_surrogate_keys, extend_surrogate_keys, materialize
 from martwright.operators.scd2 import HistorySpec, apply_history, classify_changes
 from martwright.operators.skew import frequent_key_lists, salted_join
 from martwright.plans import calendar as calendar_plan
@@ -43,6 +43,7 @@ from martwright.sources.schemas import (
     ROLE_COLUMNS,
     ROLES,
 )
+from martwright.sources.store import TableStore
 
 DEFAULT_CUSTOMER_AS_OF = dt.datetime(2018, 11, 1)
 SENTINEL = cal.SENTINEL_TIMESTAMP
@@ -109,7 +110,9 @@ class Marketplace:
     Use ``Marketplace.of(spark, data_dir)`` to share one model per session and
     folder: tables that assign keys are materialized once and every job of the
     session reuses them. The extracts must not change under a running session;
-    ``Marketplace.forget()`` drops the shared models.
+    ``Marketplace.forget()`` drops the shared models. Loads into a store use a
+    model of their own, ``Marketplace(..., store=store)``: it reads the extracts
+    anew and keeps the keys of the dimensions published there.
     """
 
     _shared: dict[tuple, "Marketplace"] = {}
@@ -132,8 +135,10 @@ class Marketplace:
         calendar_start: dt.date = calendar_plan.DEFAULT_START,
         calendar_end: dt.date = calendar_plan.DEFAULT_END,
         customer_as_of: dt.datetime = DEFAULT_CUSTOMER_AS_OF,
+        store: TableStore | None = None,
     ):
         self.spark = spark
+        self.store = store
         self.data_dir = data_dir
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
@@ -290,6 +295,12 @@ class Marketplace:
         return F.broadcast(self.dim_date.select(F.col("Date_SK").alias("_dk")))
 
     # ---- dimensions -------------------------------------------------------
+    def _keyed(self, rows: DataFrame, business_keys: list[str], key_name: str, table: str) -> DataFrame:
+        """``rows`` with surrogate keys, those of the published ``table`` kept."""
+        if self.store is None or not self.store.has(table):
+            return assign_surrogate_keys(rows, business_keys, key_name)
+        return extend_surrogate_keys(rows, self.store.read(table), business_keys, key_name)
+
     @cached_property
     def dim_product(self) -> DataFrame:
         # The dictionary is fixed, but untranslated product categories add rows,
@@ -298,7 +309,7 @@ class Marketplace:
         rows = self.products.join(translation, "product_category_name", "left").select(
             F.col("product_id").alias("productID_BK"), "product_category_name", "product_category_name_english"
         )
-        return conform_schema(assign_surrogate_keys(rows, ["productID_BK"], "productID_SK"), DIM_PRODUCT)
+        return conform_schema(self._keyed(rows, ["productID_BK"], "productID_SK", "Dim_product"), DIM_PRODUCT)
 
     @cached_property
     def dim_seller(self) -> DataFrame:
@@ -310,14 +321,14 @@ class Marketplace:
         rows = self.raw("sellers").join(coords, "seller_zip_code_prefix", "left").withColumnRenamed(
             "seller_id", "sellerID_BK"
         )
-        return conform_schema(assign_surrogate_keys(rows, ["sellerID_BK"], "sellerID_SK"), DIM_SELLER)
+        return conform_schema(self._keyed(rows, ["sellerID_BK"], "sellerID_SK", "Dim_seller"), DIM_SELLER)
 
     @cached_property
     def dim_order_payments(self) -> DataFrame:
         rows = self.payments.select(
             F.col("order_id").alias("orderID_BK"), "payment_sequential", "payment_type", "payment_installments"
         ).dropDuplicates(["orderID_BK", "payment_sequential"])
-        keyed = assign_surrogate_keys(rows, ["orderID_BK", "payment_sequential"], "paymentID_SK")
+        keyed = self._keyed(rows, ["orderID_BK", "payment_sequential"], "paymentID_SK", "Dim_order_payments")
         return conform_schema(keyed, DIM_ORDER_PAYMENTS)
 
     def customer_attributes(self, rows: DataFrame) -> DataFrame:
@@ -347,8 +358,20 @@ class Marketplace:
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        """The type 2 customer dimension after every later extract."""
-        merged = apply_history(self.dim_customer_initial, self.customer_updates, CUSTOMER_HISTORY, "extracted_at")
+        """The type 2 customer dimension after every later extract. A published
+        one is carried on: accounts it lacks are added and only extracts after
+        the last applied one change it."""
+        dim, updates = self.dim_customer_initial, self.customer_updates
+        if self.store is not None and self.store.has("Dim_customer"):
+            published = self.store.read("Dim_customer", DIM_CUSTOMER)
+            last = published.agg(F.max("customerID_SK")).first()[0] or 0
+            added = dim.drop("customerID_SK").join(published, "customerID_BK", "left_anti")
+            keyed = assign_surrogate_keys(added, ["customerID_BK"], "customerID_SK", start=int(last) + 1)
+            dim = published.unionByName(conform_schema(keyed, DIM_CUSTOMER))
+            applied = self.store.state().get("customer_extract")
+            if applied:
+                updates = updates.where(F.col("extracted_at") > F.lit(dt.datetime.fromisoformat(applied)))
+        merged = apply_history(dim, updates, CUSTOMER_HISTORY, "extracted_at")
         return conform_schema(merged, DIM_CUSTOMER)
 
     @cached_property
@@ -364,8 +387,7 @@ class Marketplace:
     # ---- facts ------------------------------------------------------------
     def hot_keys(self, key: str) -> list:
         """Customer, seller or product ids frequent enough to unbalance a
-        join, from a sample of one column of the raw extracts (one job for
-        all three, at most 100 ids each)."""
+        join (one job for all three, at most 100 ids each)."""
         if not self._hot:
             self._hot.update(
                 frequent_key_lists(
@@ -508,8 +530,6 @@ class PublishedWarehouse:
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
-        from martwright.sources.store import TableStore
-
         self.spark = spark
         self.store = TableStore(spark, store_dir)
 

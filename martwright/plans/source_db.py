@@ -110,14 +110,12 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per order: the latest extract replaces earlier ones.
 
-    With ``store_dir`` the orders table there is upserted: the extracts'
-    latest rows are appended and readers keep each order's latest row, so
-    repeating the upsert, or upserting older extracts, changes nothing.
+    The orders table of the store is upserted: the extracts' latest rows are
+    appended and readers keep each order's latest row, so repeating the
+    upsert, or upserting older extracts, changes nothing.
     """
-    current = Marketplace.of(spark, data_dir).current_orders
-    if not store_dir:
-        return current
-    store = TableStore(spark, store_dir)
+    store = _store(spark, store_dir, "orders")
+    current = (Marketplace(spark, data_dir) if store_dir else Marketplace.of(spark, data_dir)).current_orders
     store.publish({"orders": current}, mode="append" if store.has("orders") else "replace")
     return latest_per_key(store.read("orders"), ["order_id"], "extracted_at")
 

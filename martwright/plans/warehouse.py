@@ -9,23 +9,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.operators import integrity, profiling
+from martwright.operators.keys import materialize
 from martwright.operators.scd2 import apply_history
+from martwright.plans import calendar as calendar_plan
 from martwright.plans import source_db
 from martwright.plans.model import CUSTOMER_HISTORY, DEFAULT_CUSTOMER_AS_OF, Marketplace
 from martwright.session import new_scratch_path
 from martwright.sources.extracts import conform_schema
-from martwright.sources.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_REVIEWS, ROLES
+from martwright.sources.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_REVIEWS, ROLE_COLUMNS, ROLES
 from martwright.sources.store import TableStore
 
 FIRST_RUN_EXTRACTED_UNTIL = dt.datetime(2018, 7, 1)
 
 
-def _publish(spark: SparkSession, df: DataFrame, table: str, store_dir: str | None) -> DataFrame:
-    """Publish ``df`` as ``table`` when a store is given and return what was
-    written; otherwise return ``df`` unchanged."""
-    if not store_dir:
-        return df
-    store = TableStore(spark, store_dir)
+def _opened(
+    spark: SparkSession, data_dir: str, store_dir: str | None, calendar: tuple[dt.date, dt.date] | None = None, **params
+) -> tuple[TableStore, Marketplace]:
+    """The store to publish to and the model to publish from. A given store
+    gets a model of its own, which reads the extracts anew and keeps published
+    keys; a new scratch store shares the session's model."""
+    if calendar:
+        params |= {"calendar_start": calendar[0], "calendar_end": calendar[1]}
+    if store_dir:
+        store = TableStore(spark, store_dir)
+        return store, Marketplace(spark, data_dir, store=store, **params)
+    return TableStore(spark, new_scratch_path(spark, "warehouse")), Marketplace.of(spark, data_dir, **params)
+
+
+def _published(store: TableStore, table: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as ``table`` and return what was written."""
     store.publish({table: df})
     return store.read(table)
 
@@ -33,17 +45,20 @@ def _publish(spark: SparkSession, df: DataFrame, table: str, store_dir: str | No
 def dim_product(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Product dimension: dense keys in product id order, category in the
     source language and in English."""
-    return _publish(spark, Marketplace.of(spark, data_dir).dim_product, "Dim_product", store_dir)
+    store, mp = _opened(spark, data_dir, store_dir)
+    return _published(store, "Dim_product", mp.dim_product)
 
 
 def dim_seller(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Seller dimension with the coordinates of the seller's zip prefix."""
-    return _publish(spark, Marketplace.of(spark, data_dir).dim_seller, "Dim_seller", store_dir)
+    store, mp = _opened(spark, data_dir, store_dir)
+    return _published(store, "Dim_seller", mp.dim_seller)
 
 
 def dim_order_payments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Payment dimension: one keyed row per order and payment sequence."""
-    return _publish(spark, Marketplace.of(spark, data_dir).dim_order_payments, "Dim_order_payments", store_dir)
+    store, mp = _opened(spark, data_dir, store_dir)
+    return _published(store, "Dim_order_payments", mp.dim_order_payments)
 
 
 def dim_customer_initial(
@@ -51,21 +66,41 @@ def dim_customer_initial(
 ) -> DataFrame:
     """First load of the versioned customer dimension, every customer current
     from ``as_of``."""
-    mp = Marketplace.of(spark, data_dir, customer_as_of=as_of)
-    return _publish(spark, mp.dim_customer_initial, "Dim_customer", store_dir)
+    params = {} if as_of == DEFAULT_CUSTOMER_AS_OF else {"customer_as_of": as_of}
+    store, mp = _opened(spark, data_dir, store_dir, **params)
+    return _published(store, "Dim_customer", mp.dim_customer_initial)
+
+
+def dim_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """The calendar dimension over ``[start, end)``, by default the usual range
+    widened to the full years of all dates of the orders. It is published only
+    if it agrees with an independent calendar."""
+    store, mp = _opened(spark, data_dir, store_dir)
+    dates = F.array(*[F.col(c).cast("date") for c in (*ROLE_COLUMNS.values(), "order_estimated_delivery_date")])
+    days = F.explode(dates).alias("day")
+    first, last = mp.raw("order_headers").select(days).agg(F.min("day"), F.max("day")).first()
+    start = start or min(calendar_plan.DEFAULT_START, dt.date(first.year, 1, 1) if first else calendar_plan.DEFAULT_START)
+    end = end or max(calendar_plan.DEFAULT_END, dt.date(last.year + 1, 1, 1) if last else calendar_plan.DEFAULT_END)
+    store.publish_checked(
+        {"Dim_Date": calendar_plan.dim_date(spark, start, end)},
+        lambda written: [calendar_plan.calendar_differences(written["Dim_Date"], start, end)],
+    )
+    return store.read("Dim_Date")
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The customer dimension with type 2 history from every later extract.
 
-    Without a store the extracts are applied in one pass; with one they are
-    applied and published one extract at a time, resuming after the last
-    published extract (both give the same table).
+    Extracts are applied and published one at a time, resuming after the last
+    published one.
     """
-    mp = Marketplace.of(spark, data_dir)
-    if not store_dir:
-        return mp.customer_history
-    store = TableStore(spark, store_dir)
+    store, mp = _opened(spark, data_dir, store_dir)
     publish_customer_history(store, mp)
     return store.read("Dim_customer")
 
@@ -76,7 +111,7 @@ def publish_customer_history(store: TableStore, mp: Marketplace) -> None:
     stopped and a repeated extract is never applied twice."""
     state = store.state()
     if not store.has("Dim_customer"):
-        store.publish({"Dim_customer": mp.dim_customer_initial}, state={**state, "customer_extract": None})
+        store.publish({"Dim_customer": mp.dim_customer_initial}, state={"customer_extract": None})
         state = store.state()
     applied = state.get("customer_extract")
     updates = mp.customer_updates
@@ -88,7 +123,7 @@ def publish_customer_history(store: TableStore, mp: Marketplace) -> None:
         dim = store.read("Dim_customer", DIM_CUSTOMER)
         batch = updates.where(F.col("extracted_at") == F.lit(extract))
         merged = conform_schema(apply_history(dim, batch, CUSTOMER_HISTORY, "extracted_at"), DIM_CUSTOMER)
-        store.publish({"Dim_customer": merged}, state={**store.state(), "customer_extract": extract.isoformat()})
+        store.publish({"Dim_customer": merged}, state={"customer_extract": extract.isoformat()})
 
 
 def classify_customer_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,33 +133,50 @@ def classify_customer_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(F.col("customerID_BK").alias("customer_id"), "extracted_at", "change_type")
 
 
-def fact_orders_full(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def dimensions(mp: Marketplace) -> dict[str, DataFrame]:
+    """The dimensions whose keys the facts carry, as published with them."""
+    return {
+        "Dim_product": mp.dim_product,
+        "Dim_seller": mp.dim_seller,
+        "Dim_customer": mp.customer_history,
+        "Dim_order_payments": mp.dim_order_payments,
+    }
+
+
+def _last_extract(mp: Marketplace) -> dict[str, str]:
+    """State that tells later runs which customer extracts are applied."""
+    last = mp.raw("customer_updates").agg(F.max("extracted_at")).first()[0]
+    return {"customer_extract": last.isoformat()} if last else {}
+
+
+def fact_orders_full(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, calendar: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """Full load of the order-item fact: fourteen resolved keys per item row,
     rows with a miss set aside as rejects.
 
-    With ``store_dir`` the fact (partitioned by purchase year and month) and
-    its rejects are written there, the fourteen foreign keys are checked over
-    the written rows, and the previous fact is replaced only when every check
-    passes; the watermark is stored with them.
+    The fact (partitioned by purchase year and month), its rejects and the
+    dimensions it refers to are written, the fourteen foreign keys are checked
+    over the written rows, and the previous fact is replaced only when every
+    check passes; the watermark is stored with them. ``calendar`` is the first
+    and last day that orders may have.
     """
-    mp = Marketplace.of(spark, data_dir)
-    if not store_dir:
-        return mp.fact_orders
-    store = TableStore(spark, store_dir)
-    dims = warehouse_dims(mp)
+    store, mp = _opened(spark, data_dir, store_dir, calendar)
+    dims = dimensions(mp)
 
     def checks(written):
-        relations = warehouse_relations(mp, written["Fact_orders"], mp.fact_reviews.limit(0), dims)
-        return [relations.where(F.col("orphans") > 0)]
+        known = {"Dim_Date": mp.dim_date, "Dim_Time": mp.dim_time, **{name: written[name] for name in dims}}
+        relations = order_relations(written["Fact_orders"], known)
+        return [_orphans(relations).where(F.col("orphans") > 0)]
 
     mark = watermark_of(mp.lines).first()
     store.publish_checked(
-        {"Fact_orders": mp.fact_orders.withColumns(_partition_cols()), "Fact_orders_rejects": mp.fact_orders_rejects},
+        {"Fact_orders": mp.fact_orders.withColumns(_partition_cols()), "Fact_orders_rejects": mp.fact_orders_rejects, **dims},
         checks,
         state={
-            **store.state(),
             "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
             "max_order_item_SK": int(mp.fact_orders.agg(F.max("order_item_SK")).first()[0] or 0),
+            **_last_extract(mp),
         },
         partition_by={"Fact_orders": ["fact_year", "fact_month"]},
     )
@@ -141,18 +193,18 @@ def fact_orders_all_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return Marketplace.of(spark, data_dir).fact_orders_all_payments
 
 
-def fact_reviews_full(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Full load of the review fact with customer, date and time keys.
-
-    With ``store_dir`` it replaces the published review fact (partitioned by
-    review year and month) in one commit.
-    """
-    fact = Marketplace.of(spark, data_dir).fact_reviews
-    if not store_dir:
-        return fact
-    store = TableStore(spark, store_dir)
-    store.publish({"Fact_reviews": fact.withColumns(_review_partition_cols())},
-                  partition_by={"Fact_reviews": ["fact_year", "fact_month"]})
+def fact_reviews_full(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, calendar: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
+    """Full load of the review fact with customer, date and time keys. It
+    replaces the published review fact (partitioned by review year and month)
+    and the customer dimension in one commit."""
+    store, mp = _opened(spark, data_dir, store_dir, calendar)
+    store.publish(
+        {"Fact_reviews": mp.fact_reviews.withColumns(_review_partition_cols()), "Dim_customer": mp.customer_history},
+        state=_last_extract(mp),
+        partition_by={"Fact_reviews": ["fact_year", "fact_month"]},
+    )
     return store.read("Fact_reviews").select(*FACT_REVIEWS.fieldNames())
 
 
@@ -166,14 +218,10 @@ def watermark_of(lines: DataFrame) -> DataFrame:
 
 def load_watermark(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """High-water mark of the full order fact: its latest loaded purchase time
-    (NULL for an empty fact, meaning the next load is a full one). With
-    ``store_dir`` it is stored there as the one-row table ``Watermark``."""
-    mark = watermark_of(Marketplace.of(spark, data_dir).lines)
-    if not store_dir:
-        return mark
-    store = TableStore(spark, store_dir)
-    store.publish({"Watermark": mark.coalesce(1)})
-    return store.read("Watermark")
+    (NULL for an empty fact, meaning the next load is a full one), stored as
+    the one-row table ``Watermark``."""
+    store, mp = _opened(spark, data_dir, store_dir)
+    return _published(store, "Watermark", watermark_of(mp.lines).coalesce(1))
 
 
 def _first_run_headers(mp: Marketplace, extracted_until: dt.datetime) -> DataFrame:
@@ -184,16 +232,18 @@ def load_order_fact(store: TableStore, mp: Marketplace, headers: DataFrame) -> i
     """One order-fact load into ``store``: a full load when no watermark is
     stored, else only rows purchased strictly after it.
 
-    The batch and the new watermark are committed together, so a load that
-    stops midway publishes nothing and its rerun neither loses nor duplicates
-    rows; an empty increment publishes nothing at all. Returns the run id, or
+    The batch, its rejected rows, the dimensions and the new watermark are
+    committed together, so a load that stops midway publishes nothing and its
+    rerun neither loses nor duplicates rows. Published members keep their keys.
+    An increment without orders publishes nothing at all. Returns the run id, or
     None when there was nothing to add.
     """
+    mp = Marketplace(store.spark, mp.data_dir, mp.calendar_start, mp.calendar_end, mp.customer_as_of, store=store)
     state = store.state()
     mark = state.get("watermark")
     if mark is None:
-        lines = mp.order_lines(mp.orders_imputed_from(mp.current_orders_from(headers)))
-        start, mode = 1, "replace"
+        orders = mp.current_orders_from(headers)
+        items, start, mode = mp.items, 1, "replace"
     else:
         mark = dt.datetime.fromisoformat(mark)
         later = F.col("order_purchase_timestamp") > F.lit(mark)
@@ -201,22 +251,34 @@ def load_order_fact(store: TableStore, mp: Marketplace, headers: DataFrame) -> i
         # only their extracts are merged and re-checked against the mark.
         candidates = headers.where(later).select("order_id").distinct()
         recent = headers.join(candidates, "order_id", "left_semi")
-        current = mp.current_orders_from(recent).where(later)
-        lines = mp.order_lines(mp.orders_imputed_from(current))
+        orders = materialize(mp.current_orders_from(recent).where(later), "increment")
+        if orders.isEmpty():
+            return None
+        # Items are cut to the increment before repeats are removed.
+        items = mp.raw("order_items").join(orders.select("order_id"), "order_id", "left_semi").distinct()
         start, mode = int(state.get("max_order_item_SK", 0)) + 1, "append"
-    batch = mp.key_fact(lines, FACT_ORDERS, start=start)
+    lines = materialize(mp.order_lines(mp.orders_imputed_from(orders), items=items), "lines")
     summary = watermark_of(lines).first()
-    if summary["fact_rows"] == 0:
+    rejects = lines.where(F.col("reason").isNotNull()).select("orderID_BK", "order_item_BK", "reason")
+    if summary["fact_rows"] == 0 and rejects.isEmpty():
         return None
-    new_mark = summary["watermark"] if mark is None else max(mark, summary["watermark"])
+    marks = [m for m in (mark, summary["watermark"]) if m is not None]
+    dims = dimensions(mp)
     run_id = store.next_run_id()
-    paths = store.write_run({"Fact_orders": batch.withColumns(_partition_cols())}, run_id, {"Fact_orders": ["fact_year", "fact_month"]})
-    written = store.spark.read.parquet(paths["Fact_orders"])
-    max_key = written.agg(F.max("order_item_SK")).first()[0]
+    batch = mp.key_fact(lines, FACT_ORDERS, start=start)
+    paths = store.write_run(
+        {"Fact_orders": batch.withColumns(_partition_cols()), "Fact_orders_rejects": rejects, **dims},
+        run_id,
+        {"Fact_orders": ["fact_year", "fact_month"]},
+    )
     store.commit(
         run_id,
-        {"Fact_orders": (mode, paths["Fact_orders"])},
-        {**state, "watermark": new_mark.isoformat(), "max_order_item_SK": int(max_key)},
+        {name: ("replace" if name in dims else mode, path) for name, path in paths.items()},
+        {
+            "watermark": max(marks).isoformat() if marks else None,
+            "max_order_item_SK": start - 1 + summary["fact_rows"],
+            **_last_extract(mp),
+        },
     )
     return run_id
 
@@ -278,8 +340,8 @@ def incremental_missed_orders(
     )
 
 
-def warehouse_relations(mp: Marketplace, fact_orders: DataFrame, fact_reviews: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Orphan counts for the seventeen relations of both facts."""
+def order_relations(fact_orders: DataFrame, dims: dict[str, DataFrame]) -> list[tuple]:
+    """The fourteen relations of the order fact: name, child, column, parent, key."""
     checks = [
         ("Fact_orders.customerID_FK", fact_orders, "customerID_FK", dims["Dim_customer"], "customerID_SK"),
         ("Fact_orders.sellerID_FK", fact_orders, "sellerID_FK", dims["Dim_seller"], "sellerID_SK"),
@@ -289,25 +351,27 @@ def warehouse_relations(mp: Marketplace, fact_orders: DataFrame, fact_reviews: D
     for role in ROLES:
         checks.append((f"Fact_orders.{role}_date_FK", fact_orders, f"{role}_date_FK", dims["Dim_Date"], "Date_SK"))
         checks.append((f"Fact_orders.{role}_time_FK", fact_orders, f"{role}_time_FK", dims["Dim_Time"], "Time_SK"))
-    checks += [
+    return checks
+
+
+def _orphans(relations: list[tuple]) -> DataFrame:
+    return profiling.union_all(
+        [integrity.orphan_counts(child, ccol, parent, pcol, name) for name, child, ccol, parent, pcol in relations]
+    )
+
+
+def warehouse_relations(mp: Marketplace, fact_orders: DataFrame, fact_reviews: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Orphan counts for the seventeen relations of both facts."""
+    checks = order_relations(fact_orders, dims) + [
         ("Fact_reviews.customerID_FK", fact_reviews, "customerID_FK", dims["Dim_customer"], "customerID_SK"),
         ("Fact_reviews.review_date_FK", fact_reviews, "review_date_FK", dims["Dim_Date"], "Date_SK"),
         ("Fact_reviews.review_time_FK", fact_reviews, "review_time_FK", dims["Dim_Time"], "Time_SK"),
     ]
-    return profiling.union_all(
-        [integrity.orphan_counts(child, ccol, parent, pcol, name) for name, child, ccol, parent, pcol in checks]
-    )
+    return _orphans(checks)
 
 
 def warehouse_dims(mp: Marketplace) -> dict[str, DataFrame]:
-    return {
-        "Dim_Date": mp.dim_date,
-        "Dim_Time": mp.dim_time,
-        "Dim_product": mp.dim_product,
-        "Dim_seller": mp.dim_seller,
-        "Dim_customer": mp.customer_history,
-        "Dim_order_payments": mp.dim_order_payments,
-    }
+    return {"Dim_Date": mp.dim_date, "Dim_Time": mp.dim_time, **dimensions(mp)}
 
 
 def check_warehouse_relations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +393,9 @@ def input_fingerprint(mp: Marketplace) -> dict[str, list[int]]:
     return {r["t"]: [int(r["n"]), int(r["h"])] for r in profiling.union_all(aggs).collect()}
 
 
-def warehouse_load_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def warehouse_load_run(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, calendar: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """Build the source tables, dimensions and facts and publish them in one run.
 
     Key checks over the written tables gate the publish; nothing becomes
@@ -337,8 +403,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, store_dir: str | None
     A rerun over unchanged input (same content fingerprint) publishes nothing
     new. Returns the published row count of every table, read back.
     """
-    mp = Marketplace.of(spark, data_dir)
-    store = TableStore(spark, store_dir or new_scratch_path(spark, "warehouse"))
+    store, mp = _opened(spark, data_dir, store_dir, calendar)
     fingerprint = input_fingerprint(mp)
     tables = ["Dim_Date", "Dim_Time", "Dim_product", "Dim_seller", "Dim_customer", "Dim_order_payments",
               "Fact_orders", "Fact_orders_rejects", "Fact_reviews", "Watermark"]
@@ -368,6 +433,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, store_dir: str | None
             "fingerprint": fingerprint,
             "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
             "max_order_item_SK": int(fact_max),
+            **_last_extract(mp),
         }
         store.publish_checked(
             outputs,

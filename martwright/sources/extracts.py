@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,8 +46,14 @@ def read_parquet_enforced(spark: SparkSession, path: str, schema: T.StructType,
     data is then read with the declared schema so that column pruning and
     filter pushdown work as usual.
     """
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, schema, what)
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, schema, what)
+    files = stored.inputFiles()
+    if len(files) > 1:
+        # Spark takes the schema from one file and would fill what others lack.
+        with ThreadPoolExecutor(16) as pool:
+            for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                check_schema(found, schema, f"{what} ({file})")
     return spark.read.schema(schema).parquet(path)
 
 

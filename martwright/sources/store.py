@@ -14,7 +14,8 @@ Layout under ``root``::
 
 ``mode`` is ``replace`` (the table is this run's data) or ``append`` (this
 run's data adds to the table). ``state`` is a small JSON document published
-with the run, e.g. the load watermark or the last applied extract.
+with the run, e.g. the load watermark or the last applied extract; each run
+carries on what earlier ones published.
 """
 
 from __future__ import annotations
@@ -82,9 +83,12 @@ class TableStore:
         return paths
 
     def commit(self, run_id: int, entries: dict[str, tuple[str, str | None]], state: dict | None = None) -> None:
-        """Publish a run: one manifest row per table, ``entries[name] = (mode, path)``."""
+        """Publish a run: one manifest row per table, ``entries[name] = (mode, path)``.
+
+        ``state`` is added to what earlier runs published, so that jobs which
+        share a store keep each other's progress."""
         now = dt.datetime.now().replace(microsecond=0)
-        text = json.dumps(state or {}, default=str, sort_keys=True)
+        text = json.dumps({**self.state(), **(state or {})}, default=str, sort_keys=True)
         rows = [(run_id, name, mode, path, text, now) for name, (mode, path) in entries.items()]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 

@@ -38,21 +38,21 @@ def _start(stream: DataFrame, committer: BatchCommitter, mode: str = "append"):
     return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(committer)
-        .option("checkpointLocation", f"{committer.store.root}/_checkpoint")
+        .option("checkpointLocation", f"{committer.store.root}/_checkpoint/{committer.stream}")
     )
 
 
-def _newer_orders(store: TableStore, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _newer_orders(store: TableStore, df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """The batch's latest row per order where it is newer than the stored row,
     and the stored rows they replace (order_id plus stored columns)."""
     latest = latest_per_key(batch_rows(df), ORDER_KEY, "extracted_at")
-    if not store.has("orders"):
+    if not store.has(table):
         empty = latest.limit(0)
         return latest, empty
     # Only the batch's orders are resolved: the semi join runs before the
     # latest-row aggregation, so a batch reads the stored rows of its own keys.
     batch_keys = latest.select("order_id")
-    stored = latest_per_key(store.read("orders").join(batch_keys, "order_id", "left_semi"), ORDER_KEY, "extracted_at")
+    stored = latest_per_key(store.read(table).join(batch_keys, "order_id", "left_semi"), ORDER_KEY, "extracted_at")
     old = stored.select("order_id", F.col("extracted_at").alias("_old_at"))
     newer = latest.join(old, "order_id", "left").where(
         F.col("_old_at").isNull() | (F.col("extracted_at") > F.col("_old_at"))
@@ -76,7 +76,7 @@ def stream_current_orders(
     def work(df, batch_id):
         return {"orders": keyed_append(store, "orders", batch_rows(df), ORDER_KEY, "extracted_at", batch_id, compact_every)}, {}
 
-    run_available(_start(stream, BatchCommitter(store, work)))
+    run_available(_start(stream, BatchCommitter(store, "stream-orders", work)))
     return resolved(store, "orders", ORDER_KEY, "extracted_at")
 
 
@@ -100,12 +100,12 @@ def stream_daily_status_counts(
         )
 
     def work(df, batch_id):
-        newer, replaced = _newer_orders(store, df)
+        newer, replaced = _newer_orders(store, df, "status_orders")
         changes = counts_of(newer, 1).unionByName(counts_of(replaced, -1))
         changes = changes.groupBy("purchase_date", "order_status").agg(F.sum("change").cast("long").alias("change"))
-        return {"orders": ("append", newer), "status_changes": ("append", changes.where(F.col("change") != 0))}, {}
+        return {"status_orders": ("append", newer), "status_changes": ("append", changes.where(F.col("change") != 0))}, {}
 
-    run_available(_start(stream, BatchCommitter(store, work)))
+    run_available(_start(stream, BatchCommitter(store, "stream-status", work)))
     totals = store.read("status_changes").groupBy("purchase_date", "order_status").agg(
         F.sum("change").cast("long").alias("orders")
     )
@@ -136,7 +136,7 @@ def stream_review_daily_scores(
     def work(df, batch_id):
         return {"daily": ("append", df.withColumn("_batch", F.lit(batch_id)))}, {}
 
-    run_available(_start(daily, BatchCommitter(store, work), mode="update"))
+    run_available(_start(daily, BatchCommitter(store, "stream-reviews", work), mode="update"))
     latest = resolved(store, "daily", ["review_day"], "_batch")
     return latest.select(
         "review_day", "reviews", "score_sum", (F.col("score_sum") / F.col("reviews")).alias("avg_score"), "low_scores"
@@ -184,7 +184,7 @@ def stream_customer_history(
         }
         return tables, {"customer_extract": newest.isoformat()}
 
-    run_available(_start(stream, BatchCommitter(store, work)))
+    run_available(_start(stream, BatchCommitter(store, "stream-customers", work)))
     return store.read("Dim_customer", DIM_CUSTOMER)
 
 
@@ -213,7 +213,7 @@ def stream_hourly_purchases_with_watermark(
     def work(df, batch_id):
         return {"hourly": ("append", df.withColumn("_batch", F.lit(batch_id)))}, {}
 
-    run_available(_start(hourly, BatchCommitter(store, work), mode="update"))
+    run_available(_start(hourly, BatchCommitter(store, "stream-hourly", work), mode="update"))
     return resolved(store, "hourly", ["hour_start"], "_batch").drop("_batch")
 
 
@@ -240,7 +240,7 @@ def stream_late_delivery_alerts(
             first = first.join(store.read("alerts").select("order_id"), "order_id", "left_anti")
         return {"alerts": ("append", first)}, {}
 
-    run_available(_start(stream, BatchCommitter(store, work)))
+    run_available(_start(stream, BatchCommitter(store, "stream-alerts", work)))
     return store.read("alerts").select("order_id", "days_late", "first_seen")
 
 
@@ -262,7 +262,7 @@ def stream_order_fact(
     mp = Marketplace.of(spark, data_dir)
 
     def work(df, batch_id):
-        newer, _ = _newer_orders(store, df)
+        newer, _ = _newer_orders(store, df, "fact_orders")
         versions = newer.select(F.col("order_id").alias("orderID_BK"), F.col("extracted_at").alias("_version"))
         # Only this batch's orders: items are cut to them by a semi join, which
         # Spark broadcasts when the batch's measured size allows.
@@ -272,15 +272,15 @@ def stream_order_fact(
         keyed = assign_surrogate_keys(loaded, ["orderID_BK", "order_item_BK"], "order_item_SK", start=batch_id * 10**12 + 1)
         fact = keyed.select(*FACT_ORDERS.fieldNames(), "_version")
         rejects = lines.where(F.col("reason").isNotNull()).select("orderID_BK", "order_item_BK", "reason", "_version")
-        return {"orders": ("append", newer), "fact_parts": ("append", fact), "reject_parts": ("append", rejects)}, {}
+        return {"fact_orders": ("append", newer), "fact_parts": ("append", fact), "reject_parts": ("append", rejects)}, {}
 
-    run_available(_start(stream, BatchCommitter(store, work)))
+    run_available(_start(stream, BatchCommitter(store, "stream-fact", work)))
     return current_parts(store, "fact_parts").select(*FACT_ORDERS.fieldNames()[1:])
 
 
 def current_parts(store: TableStore, table: str) -> DataFrame:
     """Rows of a per-order table built from each order's current extract."""
-    current = resolved(store, "orders", ORDER_KEY, "extracted_at").select(
+    current = resolved(store, "fact_orders", ORDER_KEY, "extracted_at").select(
         F.col("order_id").alias("orderID_BK"), F.col("extracted_at").alias("_version")
     )
     return store.read(table).join(current, ["orderID_BK", "_version"], "left_semi")

@@ -26,15 +26,17 @@ class BatchCommitter:
 
     ``work`` returns ``(tables, state)``: tables to commit as
     ``{name: (mode, DataFrame)}`` and extra state to publish with them.
+    ``stream`` names the stream, so that several can share a store.
     """
 
-    def __init__(self, store: TableStore, work: Callable[[DataFrame, int], tuple[dict, dict]]):
+    def __init__(self, store: TableStore, stream: str, work: Callable[[DataFrame, int], tuple[dict, dict]]):
         self.store = store
+        self.stream = stream
         self.work = work
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        state = self.store.state()
-        if state.get("last_batch", -1) >= batch_id:
+        done = f"{self.stream}.last_batch"
+        if self.store.state().get(done, -1) >= batch_id:
             return
         tables, extra = self.work(df, batch_id)
         run_id = self.store.next_run_id()
@@ -42,7 +44,7 @@ class BatchCommitter:
         for name, (mode, frame) in tables.items():
             paths = self.store.write_run({name: frame}, run_id)
             entries[name] = (mode, paths[name])
-        self.store.commit(run_id, entries, {**state, **extra, "last_batch": batch_id})
+        self.store.commit(run_id, entries, {**extra, done: batch_id})
 
 
 def resolved(store: TableStore, table: str, keys: list[str], order_col: str) -> DataFrame:
