@@ -18,20 +18,23 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WORDS_KEPT = 400_000
-"""Encoded words a worker keeps; beyond it the store starts afresh."""
+WORDS_KEPT = 250_000
+"""Encoded words, and tested pairs of tokens, that a worker keeps; beyond it
+the store starts afresh."""
 
-_BLOCK_CHARS = 2_000_000
+_BLOCK_CHARS = 1_000_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -57,7 +60,7 @@ class WordBpe:
         self.words = regex.compile(split)
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = _byte_letters()
+        self.letters = _byte_letters()  # of Latin-1 characters, each a byte
         names = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.spines: dict[str, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
@@ -126,37 +129,43 @@ class WordBpe:
             self.fitting[pair] = known
         return known
 
-    def _last_token(self, word: str, end: int, last: list[str], suffix: str) -> str:
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + suffix
-            if token in self.ids and self._fits(last[start - 1] if start else "", token):
-                return token
-        raise ValueError(f"the vocabulary cannot encode {word!r}")
+    def _spelled(self, word: str) -> str:
+        if word.isascii() and word.isprintable() and " " not in word:
+            return word
+        return word.encode("utf-8").decode("latin-1").translate(self.letters)
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Token ids of distinct words. Sorted order visits the words' trie
         depth-first: ``last`` holds the states of the current path."""
-        spelled = sorted(("".join(map(self.letters.__getitem__, w.encode("utf-8"))), w) for w in words)
+        ids, fitting, longest, end_mark = self.ids, self.fitting, self.longest, self.end
         found: dict[str, list[int]] = {}
         previous, last = "", []
-        for word, source in spelled:
-            shared = 0
-            for a, b in zip(previous, word):
-                if a != b:
-                    break
+        for word, source in sorted((self._spelled(w), w) for w in words):
+            length = len(word)
+            shared, most = 0, min(len(last), length - 1)
+            while shared < most and previous[shared] == word[shared]:
                 shared += 1
-            del last[min(shared, len(word) - 1) :]
-            while len(last) < len(word) - 1:
-                last.append(self._last_token(word, len(last) + 1, last, ""))
-            token, at = self._last_token(word, len(word), last, self.end), len(word)
-            ids = [self.ids[token]]
-            at -= len(token) - len(self.end)
+            del last[shared:]
+            for end in range(shared + 1, length + 1):
+                mark = end_mark if end == length else ""
+                for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
+                    token = word[start:end] + mark
+                    if token in ids:
+                        before = last[start - 1] if start else ""
+                        fits = fitting.get((before, token))
+                        if fits or fits is None and self._fits(before, token):
+                            last.append(token)
+                            break
+                else:
+                    raise ValueError(f"the vocabulary cannot encode {word!r}")
+            token = last.pop()
+            made, at = [ids[token]], length - len(token) + len(end_mark)
             while at:
                 token = last[at - 1]
-                ids.append(self.ids[token])
+                made.append(ids[token])
                 at -= len(token)
-            ids.reverse()
-            found[source] = ids
+            made.reverse()
+            found[source] = made
             previous = word
         return found
 
@@ -177,13 +186,13 @@ class WordBpe:
         pieces = [self._pieces(t) for t in texts]
         if len(self.chunks) > WORDS_KEPT:
             self.encoded, self.chunks = {}, {}
-        if len(self.fitting) > 4 * WORDS_KEPT:
+        if len(self.fitting) > 2 * WORDS_KEPT:
             self.fitting = {}
-        new = {p: [p] if p in self.special else self.words.findall(p) for p in set(chain.from_iterable(pieces)) if p not in self.chunks}
+        new = {p: [p] if p.isalpha() or p in self.special else self.words.findall(p) for p in set(chain.from_iterable(pieces)) if p not in self.chunks}
         words = {w for w in chain.from_iterable(new.values()) if w not in self.encoded}
         named = words & self.special.keys()
         ids = self.encode_words(words - named) | {n: [self.special[n]] for n in named}
-        self.encoded |= {word: np.array(x, np.int32).tobytes() for word, x in ids.items()}
+        self.encoded |= {word: array("i", x).tobytes() for word, x in ids.items()}
         self.chunks |= {p: b"".join(map(self.encoded.__getitem__, words)) for p, words in new.items()}
         known = self.chunks.__getitem__
         return [np.frombuffer(b"".join(map(known, p)), np.int32) for p in pieces]
@@ -191,7 +200,7 @@ class WordBpe:
     def decode(self, ids: np.ndarray) -> str:
         """Token names joined by spaces, word ends marked, as the tokenizer
         file's missing decoder makes it."""
-        return " ".join(map(self.names.__getitem__, ids))
+        return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
 _LOADED: dict[int, WordBpe] = {}
@@ -240,18 +249,6 @@ def encoder(spark: SparkSession, spec: str):
     return encode.asNondeterministic()
 
 
-def decoder(spark: SparkSession, spec: str):
-    """A column function: token ids to text (no ids: the empty text)."""
-    shared = spark.sparkContext.broadcast(spec)
-
-    @F.pandas_udf(T.StringType())
-    def decode(ids: pd.Series) -> pd.Series:
-        codec = _codec(shared)
-        return pd.Series(["" if x is None else codec.decode(x) for x in ids], dtype=object)
-
-    return decode.asNondeterministic()
-
-
 def ids_text(ids: str | Column) -> Column:
     """Token ids as decimal numbers joined by one space."""
     return F.array_join(F.col(ids).cast("array<string>") if isinstance(ids, str) else ids.cast("array<string>"), " ")
@@ -263,14 +260,36 @@ def encode_texts(documents: DataFrame, spec: str, text: str = "text", ids: str =
     return documents.withColumn(ids, encoder(documents.sparkSession, spec)(F.col(text)))
 
 
+def round_trip(documents: DataFrame, spec: str) -> DataFrame:
+    """``doc_id``, ``token_ids`` and the text ``decoded`` from them for every
+    document. One task's rows leave it in small batches, so its memory does not
+    depend on how many or how long they are together."""
+    shared = documents.sparkSession.sparkContext.broadcast(spec)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared)
+        for batch in batches:
+            at = 0
+            for block in blocks([t or "" for t in batch.column(1).to_pylist()]):
+                ids = codec.encode(block)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = [
+                    batch.column(0).slice(at, len(block)),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                    pa.array(map(codec.decode, ids), pa.string()),
+                ]
+                at += len(block)
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(both, "doc_id long, token_ids array<int>, decoded string")
+
+
 def encode_and_decode(documents: DataFrame, spec: str) -> DataFrame:
     """Encode every whole text and decode it again: the document's id, its
     token count and digests of the ids (decimal, joined by one space) and of
     the decoded text, to compare tokenizations without storing them."""
-    spark = documents.sparkSession
-    encoded = encode_texts(documents.select("doc_id", "text"), spec).drop("text")
-    decoded = encoded.withColumn("decoded", decoder(spark, spec)("token_ids"))
-    return decoded.select(
+    return round_trip(documents, spec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_text("token_ids"), 256).alias("ids_sha256"),
