@@ -218,7 +218,7 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     rows = [("hot", i) for i in range(3000)] + [(f"k{i % 500}", i) for i in range(6000)] + [(None, -1), ("nodim", -2)]
     large = spark.createDataFrame(rows, "k string, v int").repartition(8)
     small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"d{i}") for i in range(500)], "k string, d string")
-    hot = frequent_key_lists({"k": (large, "k")}, share=0.05, sample=0.5)["k"]
+    hot = frequent_key_lists({"k": (large, "k")}, share=0.05)["k"]
     assert hot == ["hot"]
     got = salted_join(large, small, "k", hot)
     want = large.join(small, "k", "left")
