@@ -88,6 +88,22 @@ def test_exchanged_values_must_be_consistent(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
+# The questions and their copies are made up.
+@pytest.mark.parametrize(
+    "item, document, held",
+    [
+        ("What is the capital of France?", "Question: What is the capital of France?", True),
+        ("What is the capital of France?", "so what is the\n capital of france", True),
+        ("What is the capital of France?", "Paris is the capital of France.", False),
+        ("Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?", "Ann has 4 apples. Ann buys 9 more. How many apples does Ann have?", True),
+        ("He told Mary that  Tom left for the old town.", "He told Lucy that\nBob left for the old town.", True),
+    ],
+)
+def test_copies_are_found_however_values_are_written(spark, item, document, held):
+    found = bl.benchmark_leaks(spark.createDataFrame([(1, document)], "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert found.count() == held
+
+
 def test_no_documents_or_items(spark):
     documents, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert bl.benchmark_leaks(documents, items).count() == 0
