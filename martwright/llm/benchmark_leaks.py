@@ -6,9 +6,11 @@ turn into placeholders, wherever they stand; only function words, which start
 many sentences, stay words. Every window of five words is hashed as template
 and as plain lower-case text and joined with the windows of the benchmark
 items, so verbatim text matches however it is written. Matching windows that
-run in parallel form a passage; in it, each exchanged value of the item must
-stand for one value of the document throughout. A document holds an item if
-such passages cover at least 80 % of the item's windows.
+run in parallel form a passage; in it, a name or unit of the item must stand
+for one of the document throughout, or the windows that hold it count only
+where they are verbatim. Equal numbers may stand for different ones, as they
+often count different things. A document holds an item if such passages cover
+at least 80 % of the item's windows.
 
 All of it is Spark SQL expressions. Only windows that match leave the scan when
 the benchmark is small enough for Spark to broadcast; otherwise both sides are
@@ -108,12 +110,28 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0
     )
     windows = template_windows(documents.where("doc_id IS NOT NULL"), "doc_id").drop("n_windows")
     none = F.array().cast("array<string>")
-    pairs = F.filter(F.arrays_zip(F.coalesce("item_words", none).alias("of"), F.coalesce("words", none).alias("is")), lambda p: _marked(p["of"]))
+    # Names and units of the item with what stands for them in the document.
+    pairs = F.filter(
+        F.arrays_zip(F.coalesce("item_words", none).alias("of"), F.coalesce("words", none).alias("is")),
+        lambda p: (p["of"] >= _NAME) & (p["of"] < _END),
+    )
+
+    def agreeing(found: Column) -> Column:
+        """The places of the windows whose values each stand for one value."""
+        all_pairs = F.array_distinct(F.flatten(F.transform(found, lambda w: w["pairs"])))
+
+        def places(all_pairs: Column) -> Column:
+            unclear = F.filter(all_pairs, lambda p: F.exists(all_pairs, lambda q: (q["of"] == p["of"]) & (q["is"] != p["is"])))
+            clear = let(unclear, lambda u: F.filter(found, lambda w: ~F.arrays_overlap(w["pairs"], u)))
+            return F.transform(clear, lambda w: w["place"])
+
+        return let(all_pairs, places)
+
     passages = (
         windows.join(items, "window")
         .groupBy("doc_id", "item_id", "item_windows", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-        .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["of"]))))
+        .agg(F.collect_set(F.struct(F.col("item_place").alias("place"), pairs.alias("pairs"))).alias("found"))
+        .select("doc_id", "item_id", "item_windows", agreeing(F.col("found")).alias("places"))
     )
     share = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.max("item_windows")
     return passages.groupBy("doc_id", "item_id").agg(share.alias("share")).where(F.col("share") >= least)

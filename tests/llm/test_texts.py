@@ -97,6 +97,17 @@ def test_exchanged_values_must_be_consistent(spark):
         ("What is the capital of France?", "Paris is the capital of France.", False),
         ("Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?", "Ann has 4 apples. Ann buys 9 more. How many apples does Ann have?", True),
         ("He told Mary that  Tom left for the old town.", "He told Lucy that\nBob left for the old town.", True),
+        ("A box has 5 pens and a bag has 5 nuts, so what do they hold together?", "A box has 7 pens and a bag has 9 nuts, so what do they hold together?", True),
+        (
+            "Tom walks to the mill by the old river and then back over the long bridge, where Tom meets a friend who sells bread",
+            "Tom walks to the mill by the old river and then back over the long bridge, where Tim meets a friend who sells bread",
+            False,
+        ),
+        (
+            "Tom walks to the mill by the old river and then back over the long bridge, past the church and the school to the shop, where Tom meets a friend who sells bread",
+            "Tom walks to the mill by the old river and then back over the long bridge, past the church and the school to the shop, where Tim meets a friend who sells bread",
+            True,
+        ),
     ],
 )
 def test_copies_are_found_however_values_are_written(spark, item, document, held):
