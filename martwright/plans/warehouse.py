@@ -36,6 +36,17 @@ def _opened(
     return TableStore(spark, new_scratch_path(spark, "warehouse")), Marketplace.of(spark, data_dir, **params)
 
 
+def stored_calendar(store: TableStore) -> tuple[dt.date, dt.date] | None:
+    """The calendar range that the loads of a store use, if one is stored."""
+    days = store.state().get("calendar")
+    return tuple(map(dt.date.fromisoformat, days)) if days else None
+
+
+def calendar_state(mp: Marketplace) -> dict[str, list[str]]:
+    """State that tells later loads which calendar range to use."""
+    return {"calendar": [mp.calendar_start.isoformat(), mp.calendar_end.isoformat()]}
+
+
 def _published(store: TableStore, table: str, df: DataFrame) -> DataFrame:
     """Publish ``df`` as ``table`` and return what was written."""
     store.publish({table: df})
@@ -177,20 +188,23 @@ def fact_orders_full(
             "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
             "max_order_item_SK": int(mp.fact_orders.agg(F.max("order_item_SK")).first()[0] or 0),
             **_last_extract(mp),
+            **calendar_state(mp),
         },
         partition_by={"Fact_orders": ["fact_year", "fact_month"]},
     )
     return store.read("Fact_orders").select(*FACT_ORDERS.fieldNames())
 
 
-def fact_orders_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders_rejects(spark: SparkSession, data_dir: str, calendar: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Joined order-item rows the full load could not key, with the first miss."""
-    return Marketplace.of(spark, data_dir).fact_orders_rejects
+    return _opened(spark, data_dir, None, calendar)[1].fact_orders_rejects
 
 
-def fact_orders_all_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders_all_payments(
+    spark: SparkSession, data_dir: str, calendar: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """The order fact at item-by-payment grain."""
-    return Marketplace.of(spark, data_dir).fact_orders_all_payments
+    return _opened(spark, data_dir, None, calendar)[1].fact_orders_all_payments
 
 
 def fact_reviews_full(
@@ -216,11 +230,16 @@ def watermark_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_watermark(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_watermark(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, calendar: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """High-water mark of the full order fact: its latest loaded purchase time
     (NULL for an empty fact, meaning the next load is a full one), stored as
-    the one-row table ``Watermark``."""
-    store, mp = _opened(spark, data_dir, store_dir)
+    the one-row table ``Watermark``. Without ``calendar``, the store's range
+    holds."""
+    if store_dir:
+        calendar = calendar or stored_calendar(TableStore(spark, store_dir))
+    store, mp = _opened(spark, data_dir, store_dir, calendar)
     return _published(store, "Watermark", watermark_of(mp.lines).coalesce(1))
 
 
@@ -228,19 +247,26 @@ def _first_run_headers(mp: Marketplace, extracted_until: dt.datetime) -> DataFra
     return mp.raw("order_headers").where(F.col("extracted_at") <= F.lit(extracted_until))
 
 
-def load_order_fact(store: TableStore, mp: Marketplace, headers: DataFrame) -> int | None:
+def load_order_fact(
+    store: TableStore, mp: Marketplace, headers: DataFrame, calendar: tuple[dt.date, dt.date] | None = None
+) -> int | None:
     """One order-fact load into ``store``: a full load when no watermark is
     stored, else only rows purchased strictly after it.
 
     The batch, its rejected rows, the dimensions and the new watermark are
     committed together, so a load that stops midway publishes nothing and its
     rerun neither loses nor duplicates rows. Published members keep their keys.
-    An increment without orders publishes nothing at all. Returns the run id, or
-    None when there was nothing to add.
+    An increment without orders publishes nothing at all. It keeps the calendar
+    range of the load before, widened to ``calendar`` if that is given. Returns
+    the run id, or None when there was nothing to add.
     """
-    mp = Marketplace(store.spark, mp.data_dir, mp.calendar_start, mp.calendar_end, mp.customer_as_of, store=store)
     state = store.state()
     mark = state.get("watermark")
+    start_day, end_day = calendar or (mp.calendar_start, mp.calendar_end)
+    kept = stored_calendar(store) if mark else None
+    if kept:
+        start_day, end_day = (min(kept[0], start_day), max(kept[1], end_day)) if calendar else kept
+    mp = Marketplace(store.spark, mp.data_dir, start_day, end_day, mp.customer_as_of, store=store)
     if mark is None:
         orders = mp.current_orders_from(headers)
         items, start, mode = mp.items, 1, "replace"
@@ -264,6 +290,8 @@ def load_order_fact(store: TableStore, mp: Marketplace, headers: DataFrame) -> i
         return None
     marks = [m for m in (mark, summary["watermark"]) if m is not None]
     dims = dimensions(mp)
+    if kept and kept != (start_day, end_day) and store.has("Dim_Date"):
+        dims["Dim_Date"] = mp.dim_date
     run_id = store.next_run_id()
     batch = mp.key_fact(lines, FACT_ORDERS, start=start)
     paths = store.write_run(
@@ -278,6 +306,7 @@ def load_order_fact(store: TableStore, mp: Marketplace, headers: DataFrame) -> i
             "watermark": max(marks).isoformat() if marks else None,
             "max_order_item_SK": start - 1 + summary["fact_rows"],
             **_last_extract(mp),
+            **calendar_state(mp),
         },
     )
     return run_id
@@ -300,6 +329,7 @@ def fact_orders_incremental(
     data_dir: str,
     first_run_extracted_until: dt.datetime = FIRST_RUN_EXTRACTED_UNTIL,
     store_dir: str | None = None,
+    calendar: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """Two order-fact loads into one store: the first over extracts up to
     ``first_run_extracted_until``, the second over all extracts, adding only
@@ -307,8 +337,8 @@ def fact_orders_incremental(
     run added, read back from the store."""
     mp = Marketplace.of(spark, data_dir)
     store = TableStore(spark, store_dir or new_scratch_path(spark, "incremental"))
-    load_order_fact(store, mp, _first_run_headers(mp, first_run_extracted_until))
-    run_id = load_order_fact(store, mp, mp.raw("order_headers"))
+    load_order_fact(store, mp, _first_run_headers(mp, first_run_extracted_until), calendar)
+    run_id = load_order_fact(store, mp, mp.raw("order_headers"), calendar)
     if run_id is None:
         return spark.createDataFrame([], FACT_ORDERS)
     path = store.data_path("Fact_orders", run_id)
@@ -434,6 +464,7 @@ def warehouse_load_run(
             "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
             "max_order_item_SK": int(fact_max),
             **_last_extract(mp),
+            **calendar_state(mp),
         }
         store.publish_checked(
             outputs,

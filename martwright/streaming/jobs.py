@@ -18,6 +18,7 @@ from martwright.operators.cleaning import latest_per_key
 from martwright.operators.keys import assign_surrogate_keys
 from martwright.operators.scd2 import apply_history, rollback_history
 from martwright.plans.model import CUSTOMER_HISTORY, Marketplace
+from martwright.plans.warehouse import calendar_state, stored_calendar
 from martwright.session import new_scratch_path
 from martwright.sources.extracts import conform_schema, extract_path
 from martwright.sources.schemas import DIM_CUSTOMER, FACT_ORDERS
@@ -250,16 +251,19 @@ def stream_order_fact(
     store_dir: str | None = None,
     source_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    calendar: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """Maintain the order-item fact from the order feed against the static
     items, payments and dimensions: each newer extract of an order replaces
     all of that order's fact (and reject) rows.
 
     Fact and reject rows carry the extract time they were built from;
-    readers keep the rows built from each order's current extract.
+    readers keep the rows built from each order's current extract. ``calendar``
+    is the range of days that orders may have, by default the store's.
     """
     store, stream = _setup(spark, data_dir, "order_headers", store_dir, source_path, max_files_per_trigger, "stream-fact")
-    mp = Marketplace.of(spark, data_dir)
+    days = calendar or stored_calendar(store)
+    mp = Marketplace.of(spark, data_dir, **({"calendar_start": days[0], "calendar_end": days[1]} if days else {}))
 
     def work(df, batch_id):
         newer, _ = _newer_orders(store, df, "fact_orders")
@@ -272,7 +276,7 @@ def stream_order_fact(
         keyed = assign_surrogate_keys(loaded, ["orderID_BK", "order_item_BK"], "order_item_SK", start=batch_id * 10**12 + 1)
         fact = keyed.select(*FACT_ORDERS.fieldNames(), "_version")
         rejects = lines.where(F.col("reason").isNotNull()).select("orderID_BK", "order_item_BK", "reason", "_version")
-        return {"fact_orders": ("append", newer), "fact_parts": ("append", fact), "reject_parts": ("append", rejects)}, {}
+        return {"fact_orders": ("append", newer), "fact_parts": ("append", fact), "reject_parts": ("append", rejects)}, calendar_state(mp)
 
     run_available(_start(stream, BatchCommitter(store, "stream-fact", work)))
     return current_parts(store, "fact_parts").select(*FACT_ORDERS.fieldNames()[1:])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,29 @@ def test_calendar_covers_configured_ranges(spark):
     assert days.count() == 733 + 1
     thanksgiving = days.where("Holiday_name_en = 'Thanksgiving Day'").orderBy("Date").select("Date").collect()
     assert [r[0] for r in thanksgiving] == [dt.date(2024, 11, 28), dt.date(2025, 11, 27)]
+
+
+def test_later_loads_use_the_calendar_of_the_store(spark, tmp_path):
+    folder, calendar = tmp_path / "data", (dt.date(2015, 1, 1), dt.date(2040, 1, 1))
+    folder.mkdir()
+    for file in Path(PATH).iterdir():
+        if file.name != "order_headers.parquet":
+            (folder / file.name).symlink_to(file)
+    headers = spark.read.parquet(f"{PATH}/order_headers.parquet")
+    times = [c for c, kind in headers.dtypes if kind.startswith("timestamp") and c != "extracted_at"]
+    headers.withColumns({c: F.col(c) + F.expr("INTERVAL 10 YEARS") for c in times}).write.parquet(f"{folder}/order_headers.parquet")
+    data, store = str(folder), str(tmp_path / "store")
+    assert warehouse.fact_orders_incremental(spark, data, store_dir=store, calendar=calendar).count() > 0
+    loaded = TableStore(spark, store)
+    assert loaded.read("Fact_orders").agg(F.max("purchase_date_FK")).first()[0] > 20250000
+    assert warehouse.load_watermark(spark, data, store).first()["fact_rows"] > 0
+    assert warehouse.fact_orders_all_payments(spark, data, calendar).count() > 0
+    # An increment that names no range takes over the one of the first load.
+    second = TableStore(spark, str(tmp_path / "second"))
+    mp = Marketplace.of(spark, data)
+    orders = mp.raw("order_headers")
+    warehouse.load_order_fact(second, mp, orders.where("extracted_at <= '2018-07-01'"), calendar)
+    before = second.read("Fact_orders").count()
+    warehouse.load_order_fact(second, mp, orders)
+    assert second.read("Fact_orders").count() > before > 0
+    assert jobs.stream_order_fact(spark, data, calendar=calendar).count() > 0
