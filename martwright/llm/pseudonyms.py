@@ -4,8 +4,8 @@ A value is permuted by a keyed Feistel network within its own format, so equal
 values get equal pseudonyms in every document and different ones stay
 different. Only valid values change: card numbers with a right check digit
 (the pseudonym has one too), dates of the calendar, network addresses with
-parts up to 255, telephone and social security numbers of the usual shape, and
-the part before the @ of mail addresses.
+parts up to 255, telephone numbers with a country code or of the North American
+shape, social security numbers, and the part before the @ of mail addresses.
 
 All of it is Spark SQL expressions: a text is cut at its matches and put
 together again, so everything else in it stays as it was.
@@ -24,8 +24,11 @@ ADDRESS = _BEFORE + r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}" + _AFTER
 DATE = _BEFORE + r"(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})" + _AFTER
 SOCIAL = _BEFORE + r"\d{3}-\d\d-\d{4}" + _AFTER
 PHONE = r"(?<![\p{L}\p{N}_.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + _AFTER
+INTERNATIONAL = r"(?<![\p{L}\p{N}_.-])\+[1-9](?:[ ./-]?(?:\(\d{1,4}\) ?)?\d){7,14}" + _AFTER
 CARD = _BEFORE + r"\d(?:[ -]?\d){12,18}" + _AFTER
-PRIVATE = "|".join((MAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD))
+PRIVATE = "|".join((MAIL, ADDRESS, DATE, SOCIAL, PHONE, INTERNATIONAL, CARD))
+#: Country codes have one digit, two if they start like these, or three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 _DIGITS, _HEX = "0123456789", "0123456789abcdef"
 _SMALL, _LARGE = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -109,10 +112,11 @@ def _address(text: Column, key: str) -> Column:
 
 
 def _date(text: Column, key: str) -> Column:
+    """Day before month, or month before day where only that is a date."""
     iso = F.substring(text, 5, 1) == "-"
-    day = F.when(iso, F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))).otherwise(
-        F.try_to_timestamp(F.translate(text, "/", "."), F.lit("dd.MM.yyyy"))
-    )
+    read = lambda form: F.try_to_timestamp(F.translate(text, "/", "."), F.lit(form))
+    month_first = ~iso & (F.substring(text, 4, 2) > "12")
+    day = F.when(iso, F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))).when(month_first, read("MM.dd.yyyy")).otherwise(read("dd.MM.yyyy"))
     number = F.datediff(day.cast("date"), F.lit(_FIRST_DAY).cast("date"))
     state = F.struct(F.floor(number / _RIGHT).cast("int").alias("a"), (number % _RIGHT).alias("b"))
 
@@ -122,15 +126,24 @@ def _date(text: Column, key: str) -> Column:
         right = F.struct(s["a"].alias("a"), ((s["b"] + noise(s["a"])) % _RIGHT).alias("b"))
         return F.when(r % 2 == 0, left).otherwise(right)
 
-    moved = F.aggregate(F.array(*[F.lit(r) for r in range(_ROUNDS)]), state, turn)
-    new = let(moved, lambda s: F.date_add(F.lit(_FIRST_DAY).cast("date"), s["a"] * _RIGHT + s["b"]))
+    date = lambda s: F.date_add(F.lit(_FIRST_DAY).cast("date"), s["a"] * _RIGHT + s["b"])
+    # A date with the month first moves on until it can only be read so again:
+    # different dates stay different.
+    whole = lambda s: F.aggregate(F.array(*[F.lit(r) for r in range(_ROUNDS)]), s, turn)
+    more = F.when(month_first, F.sequence(F.lit(1), F.lit(63))).otherwise(F.array().cast("array<int>"))
+    moved = F.aggregate(more, whole(state), lambda s, _: F.when(F.dayofmonth(date(s)) <= 12, whole(s)).otherwise(s))
+    new = let(moved, date)
     mark = F.substring(text, 3, 1)
-    shown = let(new, lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).otherwise(F.concat(F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy"))))
+    form = lambda d, *parts: F.concat(F.date_format(d, parts[0]), mark, F.date_format(d, parts[1]), mark, F.date_format(d, parts[2]))
+    shown = let(
+        new,
+        lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).when(month_first, form(d, "MM", "dd", "yyyy")).otherwise(form(d, "dd", "MM", "yyyy")),
+    )
     return F.when(number.between(0, _LEFT * _RIGHT - 1), shown).otherwise(text)
 
 
 def _phone(text: Column, key: str) -> Column:
-    country = F.regexp_extract(text, r"^\+\d{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(text, COUNTRY, 0)
     rest = F.substring(text, F.length(country) + 1, F.length(text))
     return F.concat(country, _refilled(rest, permuted(_digits(rest), key, (_DIGITS,))))
 
@@ -147,7 +160,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(like(r"\d+\.\d+\.\d+\.\d+"), _address(value, key))
         .when(like(r"\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}"), _date(value, key))
         .when(like(r"\d{3}-\d\d-\d{4}"), _refilled(value, permuted(_digits(value), key, (_DIGITS,))))
-        .when(F.length(_digits(value)) >= 13, _card(value, key))
+        .when(~F.startswith(value, F.lit("+")) & (F.length(_digits(value)) >= 13), _card(value, key))
         .otherwise(_phone(value, key))
     )
 

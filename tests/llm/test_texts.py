@@ -28,7 +28,7 @@ def _changed(spark, texts: list[str | None], key: str = "k") -> list[str | None]
 # The personal values in these tests are made up.
 @pytest.mark.parametrize(
     "value",
-    ["4111 1111 1111 1111", "4111111111111111", "+1 (017) 555-7713", "10.0.0.255", "2024-02-29", "31/12/1999", "123-45-6789", "anna.b7@mail.example.org"],
+    ["4111 1111 1111 1111", "4111111111111111", "+1 (017) 555-7713", "10.0.0.255", "2024-02-29", "31/12/1999", "12/25/1990", "123-45-6789", "+49 30 1234567", "+49 (0)30 12345678", "+33 1 23 45 67 89", "+442071234567", "anna.b7@mail.example.org"],
 )
 def test_valid_values_keep_their_format_and_stay_linked(spark, value):
     first, second, other = _changed(spark, [f"See {value}, then", f"({value})", f"See {value}, then"])
@@ -54,6 +54,12 @@ def test_dates_are_permuted(spark):
     assert len(set(new)) == len(days) and all(dt.date(1800, 1, 1) <= dt.date.fromisoformat(d) < dt.date(2200, 1, 1) for d in new)
 
 
+def test_dates_with_the_month_first_are_permuted_among_themselves(spark):
+    days = [d.strftime("%m/%d/%Y") for n in range(1000) if (d := dt.date(1990, 1, 1) + dt.timedelta(n)).day > 12]
+    new = _changed(spark, days)
+    assert len(set(new)) == len(days) and all(dt.datetime.strptime(d, "%m/%d/%Y").day > 12 for d in new)
+
+
 def test_short_numbers_are_permuted(spark):
     found = spark.range(1000).select(ps.permuted(F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("v")).distinct()
     assert found.count() == 1000
