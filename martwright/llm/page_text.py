@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from martwright.llm.labelled_pages import labelled_pages
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = set("head script style noscript template svg math iframe object canvas audio video select textarea button".split())
+_HIDDEN = set("head script style noscript template svg iframe object canvas audio video select textarea button annotation annotation-xml".split())
+#: Other forms of a formula, beside the one that is shown.
+_ANNOTATIONS = {"annotation", "annotation-xml"}
 _INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img "
+    "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr mlabeledtr munder munderover none".split()
 )
 #: What a tag closes when it starts, up to the nearest of the tags after it.
 _CLOSES = {
@@ -70,6 +74,8 @@ class _Reader(HTMLParser):
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1][0] in _ANNOTATIONS:
+            return
         if tag in _VOID:
             if tag == "br":
                 self.parts.append(" ")
@@ -96,6 +102,8 @@ class _Reader(HTMLParser):
         self.hidden += tag in _HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
+        if self.open and self.open[-1][0] in _ANNOTATIONS and tag not in (self.open[-1][0], "semantics", "math"):
+            return
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 self._cut(depth)

@@ -28,6 +28,14 @@ def test_main_text_of_a_hand_made_page(spark):
     assert pt.page_texts(df.limit(0), pt.BlockModel({}, ((0.0, 0.0), (0.0, 0.0)))).count() == 0
 
 
+def test_formulas_are_part_of_the_text():
+    formula = (
+        '<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>'
+        '<annotation encoding="application/x-tex">E = m c^2</annotation><annotation-xml><p>E is</p></annotation-xml></semantics></math>'
+    )
+    assert [b.text for b in pt.blocks(f"<p>So {formula} holds.</p><p>Next.</p>")] == ["So E=mc2 holds.", "Next."]
+
+
 def test_labels_of_held_out_pages():
     pages = labelled_pages(600)
     model = pt.fit_block_model(pages[:400])
