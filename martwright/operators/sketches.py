@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _HASH_SPACE = 1 << 53
 
@@ -30,44 +26,17 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[s
 def frequent_items(df: DataFrame, item_col: str, support: float, error: float) -> DataFrame:
     """Items whose share of rows is at least ``support``, with estimated counts.
 
-    One pass: each task counts its items and keeps only those with at least
-    ``error`` of its own rows, plus its row total. An item's estimate misses
-    at most ``error`` of every task's rows, so it undercounts by less than
-    ``error * N``; an item with share >= support is kept by some task. Returns
-    items with estimated share >= support - error, columns ``item_col``,
+    One pass with a summary of bounded size, whatever the number of different
+    items: an estimate misses by at most ``error`` of all rows. Returns items
+    with estimated share >= support - error, columns ``item_col``,
     ``est_items`` (double) and ``total_rows``.
     """
-    schema = T.StructType(
-        [
-            T.StructField(item_col, df.schema[item_col].dataType, True),
-            T.StructField("_count", T.LongType(), False),
-            T.StructField("_rows", T.LongType(), False),
-        ]
-    )
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            vc = batch[item_col].value_counts(dropna=False)
-            rows += len(batch)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        kept = counts[counts >= error * rows]
-        out = pd.DataFrame({item_col: kept.index, "_count": kept.values.astype("int64"), "_rows": 0})
-        total = pd.DataFrame({item_col: [None], "_count": [0], "_rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    summaries = df.select(item_col).mapInPandas(summarize, schema)
-    merged = summaries.groupBy(item_col).agg(F.sum("_count").alias("_est"), F.sum("_rows").alias("_rows"))
-    total = merged.agg(F.sum("_rows").alias("total_rows"))
+    least = support - error
+    # A summary of m counters misses by at most 3.5 / m of the rows.
+    most, tracked = math.ceil(1 / least) + 1, math.ceil(3.5 / error)
+    summary = df.agg(F.expr(f"approx_top_k(`{item_col}`, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("total_rows"))
     return (
-        merged.where(F.col("_est") > 0)
-        .crossJoin(F.broadcast(total))
-        .where(F.col("_est") >= F.lit(support - error) * F.col("total_rows"))
-        .select(item_col, F.col("_est").cast("double").alias("est_items"), "total_rows")
+        summary.select("total_rows", F.explode("_top").alias("_k"))
+        .where(F.col("_k.count") >= F.lit(least) * F.col("total_rows"))
+        .select(F.col("_k.item").alias(item_col), F.col("_k.count").cast("double").alias("est_items"), "total_rows")
     )
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import sketches
 from martwright.plans import analytics
 from martwright.plans.model import Marketplace
 from martwright.plans.star import delivery_measures
@@ -84,3 +85,10 @@ def test_stratified_sample_sizes_and_reproducibility(spark, folder):
         assert abs(drawn.get(score, 0) - 0.1 * n) <= 3 * math.sqrt(0.1 * n) + 1
     assert sorted(analytics.stratified_review_sample(spark, path).collect()) == sorted(rows)
     assert sample.subtract(reviews).count() == 0
+
+
+def test_frequent_items_are_counted_without_python(spark):
+    found = sketches.frequent_items(spark.range(100_000).selectExpr("if(id % 10 = 0, 'often', string(id)) AS item"), "item", 0.01, 0.001)
+    assert "Pandas" not in found._jdf.queryExecution().toString()
+    [row] = found.collect()
+    assert row["item"] == "often" and abs(row["est_items"] - 10_000) <= 100 and row["total_rows"] == 100_000
