@@ -5,7 +5,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.llm import benchmark_leaks, bpe, near_copies, page_text, piece_counts, pseudonyms, site_quality, toxic_passages, web_archives
+from martwright.llm import (
+    benchmark_leaks,
+    bpe,
+    filter_audit,
+    near_copies,
+    page_text,
+    piece_counts,
+    pseudonyms,
+    site_quality,
+    source_divergence,
+    token_files,
+    toxic_passages,
+    web_archives,
+)
 from martwright.session import new_scratch_path
 
 
@@ -59,3 +72,21 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     """Archive all web pages in ``folder`` (or a new scratch folder) and list
     the archives' records as read back."""
     return web_archives.archive_pages(table(spark, data_dir, "pages"), folder or new_scratch_path(spark, "archives"))
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each filter removes in each order of all filters."""
+    return filter_audit.filter_interactions(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def documents_in_token_files(spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids to files in ``folder`` (or a new scratch
+    folder) and list the documents as read back."""
+    spec = bpe.tokenizer_spec(tokenizer_dir, "byte_bpe_50k.json")
+    files = token_files.write_token_files(table(spark, data_dir, "documents"), folder or new_scratch_path(spark, "token-files"), spec)
+    return token_files.read_token_files(files)
