@@ -23,10 +23,9 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,20 +234,6 @@ def blocks(texts: list[str], most: int = _BLOCK_CHARS) -> Iterable[list[str]]:
         yield block
 
 
-def encoder(spark: SparkSession, spec: str):
-    """A column function: text to its token ids (a missing text counts as
-    empty and has none)."""
-    shared = spark.sparkContext.broadcast(spec)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        codec = _codec(shared)
-        return pd.Series([ids for block in blocks(texts.fillna("").tolist()) for ids in codec.encode(block)], dtype=object)
-
-    # Keeps the optimizer from computing the ids again for each use.
-    return encode.asNondeterministic()
-
-
 def ids_text(ids: str | Column) -> Column:
     """Token ids as decimal numbers joined by one space."""
     return F.array_join(F.col(ids).cast("array<string>") if isinstance(ids, str) else ids.cast("array<string>"), " ")
@@ -256,8 +241,24 @@ def ids_text(ids: str | Column) -> Column:
 
 def encode_texts(documents: DataFrame, spec: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``documents`` with a column ``ids`` of token ids in place of any column
-    of that name."""
-    return documents.withColumn(ids, encoder(documents.sparkSession, spec)(F.col(text)))
+    of that name (a missing text counts as empty and has none). One task's rows
+    leave it in small batches, as in ``round_trip``."""
+    shared = documents.sparkSession.sparkContext.broadcast(spec)
+    kept = documents.drop(ids)
+    place = kept.columns.index(text)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared)
+        for batch in batches:
+            at = 0
+            for block in blocks([t or "" for t in batch.column(place).to_pylist()]):
+                found = codec.encode(block)
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, len(block)).columns, tokens], [*batch.schema.names, ids])
+                at += len(block)
+
+    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
 
 def round_trip(documents: DataFrame, spec: str) -> DataFrame:
