@@ -2,15 +2,19 @@
 
 Texts are cut into chunks at white space and chunks are counted, never split
 again: each distinct chunk of the corpus is cut into terms once, and its terms
-are joined back to its counts. A row counts a chunk in a block of documents of
-one language and source and marks the documents that hold it by a bit each, so
-that terms found in several chunks of a document ("word", "word,") count it once.
+are joined back to its counts.
+
+Whether a term is in enough documents mostly follows from the counts of its
+chunks: it is in at least as many as any one of them and in at most as many as
+all together. Only for terms between the two bounds are the documents compared
+themselves, as "word" and "word," may share some.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,56 +27,57 @@ from martwright.operators.keys import materialize
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-WORDS = 4
-"""64-bit numbers that mark the documents of a block."""
-_SEEN = [f"seen_{i}" for i in range(WORDS)]
-_OPEN_BYTES = 1 << 25
+_CHUNKS_TOGETHER = 1 << 22
 
 TERMS_TOGETHER = 4096
 """About so many terms are compared between all sources at once."""
 
 
-def chunk_counts(documents: DataFrame) -> DataFrame:
-    """Each distinct chunk of a block of documents: ``lang``, ``source``,
-    ``block``, ``chunk``, ``n`` (occurrences) and the documents that hold it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, held = TaskContext.get().partitionId(), 0, 0
-        open_blocks: dict[tuple[str, str], list] = {}
-
-        def closed(key: tuple[str, str]) -> pa.RecordBatch:
-            nonlocal number
-            _, counts, seen = open_blocks.pop(key)
-            number += 1
-            bits = b"".join(seen[chunk].to_bytes(8 * WORDS, "little") for chunk in counts)
-            marks = np.frombuffer(bits, "<i8").reshape(-1, WORDS)
-            same = lambda value, kind: pa.array([value], kind).take(pa.array(np.zeros(len(counts), np.int8)))
-            columns = [same(key[0], pa.string()), same(key[1], pa.string()), same(part << 32 | number, pa.int64())]
-            columns += [pa.array(counts, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64()), *(pa.array(marks[:, i]) for i in range(WORDS))]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "source", "block", "chunk", "n", *_SEEN])
-
+def _counted(groups: list[tuple[str, str]], texts: list[bytes], first: int, listed: int) -> pa.RecordBatch:
+    """The rows of ``chunk_counts`` for texts that are numbered from ``first``."""
+    code, group = defaultdict(count().__next__), defaultdict(count().__next__)
+    cut = [text.split() for text in texts]
+    sizes = np.array(list(map(len, cut)))
+    codes = np.fromiter((c for chunks in cut for c in map(code.__getitem__, chunks)), np.int64, sizes.sum())
+    of_text = np.array([group[g] for g in groups])
+    n_codes, n_texts = max(1, len(code)), len(texts)
+    # Sorted, equal chunks of a group follow one another, and so do those of a text.
+    places = np.sort((np.repeat(of_text, sizes) * n_codes + codes) * n_texts + np.repeat(np.arange(n_texts), sizes))
+    in_text = np.flatnonzero(np.diff(places, prepend=-1))
+    chunk, text = np.divmod(places[in_text], n_texts)
+    starts = np.flatnonzero(np.diff(chunk, prepend=-1))
+    documents = np.diff(starts, append=len(chunk))
+    n = np.diff(in_text[starts], append=len(places))
+    held = np.where(documents < listed, documents, 0)
+    offsets = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
+    ids = text[np.repeat(documents < listed, documents)] + first
+    name, which = divmod(chunk[starts], n_codes)
+    langs, sources = (pa.array([g[i] for g in group], pa.string()).take(pa.array(name)) for i in (0, 1))
+    chunks = pa.array(code, pa.binary()).cast(pa.string()).take(pa.array(which))
+    columns = [langs, sources, chunks, pa.array(n), pa.array(documents), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "n", "documents", "ids"])
+
+
+def chunk_counts(documents: DataFrame, listed: int) -> DataFrame:
+    """Chunks counted by ``lang`` and ``source``, in one or more rows each: ``n``
+    (occurrences), ``documents`` that hold it, and their numbers ``ids`` if
+    there are fewer than ``listed``."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, groups, texts, held = TaskContext.get().partitionId() << 36, [], [], 0
         for batch in batches:
             for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if not text.is_valid:
-                    continue
-                data = text.as_buffer().to_pybytes()
-                block = open_blocks.setdefault((lang, source), [0, Counter(), defaultdict(int)])
-                chunks, bit = Counter(data.split()), 1 << block[0]
-                block[0] += 1
-                block[1].update(chunks)
-                for chunk in chunks:
-                    block[2][chunk] |= bit
-                held += len(data)
-                if block[0] == 64 * WORDS:
-                    yield closed((lang, source))
-                if held > _OPEN_BYTES:
-                    yield from map(closed, list(open_blocks))
-                    held = 0
-        yield from map(closed, list(open_blocks))
-
-    schema = "lang string, source string, block long, chunk string, n long, " + ", ".join(f"{s} long" for s in _SEEN)
-    return _groups(documents, "text").mapInArrow(count, schema)
+                if text.is_valid:
+                    groups.append((lang, source))
+                    texts.append(text.as_buffer().to_pybytes())
+                    held += len(texts[-1])
+                if held > 6 * _CHUNKS_TOGETHER:
+                    yield _counted(groups, texts, number, listed)
+                    number, groups, texts, held = number + len(texts), [], [], 0
+        if texts:
+            yield _counted(groups, texts, number, listed)
+
+    return _groups(documents, "text").mapInArrow(counts, "lang string, source string, chunk string, n long, documents long, ids array<long>")
 
 
 def _groups(documents: DataFrame, *columns: str) -> DataFrame:
@@ -81,31 +86,25 @@ def _groups(documents: DataFrame, *columns: str) -> DataFrame:
 
 def term_counts(documents: DataFrame, least_documents: int = 30) -> DataFrame:
     """The terms in at least ``least_documents`` documents of their language:
-    ``lang``, ``term``, ``n`` (occurrences) and ``sources`` (those that have it,
-    with their occurrences)."""
-    chunks = materialize(chunk_counts(documents), "chunks")
-    held = sum((F.bit_count(s) for s in _SEEN), F.lit(0))
-    languages = chunks.groupBy("chunk", "lang").agg(F.sum(held).alias("documents"))
-    cut = F.regexp_extract_all(F.translate("chunk", _UPPER, _UPPER.lower()), F.lit(f"({TERM})"), 1)
+    ``lang``, ``source``, ``term`` and ``n`` (occurrences)."""
+    chunks = materialize(chunk_counts(documents, least_documents), "chunks")
     # One row for each distinct chunk, which is cut into terms here and only here.
-    distinct = languages.groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("langs")).withColumn("terms", cut)
-    terms = materialize(distinct.where(F.size("terms") > 0), "terms").select("chunk", F.explode("langs").alias("l"), "terms").select("chunk", "l.*", "terms")
-    # A term is in no more documents than its chunks are together, so this
-    # leaves out only terms that are rare for certain.
-    single = terms.select("lang", "chunk", "documents", F.explode("terms").alias("term")).groupBy("lang", "chunk", "documents", "term").agg(F.count("*").alias("times"))
-    possible = single.groupBy("lang", "term").agg(F.sum("documents").alias("most")).where(F.col("most") >= least_documents).drop("most")
-    wanted = materialize(single.join(possible, ["lang", "term"]).groupBy("lang", "chunk").agg(F.collect_list(F.struct("term", "times")).alias("terms")), "chunk-terms")
-    joined = chunks.join(wanted, ["lang", "chunk"]).select("lang", "source", "block", "n", *_SEEN, F.explode("terms").alias("t"))
-    blocks = joined.groupBy("lang", "source", "block", F.col("t.term").alias("term")).agg(
-        F.sum(F.col("n") * F.col("t.times")).alias("n"), *[F.bit_or(s).alias(s) for s in _SEEN]
-    )
-    sources = blocks.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum(held).alias("documents"))
-    return (
-        sources.groupBy("lang", "term")
-        .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("sources"))
-        .where(F.col("documents") >= least_documents)
-        .drop("documents")
-    )
+    languages = chunks.groupBy("chunk", "lang").agg(F.sum("documents").alias("documents"))
+    distinct = languages.groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("langs"))
+    terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _UPPER.lower()), F.lit(f"({TERM})"), 1)
+    cut = distinct.withColumn("terms", terms).where(F.size("terms") > 0).select("chunk", F.explode("langs").alias("l"), "terms").select("chunk", "l.*", "terms")
+    cut = materialize(cut, "chunk-terms").select("lang", "chunk", "documents", F.explode("terms").alias("term"))
+    bounds = cut.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most")).where(F.col("most") >= least_documents)
+    bounds = materialize(bounds, "term-bounds")
+    open_terms = bounds.where(F.col("least") < least_documents).select("lang", "term")
+    open_chunks = materialize(cut.join(open_terms, ["lang", "term"]).select("lang", "chunk", "term").distinct(), "open-terms")
+    held = chunks.where(F.col("documents") < least_documents).select("lang", "chunk", "ids").join(open_chunks, ["lang", "chunk"])
+    apart = held.select("lang", "term", F.explode("ids").alias("id")).distinct()
+    enough = apart.groupBy("lang", "term").count().where(F.col("count") >= least_documents)
+    kept = bounds.where(F.col("least") >= least_documents).select("lang", "term").unionByName(enough.select("lang", "term"))
+    of_chunk = cut.join(kept, ["lang", "term"]).groupBy("lang", "chunk").agg(F.collect_list("term").alias("terms"))
+    joined = chunks.select("lang", "source", "chunk", "n").join(materialize(of_chunk, "kept-chunks"), ["lang", "chunk"])
+    return joined.select("lang", "source", "n", F.explode("terms").alias("term")).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -144,14 +143,14 @@ def source_divergence(documents: DataFrame, least_documents: int = 30, top: int
     no rows.
     """
     terms = materialize(term_counts(documents, least_documents), "term-counts")
-    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("all_n"))
-    single = terms.select("lang", "term", F.col("n").alias("lang_n"), F.explode("sources").alias("s")).select("lang", "term", "lang_n", "s.*")
-    totals = single.groupBy("lang", "source").agg(F.sum("n").alias("source_n"))
+    in_lang = terms.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
+    languages = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("all_n"))
+    totals = terms.groupBy("lang", "source").agg(F.sum("n").alias("source_n"))
     groups = (
         _groups(documents).distinct().join(languages, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0, ["terms", "all_n", "source_n"])
     )
     groups = materialize(groups, "groups")
-    scored = single.join(groups, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("source_n"), F.col("terms")))
+    scored = terms.join(in_lang, ["lang", "term"]).join(groups, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("source_n"), F.col("terms")))
     above = F.col("p") - share(F.col("lang_n"), F.col("all_n"), F.col("terms"))
     marked = scored.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), above.alias("value")).where("value > 0")
 
