@@ -27,7 +27,9 @@ def _opened(
 ) -> tuple[TableStore, Marketplace]:
     """The store to publish to and the model to publish from. A given store
     gets a model of its own, which reads the extracts anew and keeps published
-    keys; a new scratch store shares the session's model."""
+    keys and the stored calendar; a new scratch store shares the session's model."""
+    if store_dir:
+        calendar = calendar_range(TableStore(spark, store_dir), calendar)
     if calendar:
         params |= {"calendar_start": calendar[0], "calendar_end": calendar[1]}
     if store_dir:
@@ -42,6 +44,15 @@ def stored_calendar(store: TableStore) -> tuple[dt.date, dt.date] | None:
     return tuple(map(dt.date.fromisoformat, days)) if days else None
 
 
+def calendar_range(store: TableStore, wanted: tuple[dt.date, dt.date] | None = None) -> tuple[dt.date, dt.date] | None:
+    """The range that a load into ``store`` uses: the stored one, since stored
+    facts refer to its days, widened to the ``wanted`` one."""
+    kept = stored_calendar(store)
+    if kept and wanted:
+        return min(kept[0], wanted[0]), max(kept[1], wanted[1])
+    return kept or wanted
+
+
 def calendar_state(mp: Marketplace) -> dict[str, list[str]]:
     """State that tells later loads which calendar range to use."""
     return {"calendar": [mp.calendar_start.isoformat(), mp.calendar_end.isoformat()]}
@@ -91,20 +102,33 @@ def dim_date_range(
 ) -> DataFrame:
     """The calendar dimension over ``[start, end)``, by default the usual range
     widened to the full years of all dates of the orders. It is published only
-    if it agrees with an independent calendar."""
+    if it agrees with an independent calendar and has the days of all stored
+    facts; later loads into the store use its range."""
     store, mp = _opened(spark, data_dir, store_dir)
     dates = F.array(*[F.col(c).cast("date") for c in (*ROLE_COLUMNS.values(), "order_estimated_delivery_date")])
     days = F.explode(dates).alias("day")
     first, last = mp.raw("order_headers").select(days).agg(F.min("day"), F.max("day")).first()
-    start = start or min(calendar_plan.DEFAULT_START, dt.date(first.year, 1, 1) if first else calendar_plan.DEFAULT_START)
-    end = end or max(calendar_plan.DEFAULT_END, dt.date(last.year + 1, 1, 1) if last else calendar_plan.DEFAULT_END)
+    start = start or min(mp.calendar_start, dt.date(first.year, 1, 1) if first else mp.calendar_start)
+    end = end or max(mp.calendar_end, dt.date(last.year + 1, 1, 1) if last else mp.calendar_end)
     store.publish_checked(
         {"Dim_Date": calendar_plan.dim_date(spark, start, end)},
-        lambda written: [calendar_plan.calendar_differences(written["Dim_Date"], start, end)],
+        lambda written: [calendar_plan.calendar_differences(written["Dim_Date"], start, end), *_days_out_of(store, start, end)],
+        state={"calendar": [start.isoformat(), end.isoformat()]},
     )
     return store.read("Dim_Date")
 
 
+def _days_out_of(store: TableStore, start: dt.date, end: dt.date) -> list[DataFrame]:
+    """Date keys of the stored facts that a calendar of this range would lack."""
+    found = []
+    for table, columns in (("Fact_orders", [f"{role}_date_FK" for role in ROLES]), ("Fact_reviews", ["review_date_FK"])):
+        if store.has(table):
+            key, bounds = F.col("key"), [int(day.strftime("%Y%m%d")) for day in (start, end)]
+            keys = store.read(table).select(F.explode(F.array(*columns)).alias("key"))
+            found.append(keys.where((key != calendar_plan.cal.UNKNOWN_DATE_KEY) & ((key < bounds[0]) | (key >= bounds[1]))))
+    return found
+
+
 def customer_history_scd2(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The customer dimension with type 2 history from every later extract.
 
@@ -154,7 +178,7 @@ def dimensions(mp: Marketplace) -> dict[str, DataFrame]:
     }
 
 
-def _last_extract(mp: Marketplace) -> dict[str, str]:
+def last_extract(mp: Marketplace) -> dict[str, str]:
     """State that tells later runs which customer extracts are applied."""
     last = mp.raw("customer_updates").agg(F.max("extracted_at")).first()[0]
     return {"customer_extract": last.isoformat()} if last else {}
@@ -173,21 +197,20 @@ def fact_orders_full(
     and last day that orders may have.
     """
     store, mp = _opened(spark, data_dir, store_dir, calendar)
-    dims = dimensions(mp)
+    dims = warehouse_dims(mp)
 
     def checks(written):
-        known = {"Dim_Date": mp.dim_date, "Dim_Time": mp.dim_time, **{name: written[name] for name in dims}}
-        relations = order_relations(written["Fact_orders"], known)
-        return [_orphans(relations).where(F.col("orphans") > 0)]
+        return [orphans(order_relations(written["Fact_orders"], written)).where(F.col("orphans") > 0)]
 
     mark = watermark_of(mp.lines).first()
     store.publish_checked(
-        {"Fact_orders": mp.fact_orders.withColumns(_partition_cols()), "Fact_orders_rejects": mp.fact_orders_rejects, **dims},
+        {"Fact_orders": mp.fact_orders.withColumns(fact_partition()), "Fact_orders_rejects": mp.fact_orders_rejects, **dims},
         checks,
         state={
             "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
             "max_order_item_SK": int(mp.fact_orders.agg(F.max("order_item_SK")).first()[0] or 0),
-            **_last_extract(mp),
+            "covered": _coverage([], mark["watermark"], mp.raw("order_headers")),
+            **last_extract(mp),
             **calendar_state(mp),
         },
         partition_by={"Fact_orders": ["fact_year", "fact_month"]},
@@ -211,12 +234,17 @@ def fact_reviews_full(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, calendar: tuple[dt.date, dt.date] | None = None
 ) -> DataFrame:
     """Full load of the review fact with customer, date and time keys. It
-    replaces the published review fact (partitioned by review year and month)
-    and the customer dimension in one commit."""
+    replaces the published review fact (partitioned by review year and month),
+    the customer dimension and the calendar in one commit."""
     store, mp = _opened(spark, data_dir, store_dir, calendar)
     store.publish(
-        {"Fact_reviews": mp.fact_reviews.withColumns(_review_partition_cols()), "Dim_customer": mp.customer_history},
-        state=_last_extract(mp),
+        {
+            "Fact_reviews": mp.fact_reviews.withColumns(_review_partition()),
+            "Dim_customer": mp.customer_history,
+            "Dim_Date": mp.dim_date,
+            "Dim_Time": mp.dim_time,
+        },
+        state={**last_extract(mp), **calendar_state(mp)},
         partition_by={"Fact_reviews": ["fact_year", "fact_month"]},
     )
     return store.read("Fact_reviews").select(*FACT_REVIEWS.fieldNames())
@@ -243,10 +271,22 @@ def load_watermark(
     return _published(store, "Watermark", watermark_of(mp.lines).coalesce(1))
 
 
-def _first_run_headers(mp: Marketplace, extracted_until: dt.datetime) -> DataFrame:
+def first_run_headers(mp: Marketplace, extracted_until: dt.datetime) -> DataFrame:
     return mp.raw("order_headers").where(F.col("extracted_at") <= F.lit(extracted_until))
 
 
+def _coverage(covered: list, watermark: dt.datetime | None, headers: DataFrame) -> list[list[str]]:
+    """State that tells which extracts the stored orders were built from: each
+    load's watermark and latest extract, the earliest load first. Many loads in
+    a row count as one that saw the first one's extracts only, which makes a
+    later catch-up compare more orders, not fewer."""
+    until = headers.agg(F.max("extracted_at")).first()[0]
+    if watermark is None or until is None:
+        return covered
+    joined = covered if len(covered) < 100 else [[covered[-1][0], covered[0][1]]]
+    return [*joined, [watermark.isoformat(), until.isoformat()]]
+
+
 def load_order_fact(
     store: TableStore, mp: Marketplace, headers: DataFrame, calendar: tuple[dt.date, dt.date] | None = None
 ) -> int | None:
@@ -262,10 +302,8 @@ def load_order_fact(
     """
     state = store.state()
     mark = state.get("watermark")
-    start_day, end_day = calendar or (mp.calendar_start, mp.calendar_end)
-    kept = stored_calendar(store) if mark else None
-    if kept:
-        start_day, end_day = (min(kept[0], start_day), max(kept[1], end_day)) if calendar else kept
+    kept = stored_calendar(store)
+    start_day, end_day = calendar_range(store, calendar) or (mp.calendar_start, mp.calendar_end)
     mp = Marketplace(store.spark, mp.data_dir, start_day, end_day, mp.customer_as_of, store=store)
     if mark is None:
         orders = mp.current_orders_from(headers)
@@ -289,13 +327,11 @@ def load_order_fact(
     if summary["fact_rows"] == 0 and rejects.isEmpty():
         return None
     marks = [m for m in (mark, summary["watermark"]) if m is not None]
-    dims = dimensions(mp)
-    if kept and kept != (start_day, end_day) and store.has("Dim_Date"):
-        dims["Dim_Date"] = mp.dim_date
+    dims = dimensions(mp) if kept == (start_day, end_day) and store.has("Dim_Date") and store.has("Dim_Time") else warehouse_dims(mp)
     run_id = store.next_run_id()
     batch = mp.key_fact(lines, FACT_ORDERS, start=start)
     paths = store.write_run(
-        {"Fact_orders": batch.withColumns(_partition_cols()), "Fact_orders_rejects": rejects, **dims},
+        {"Fact_orders": batch.withColumns(fact_partition()), "Fact_orders_rejects": rejects, **dims},
         run_id,
         {"Fact_orders": ["fact_year", "fact_month"]},
     )
@@ -305,20 +341,21 @@ def load_order_fact(
         {
             "watermark": max(marks).isoformat() if marks else None,
             "max_order_item_SK": start - 1 + summary["fact_rows"],
-            **_last_extract(mp),
+            "covered": _coverage(state.get("covered", []) if mark else [], max(marks) if marks else None, headers),
+            **last_extract(mp),
             **calendar_state(mp),
         },
     )
     return run_id
 
 
-def _review_partition_cols() -> dict:
+def _review_partition() -> dict:
     """Year and month of the review date key (NULL for a date outside the calendar)."""
     key = F.col("review_date_FK")
     return {"fact_year": F.floor(key / 10000).cast("int"), "fact_month": (F.floor(key / 100) % 100).cast("int")}
 
 
-def _partition_cols() -> dict:
+def fact_partition() -> dict:
     """Year and month of the purchase date key, for partition pruning."""
     key = F.col("purchase_date_FK")
     return {"fact_year": F.floor(key / 10000).cast("int"), "fact_month": (F.floor(key / 100) % 100).cast("int")}
@@ -337,7 +374,7 @@ def fact_orders_incremental(
     run added, read back from the store."""
     mp = Marketplace.of(spark, data_dir)
     store = TableStore(spark, store_dir or new_scratch_path(spark, "incremental"))
-    load_order_fact(store, mp, _first_run_headers(mp, first_run_extracted_until), calendar)
+    load_order_fact(store, mp, first_run_headers(mp, first_run_extracted_until), calendar)
     run_id = load_order_fact(store, mp, mp.raw("order_headers"), calendar)
     if run_id is None:
         return spark.createDataFrame([], FACT_ORDERS)
@@ -353,7 +390,7 @@ def incremental_missed_orders(
     no extract of the order existed at the first run, else 'changed'."""
     mp = Marketplace.of(spark, data_dir)
     cutoff = F.lit(first_run_extracted_until)
-    first = _first_run_headers(mp, first_run_extracted_until)
+    first = first_run_headers(mp, first_run_extracted_until)
     mark = watermark_of(mp.order_lines(mp.orders_imputed_from(mp.current_orders_from(first)))).select("watermark")
     seen = first.select("order_id").distinct().withColumn("_seen", F.lit(True))
     current = mp.current_orders.where(F.col("extracted_at") > cutoff)
@@ -384,7 +421,7 @@ def order_relations(fact_orders: DataFrame, dims: dict[str, DataFrame]) -> list[
     return checks
 
 
-def _orphans(relations: list[tuple]) -> DataFrame:
+def orphans(relations: list[tuple]) -> DataFrame:
     return profiling.union_all(
         [integrity.orphan_counts(child, ccol, parent, pcol, name) for name, child, ccol, parent, pcol in relations]
     )
@@ -397,7 +434,7 @@ def warehouse_relations(mp: Marketplace, fact_orders: DataFrame, fact_reviews: D
         ("Fact_reviews.review_date_FK", fact_reviews, "review_date_FK", dims["Dim_Date"], "Date_SK"),
         ("Fact_reviews.review_time_FK", fact_reviews, "review_time_FK", dims["Dim_Time"], "Time_SK"),
     ]
-    return _orphans(checks)
+    return orphans(checks)
 
 
 def warehouse_dims(mp: Marketplace) -> dict[str, DataFrame]:
@@ -446,9 +483,9 @@ def warehouse_load_run(
             **{f"source_{k}": v for k, v in kept.items()},
             "source_quarantine": bad,
             **dims,
-            "Fact_orders": mp.fact_orders.withColumns(_partition_cols()),
+            "Fact_orders": mp.fact_orders.withColumns(fact_partition()),
             "Fact_orders_rejects": mp.fact_orders_rejects,
-            "Fact_reviews": fact_reviews.withColumns(_review_partition_cols()),
+            "Fact_reviews": fact_reviews.withColumns(_review_partition()),
             "Watermark": watermark,
         }
 
@@ -463,7 +500,8 @@ def warehouse_load_run(
             "fingerprint": fingerprint,
             "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
             "max_order_item_SK": int(fact_max),
-            **_last_extract(mp),
+            "covered": _coverage([], mark["watermark"], mp.raw("order_headers")),
+            **last_extract(mp),
             **calendar_state(mp),
         }
         store.publish_checked(

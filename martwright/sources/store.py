@@ -12,8 +12,9 @@ Layout under ``root``::
     data/<table>/run=<n>/...   Parquet files of one run
     _manifest/                 one row per (run, table): mode, path, state
 
-``mode`` is ``replace`` (the table is this run's data) or ``append`` (this
-run's data adds to the table). ``state`` is a small JSON document published
+``mode`` is ``replace`` (the table is this run's data), ``append`` (this run's
+data adds to the table) or ``patch`` (this run's data takes the place of the
+listed ``partitions`` and leaves the files of all others alone). ``state`` is a small JSON document published
 with the run, e.g. the load watermark or the last applied extract; each run
 carries on what earlier ones published.
 """
@@ -23,7 +24,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = T.StructType(
@@ -34,6 +38,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), True),
         T.StructField("state", T.StringType(), True),
         T.StructField("committed_at", T.TimestampNTZType(), False),
+        T.StructField("partitions", T.StringType(), True),
     ]
 )
 
@@ -82,14 +87,22 @@ class TableStore:
             paths[name] = path
         return paths
 
-    def commit(self, run_id: int, entries: dict[str, tuple[str, str | None]], state: dict | None = None) -> None:
-        """Publish a run: one manifest row per table, ``entries[name] = (mode, path)``.
+    def commit(
+        self,
+        run_id: int,
+        entries: dict[str, tuple[str, str | None]],
+        state: dict | None = None,
+        partitions: dict[str, list[dict]] | None = None,
+    ) -> None:
+        """Publish a run: one manifest row per table, ``entries[name] = (mode, path)``,
+        and for a patch the ``partitions`` it replaces.
 
         ``state`` is added to what earlier runs published, so that jobs which
         share a store keep each other's progress."""
         now = dt.datetime.now().replace(microsecond=0)
         text = json.dumps({**self.state(), **(state or {})}, default=str, sort_keys=True)
-        rows = [(run_id, name, mode, path, text, now) for name, (mode, path) in entries.items()]
+        replaced = {name: json.dumps(values) for name, values in (partitions or {}).items()}
+        rows = [(run_id, name, mode, path, text, now, replaced.get(name)) for name, (mode, path) in entries.items()]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def publish(
@@ -120,41 +133,55 @@ class TableStore:
         state: dict | None = None,
         mode: str = "replace",
         partition_by: dict[str, list[str]] | None = None,
+        modes: dict[str, str] | None = None,
+        partitions: dict[str, list[dict]] | None = None,
     ) -> int:
         """Write ``tables``, run ``checks(written_tables)`` over what was
-        written, and commit only when every check returns no row."""
+        written, and commit only when every check returns no row. ``modes``
+        names the tables whose mode is not ``mode``."""
         run_id = self.next_run_id()
         paths = self.write_run(tables, run_id, partition_by)
-        written = {name: self.spark.read.parquet(path) for name, path in paths.items()}
+        # A table without rows may have no file to take the schema from.
+        written = {name: self.spark.read.schema(tables[name].schema).parquet(path) for name, path in paths.items()}
         for check in checks(written):
             if check.limit(1).count() > 0:
                 raise PublishRefused(f"check failed: {check.limit(5).collect()}")
-        self.commit(run_id, {name: (mode, path) for name, path in paths.items()}, state)
+        self.commit(run_id, {name: ((modes or {}).get(name, mode), path) for name, path in paths.items()}, state, partitions)
         return run_id
 
-    def paths(self, table: str) -> list[str]:
-        """Folders making up a table: its last replace and later appends."""
-        chosen: list[str] = []
+    def parts(self, table: str) -> dict[str, list[dict]]:
+        """The folders making up a table, each with the partitions in it that
+        later patches have replaced."""
+        chosen: dict[str, list[dict]] = {}
         for e in self.manifest():
-            if e["table_name"] != table:
+            if e["table_name"] != table or not e["path"]:
                 continue
             if e["mode"] == "replace":
-                chosen = [e["path"]]
-            elif e["mode"] == "append" and e["path"]:
-                chosen.append(e["path"])
+                chosen = {}
+            elif e["mode"] == "patch":
+                gone = json.loads(e["partitions"])
+                chosen = {path: known + [g for g in gone if g not in known] for path, known in chosen.items()}
+            chosen[e["path"]] = []
         return chosen
 
     def has(self, table: str) -> bool:
-        return bool(self.paths(table))
+        return bool(self.parts(table))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        paths = self.paths(table)
-        if not paths:
+        parts = self.parts(table)
+        if not parts:
             raise KeyError(f"table {table} has not been published")
-        reader = self.spark.read.option("basePath", paths[0].rsplit("/run=", 1)[0])
+        reader = self.spark.read.option("basePath", next(iter(parts)).rsplit("/run=", 1)[0])
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(*paths)
+        df = reader.parquet(*parts)
+        if any(parts.values()):
+            # Filters on partition columns only, so replaced files are not opened.
+            reader = reader.schema(df.schema)
+            alike: dict[str, list[str]] = {}
+            for path, gone in parts.items():
+                alike.setdefault(json.dumps(gone), []).append(path)
+            df = reduce(DataFrame.unionByName, [_without(reader.parquet(*paths), json.loads(gone)) for gone, paths in alike.items()])
         return df.drop("run") if "run" in df.columns else df
 
     def state(self) -> dict:
@@ -169,3 +196,8 @@ class TableStore:
     def committed_runs(self) -> set[int]:
         return {e["run_id"] for e in self.manifest()}
 
+
+def _without(df: DataFrame, partitions: list[dict]) -> DataFrame:
+    for values in partitions:
+        df = df.where(~reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(v) for c, v in values.items()]))
+    return df
