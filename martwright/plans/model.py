@@ -492,13 +492,13 @@ class Marketplace:
         lines = materialize(self.order_lines(self.orders_imputed, all_payments=True))
         return self.key_fact(lines, FACT_ORDERS_ALL_PAYMENTS, extra_order=["payment_sequential"])
 
-    @cached_property
-    def fact_reviews(self) -> DataFrame:
-        reviews = self.raw("order_reviews").select("review_id", "order_id", "review_score", "review_creation_date")
+    def review_rows(self, reviews: DataFrame) -> DataFrame:
+        """Rows of the review fact for some reviews, not keyed yet."""
+        reviews = reviews.select("review_id", "order_id", "review_score", "review_creation_date")
         reviews = reviews.dropDuplicates(["review_id", "order_id"])
         order_customer = self.current_orders.select("order_id", "customer_id")
         ts = F.col("review_creation_date")
-        rows = (
+        return (
             salted_join(
                 reviews.join(order_customer, "order_id", "left"),
                 self.current_customer_keys,
@@ -516,9 +516,15 @@ class Marketplace:
                 "review_score",
             )
         )
-        keyed = assign_surrogate_keys(rows, ["reviewID_BK", "orderID_BK"], "reviewID_SK")
+
+    def key_reviews(self, rows: DataFrame, start: int = 1) -> DataFrame:
+        keyed = assign_surrogate_keys(rows, ["reviewID_BK", "orderID_BK"], "reviewID_SK", start=start)
         return conform_schema(keyed, FACT_REVIEWS)
 
+    @cached_property
+    def fact_reviews(self) -> DataFrame:
+        return self.key_reviews(self.review_rows(self.raw("order_reviews")))
+
 
 class PublishedWarehouse:
     """The star schema as a warehouse run published it, read-only.

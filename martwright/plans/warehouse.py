@@ -13,13 +13,15 @@ from martwright.operators.keys import materialize
 from martwright.operators.scd2 import apply_history
 from martwright.plans import calendar as calendar_plan
 from martwright.plans import source_db
+from martwright.plans.column_rules import column_violations
 from martwright.plans.model import CUSTOMER_HISTORY, DEFAULT_CUSTOMER_AS_OF, Marketplace
 from martwright.session import new_scratch_path
 from martwright.sources.extracts import conform_schema
-from martwright.sources.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_REVIEWS, ROLE_COLUMNS, ROLES
+from martwright.sources.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_REVIEWS, ROLE_COLUMNS, ROLES, WAREHOUSE_TABLES
 from martwright.sources.store import TableStore
 
 FIRST_RUN_EXTRACTED_UNTIL = dt.datetime(2018, 7, 1)
+FIRST_REVIEWS_UNTIL = dt.datetime(2018, 7, 1)
 
 
 def _opened(
@@ -244,12 +246,69 @@ def fact_reviews_full(
             "Dim_Date": mp.dim_date,
             "Dim_Time": mp.dim_time,
         },
-        state={**last_extract(mp), **calendar_state(mp)},
+        state={**_review_state(mp.raw("order_reviews"), mp.fact_reviews), **last_extract(mp), **calendar_state(mp)},
         partition_by={"Fact_reviews": ["fact_year", "fact_month"]},
     )
     return store.read("Fact_reviews").select(*FACT_REVIEWS.fieldNames())
 
 
+def _review_state(reviews: DataFrame, fact: DataFrame, last_key: int = 0) -> dict:
+    """State that tells the next review load where to go on."""
+    mark = reviews.agg(F.max("review_creation_date")).first()[0]
+    key = fact.agg(F.max("reviewID_SK")).first()[0] or last_key
+    return {"review_watermark": mark.isoformat() if mark else None, "max_reviewID_SK": int(key)}
+
+
+def load_review_fact(store: TableStore, mp: Marketplace, reviews: DataFrame) -> int | None:
+    """One review-fact load into ``store``: all ``reviews`` when no review
+    watermark is stored, else only those created strictly after it.
+
+    The batch, the customer dimension and the new watermark are checked and
+    committed together, so a load that stops midway publishes nothing and its
+    rerun neither loses nor duplicates rows. The order fact and its watermark
+    are left alone. Returns the run id, or None when there was nothing to add.
+    """
+    state, days = store.state(), calendar_range(store) or (mp.calendar_start, mp.calendar_end)
+    mark, last_key = state.get("review_watermark"), int(state.get("max_reviewID_SK", 0))
+    if mark:
+        reviews = reviews.where(F.col("review_creation_date") > F.lit(dt.datetime.fromisoformat(mark)))
+        if reviews.isEmpty():
+            return None
+    mp = Marketplace(store.spark, mp.data_dir, *days, mp.customer_as_of, store=store)
+    batch = mp.key_reviews(mp.review_rows(reviews), start=last_key + 1 if mark else 1)
+    dims = {"Dim_customer": mp.customer_history}
+    if not (store.has("Dim_Date") and store.has("Dim_Time")):
+        dims |= {"Dim_Date": mp.dim_date, "Dim_Time": mp.dim_time}
+
+    def checks(written: dict[str, DataFrame]) -> list[DataFrame]:
+        known = {name: written[name] if name in written else store.read(name) for name in ("Dim_customer", "Dim_Date", "Dim_Time")}
+        return [orphans(review_relations(written["Fact_reviews"], known)).where("orphans > 0")]
+
+    return store.publish_checked(
+        {"Fact_reviews": batch.withColumns(_review_partition()), **dims},
+        checks,
+        state={**_review_state(reviews, batch, last_key), **last_extract(mp), **calendar_state(mp)},
+        partition_by={"Fact_reviews": ["fact_year", "fact_month"]},
+        modes={"Fact_reviews": "append" if mark else "replace"},
+    )
+
+
+def fact_reviews_incremental(
+    spark: SparkSession, data_dir: str, first_run_until: dt.datetime = FIRST_REVIEWS_UNTIL, store_dir: str | None = None
+) -> DataFrame:
+    """Two review-fact loads into one store: the first over reviews created
+    before ``first_run_until``, the second over all, adding only those created
+    after the first one's watermark. Returns the rows the second load added."""
+    mp = Marketplace.of(spark, data_dir)
+    store = TableStore(spark, store_dir or new_scratch_path(spark, "reviews"))
+    reviews = mp.raw("order_reviews")
+    load_review_fact(store, mp, reviews.where(F.col("review_creation_date") < F.lit(first_run_until)))
+    run_id = load_review_fact(store, mp, reviews)
+    if run_id is None:
+        return spark.createDataFrame([], FACT_REVIEWS)
+    return spark.read.parquet(store.data_path("Fact_reviews", run_id)).select(*FACT_REVIEWS.fieldNames())
+
+
 def watermark_of(lines: DataFrame) -> DataFrame:
     """One row: the latest purchase among loaded rows and their count."""
     loaded = lines.where(F.col("reason").isNull())
@@ -421,6 +480,15 @@ def order_relations(fact_orders: DataFrame, dims: dict[str, DataFrame]) -> list[
     return checks
 
 
+def review_relations(fact_reviews: DataFrame, dims: dict[str, DataFrame]) -> list[tuple]:
+    """The three relations of the review fact."""
+    return [
+        ("Fact_reviews.customerID_FK", fact_reviews, "customerID_FK", dims["Dim_customer"], "customerID_SK"),
+        ("Fact_reviews.review_date_FK", fact_reviews, "review_date_FK", dims["Dim_Date"], "Date_SK"),
+        ("Fact_reviews.review_time_FK", fact_reviews, "review_time_FK", dims["Dim_Time"], "Time_SK"),
+    ]
+
+
 def orphans(relations: list[tuple]) -> DataFrame:
     return profiling.union_all(
         [integrity.orphan_counts(child, ccol, parent, pcol, name) for name, child, ccol, parent, pcol in relations]
@@ -429,12 +497,7 @@ def orphans(relations: list[tuple]) -> DataFrame:
 
 def warehouse_relations(mp: Marketplace, fact_orders: DataFrame, fact_reviews: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Orphan counts for the seventeen relations of both facts."""
-    checks = order_relations(fact_orders, dims) + [
-        ("Fact_reviews.customerID_FK", fact_reviews, "customerID_FK", dims["Dim_customer"], "customerID_SK"),
-        ("Fact_reviews.review_date_FK", fact_reviews, "review_date_FK", dims["Dim_Date"], "Date_SK"),
-        ("Fact_reviews.review_time_FK", fact_reviews, "review_time_FK", dims["Dim_Time"], "Time_SK"),
-    ]
-    return orphans(checks)
+    return orphans(order_relations(fact_orders, dims) + review_relations(fact_reviews, dims))
 
 
 def warehouse_dims(mp: Marketplace) -> dict[str, DataFrame]:
@@ -447,6 +510,14 @@ def check_warehouse_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_relations(mp, mp.fact_orders, mp.fact_reviews, warehouse_dims(mp))
 
 
+def check_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that break a column rule of the eight warehouse tables: missing
+    values, texts that are too long and small numbers out of range. A warehouse
+    run refuses to publish while one is broken."""
+    mp = Marketplace.of(spark, data_dir)
+    return column_violations({**warehouse_dims(mp), "Fact_orders": mp.fact_orders, "Fact_reviews": mp.fact_reviews})
+
+
 def input_fingerprint(mp: Marketplace) -> dict[str, list[int]]:
     """Row count and an order-independent content hash of every extract."""
     aggs = []
@@ -492,7 +563,8 @@ def warehouse_load_run(
         def checks(written: dict[str, DataFrame]) -> list[DataFrame]:
             found = source_db.source_checks({t: written[f"source_{t}"] for t in source_db.SOURCE_TABLES})
             relations = warehouse_relations(mp, written["Fact_orders"], written["Fact_reviews"], {k: written[k] for k in dims})
-            return found + [relations.where(F.col("orphans") > 0)]
+            columns = column_violations({t: written[t] for t in WAREHOUSE_TABLES})
+            return found + [relations.where(F.col("orphans") > 0), columns.where(F.col("violations") > 0)]
 
         mark = watermark.first()
         fact_max = mp.fact_orders.agg(F.max("order_item_SK")).first()[0] or 0
@@ -501,6 +573,7 @@ def warehouse_load_run(
             "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
             "max_order_item_SK": int(fact_max),
             "covered": _coverage([], mark["watermark"], mp.raw("order_headers")),
+            **_review_state(mp.raw("order_reviews"), fact_reviews),
             **last_extract(mp),
             **calendar_state(mp),
         }
