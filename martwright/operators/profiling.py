@@ -81,3 +81,21 @@ def profile_nulls(df: DataFrame, table_name: str) -> DataFrame:
     return out.withColumn(
         "null_share", F.try_divide(F.col("null_count").cast("double"), F.col("row_count").cast("double"))
     )
+
+
+def profile_values(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: rows, missing and distinct values and, for texts, the
+    number of characters in all. Each column is read and grouped on its own, so
+    equal values meet before they are shuffled."""
+
+    def of_column(name: str, kind: str) -> DataFrame:
+        values = df.select(F.col(name).alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+        text = F.coalesce(F.sum(F.char_length("value") * F.col("n")), F.lit(0)) if kind == "string" else F.lit(None)
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_values"),
+            text.cast("long").alias("characters"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "*")
+
+    return union_all([of_column(*column) for column in df.dtypes])

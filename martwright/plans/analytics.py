@@ -15,7 +15,7 @@ from martwright.functions.money import cents, cents_sum, exact, exact_sum
 from martwright.operators.keys import rank_below
 from martwright.operators.ranking import top_k_per_group
 from martwright.operators.sketches import bernoulli_sample, frequent_items
-from martwright.plans.model import Marketplace
+from martwright.plans.model import Marketplace, Published, star_source
 from martwright.operators.skew import salted_join
 from martwright.plans.star import calendar_role, clock_role, delivery_measures, fact_lookup, key_date
 
@@ -44,9 +44,9 @@ def _delivery_finish(df: DataFrame) -> DataFrame:
     )
 
 
-def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_performance_by_state(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Delivery days and lateness per customer state (of the keyed version)."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     per_key = delivery_measures(mp.fact_orders).groupBy("customerID_FK").agg(*_delivery_sums())
     dim = mp.customer_history.select(F.col("customerID_SK").alias("customerID_FK"), "customer_state")
     per_state = per_key.join(dim, "customerID_FK").groupBy("customer_state").agg(
@@ -62,10 +62,10 @@ def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Per selling seller: revenue, rows, orders, delivery days and lateness,
     and the reviews of its orders (each review once per seller)."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     fact = delivery_measures(mp.fact_orders)
     sales = fact.groupBy("sellerID_FK").agg(
         exact_sum(F.col("price")).alias("_rev"),
@@ -93,9 +93,9 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_score_by_delay(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Mean review score by how late (in days past the estimate) orders arrived."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     orders = mp.fact_orders.groupBy("orderID_BK").agg(
         F.first("delivered_date_FK").alias("d"), F.first("estimated_date_FK").alias("e")
     )
@@ -250,10 +250,10 @@ def _month_text(index: F.Column) -> F.Column:
     return F.format_string("%04d-%02d", F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"))
 
 
-def category_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue_growth(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Revenue per English category and purchase month, against the same
     category's revenue in the month before."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     per_key = mp.fact_orders.groupBy("productID_FK", _purchase_month_index().alias("_m")).agg(
         exact_sum(F.col("price")).alias("_rev")
     )
@@ -279,9 +279,9 @@ def _per_route(mp: Marketplace, measures: list) -> DataFrame:
     return delivery_measures(mp.fact_orders).groupBy("sellerID_FK", "customerID_FK").agg(*measures)
 
 
-def freight_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_share_by_route(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Freight and its share of order value per seller-state to customer-state route."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     per = _per_route(
         mp,
         [F.count(F.lit(1)).alias("_n"), exact_sum(F.col("price")).alias("_p"), exact_sum(F.col("freight_value")).alias("_f")],
@@ -302,9 +302,9 @@ def freight_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_days_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_days_by_distance(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Delivery days and lateness by seller-to-customer distance band."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     per = _per_route(mp, _delivery_sums())
     seller = mp.dim_seller.select(
         F.col("sellerID_SK").alias("sellerID_FK"), F.col("seller_geolocation_lat").alias("slat"),
@@ -329,9 +329,9 @@ def delivery_days_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _delivery_finish(per_band).select("band", "item_rows", "known_rows", "avg_delivery_days", "late_deliveries")
 
 
-def hourly_purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_purchase_profile(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Orders, rows and revenue by purchase weekday and hour."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     star = mp.fact_orders.join(calendar_role(mp, "purchase", ["DayOfWeek"]), "purchase_date_FK").join(
         clock_role(mp, "purchase", ["MilitaryHour"]), "purchase_time_FK"
     )
@@ -344,9 +344,9 @@ def hourly_purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def holiday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_sales(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Revenue per sales day on each named holiday against ordinary days."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     star = mp.fact_orders.join(calendar_role(mp, "purchase", ["Holiday_name_en"]), "purchase_date_FK")
     per = star.groupBy(F.coalesce(F.col("purchase_Holiday_name_en"), F.lit("none")).alias("holiday")).agg(
         F.count_distinct("purchase_date_FK").cast("long").alias("sales_days"),
@@ -356,9 +356,9 @@ def holiday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("revenue_per_day", F.col("revenue") / F.col("sales_days"))
 
 
-def top_sellers_per_state(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_sellers_per_state(spark: SparkSession, data_dir: str, k: int = 3, warehouse_dir: Published = None) -> DataFrame:
     """The k highest-revenue sellers of each seller state."""
-    mp = Marketplace.of(spark, data_dir)
+    mp = star_source(spark, data_dir, warehouse_dir)
     per_key = mp.fact_orders.groupBy("sellerID_FK").agg(exact_sum(F.col("price")).alias("_rev"))
     dim = mp.dim_seller.select(F.col("sellerID_SK").alias("sellerID_FK"), "sellerID_BK", "seller_state")
     ranked = top_k_per_group(

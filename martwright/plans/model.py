@@ -527,7 +527,8 @@ class Marketplace:
 
 
 class PublishedWarehouse:
-    """The star schema as a warehouse run published it, read-only.
+    """The star schema as of its latest run, read-only: later runs do not show,
+    so all tables fit together.
 
     Reports and cubes accept it in place of a ``Marketplace`` so they read
     the published tables instead of rebuilding them; its facts keep their
@@ -537,7 +538,7 @@ class PublishedWarehouse:
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
-        self.store = TableStore(spark, store_dir)
+        self.store = TableStore(spark, store_dir, as_of=TableStore(spark, store_dir).next_run_id() - 1)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -572,9 +573,13 @@ class PublishedWarehouse:
         return self.store.read("Fact_reviews")
 
 
-def star_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
+Published = str | PublishedWarehouse | None
+"""The folder of a published warehouse, or the warehouse already opened."""
+
+
+def star_source(spark: SparkSession, data_dir: str, warehouse_dir: Published = None):
     """The published warehouse under ``warehouse_dir`` when given, else the
     model built from the extracts in ``data_dir``."""
-    if warehouse_dir:
-        return PublishedWarehouse(spark, warehouse_dir)
-    return Marketplace.of(spark, data_dir)
+    if isinstance(warehouse_dir, PublishedWarehouse):
+        return warehouse_dir
+    return PublishedWarehouse(spark, warehouse_dir) if warehouse_dir else Marketplace.of(spark, data_dir)

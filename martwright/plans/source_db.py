@@ -12,6 +12,7 @@ from martwright.operators import integrity, profiling
 from martwright.operators.cleaning import latest_per_key
 from martwright.plans.model import Marketplace
 from martwright.session import new_scratch_path
+from martwright.sources.extracts import read_csv
 from martwright.sources.schemas import RAW_EXTRACTS, RAW_PRIMARY_KEYS, RAW_RELATIONS
 from martwright.sources.store import TableStore
 
@@ -346,3 +347,17 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return normal.groupBy("source", "city_normal").agg(
         F.count("raw_city").cast("long").alias("variants"), F.sum("n").cast("long").alias("rows")
     )
+
+
+CSV_EXTRACTS = [name for name in RAW_EXTRACTS if name != "customer_updates"]
+
+
+def load_csv_extracts(spark: SparkSession, csv_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Create the nine source tables from the files ``<csv_dir>/<extract>.csv``
+    (each may be a folder of files) and profile what was loaded.
+
+    Nothing is created if one of the tables exists, or if a header or a row
+    does not fit the declared schema."""
+    store = _store(spark, store_dir, "csv-tables")
+    store.create({name: read_csv(spark, f"{csv_dir}/{name}.csv", RAW_EXTRACTS[name]) for name in CSV_EXTRACTS})
+    return profiling.union_all([profiling.profile_values(store.read(name), name) for name in CSV_EXTRACTS])

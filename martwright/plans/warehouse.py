@@ -14,7 +14,7 @@ from martwright.operators.scd2 import apply_history
 from martwright.plans import calendar as calendar_plan
 from martwright.plans import source_db
 from martwright.plans.column_rules import column_violations
-from martwright.plans.model import CUSTOMER_HISTORY, DEFAULT_CUSTOMER_AS_OF, Marketplace
+from martwright.plans.model import CUSTOMER_HISTORY, DEFAULT_CUSTOMER_AS_OF, Marketplace, Published, star_source
 from martwright.session import new_scratch_path
 from martwright.sources.extracts import conform_schema
 from martwright.sources.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_REVIEWS, ROLE_COLUMNS, ROLES, WAREHOUSE_TABLES
@@ -590,10 +590,10 @@ def warehouse_load_run(
     return profiling.union_all(counts)
 
 
-def customer_state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_state_moves(spark: SparkSession, data_dir: str, warehouse_dir: Published = None) -> DataFrame:
     """Moves between consecutive versions of each customer in the history,
     counted per (from_state, to_state); same_zip counts moves keeping the zip."""
-    hist = Marketplace.of(spark, data_dir).customer_history
+    hist = star_source(spark, data_dir, warehouse_dir).customer_history
     w = Window.partitionBy("customerID_BK").orderBy("start_date")
     pairs = hist.select(
         F.lag("customer_state").over(w).alias("from_state"),

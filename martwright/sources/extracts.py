@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.sources.schemas import RAW_EXTRACTS
@@ -67,13 +69,20 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a raw CSV extract as a typed table.
+    """Load raw CSV files (UTF-8, a header line each) as a typed table.
 
-    Quoted fields may hold commas, doubled quotes and line breaks (review text
-    does); a malformed row fails the read instead of turning into NULLs.
+    Quoted fields may hold commas, doubled quotes, backslashes and line breaks
+    of any kind, and keep them. An empty field is NULL, a quoted one an empty
+    text. A header with other names or another order and a row that does not
+    fit fail the read.
     """
-    return (
+    # Spark tells the two kinds of empty field apart only by what stands for
+    # them, so a quoted one is read as a mark that no text can hold by chance.
+    mark = uuid.uuid4().hex
+    rows = (
         spark.read.schema(schema)
-        .options(header=True, quote='"', escape='"', multiLine=True, mode="FAILFAST")
+        .options(header=True, quote='"', escape='"', multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False, emptyValue=mark)
         .csv(path)
     )
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == mark, "").otherwise(F.col(c)) for c in texts})

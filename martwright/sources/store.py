@@ -47,11 +47,17 @@ class PublishRefused(RuntimeError):
     """A check returned violations, so nothing was published."""
 
 
+class TableExists(RuntimeError):
+    """A table to be created is there already; it was left as it is."""
+
+
 class TableStore:
-    """Versioned tables under one root folder (any Hadoop-compatible path)."""
+    """Versioned tables under one root folder (any Hadoop-compatible path), as
+    they were after run ``as_of`` if that is given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, as_of: int | None = None):
         self.spark = spark
+        self.as_of = as_of
         self.root = root.rstrip("/")
 
     @property
@@ -66,7 +72,8 @@ class TableStore:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return sorted((r.asDict() for r in rows), key=lambda r: (r["run_id"], r["table_name"]))
+        seen = (r.asDict() for r in rows if self.as_of is None or r["run_id"] <= self.as_of)
+        return sorted(seen, key=lambda r: (r["run_id"], r["table_name"]))
 
     def next_run_id(self) -> int:
         entries = self.manifest()
@@ -149,6 +156,21 @@ class TableStore:
         self.commit(run_id, {name: ((modes or {}).get(name, mode), path) for name, path in paths.items()}, state, partitions)
         return run_id
 
+    def create(self, tables: dict[str, DataFrame]) -> int:
+        """Publish tables that must not exist yet, all or none of them."""
+
+        def refuse_existing() -> None:
+            there = sorted({e["table_name"] for e in self.manifest()} & tables.keys())
+            if there:
+                raise TableExists(f"already in {self.root}: {', '.join(there)}")
+
+        refuse_existing()
+        run_id = self.next_run_id()
+        paths = self.write_run(tables, run_id)
+        refuse_existing()  # another job may have been faster
+        self.commit(run_id, {name: ("replace", path) for name, path in paths.items()})
+        return run_id
+
     def parts(self, table: str) -> dict[str, list[dict]]:
         """The folders making up a table, each with the partitions in it that
         later patches have replaced."""
