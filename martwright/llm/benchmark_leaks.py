@@ -3,7 +3,8 @@ exchanged.
 
 A text becomes a template: numbers, units after a number and capitalised words
 turn into placeholders, wherever they stand; only function words, which start
-many sentences, stay words. Every window of five words is hashed as template
+many sentences, stay words. A window needs two plain words to count as a
+template, since five numbers or names alone match any others. Every window of five words is hashed as template
 and as plain lower-case text and joined with the windows of the benchmark
 items, so verbatim text matches however it is written. Matching windows that
 run in parallel form a passage; in it, a name or unit of the item must stand
@@ -76,8 +77,9 @@ def marked_words(text: Column) -> Column:
 def template_windows(texts: DataFrame, key: str, length: int = 5) -> DataFrame:
     """One or two rows per window of ``length`` words: ``key``, ``place``,
     ``window`` (a hash), ``n_windows`` of the text, and ``words``, those
-    behind the template. A window with placeholders has a second row for its
-    plain words, with ``words`` missing, as has one without placeholders. A shorter text has one window, one without
+    behind the template. Every window has a row for its plain words, with
+    ``words`` missing, and one with placeholders beside two other words has a
+    second row for its template. A shorter text has one window, one without
     words (or missing) none."""
 
     hashes = lambda shown: F.transform("words", lambda w: F.xxhash64(F.when(_marked(w), shown(w)).otherwise(w)))
@@ -87,12 +89,14 @@ def template_windows(texts: DataFrame, key: str, length: int = 5) -> DataFrame:
     # Windows are hashed after the numbering, in compiled code.
     n_windows = F.greatest(F.size("words") - length + 1, F.lit(1))
     places = F.when(F.size("words") > 0, F.sequence(F.lit(0), n_windows - 1))
-    hashed = lambda name: F.xxhash64(*[F.get(name, F.col("place") + k) for k in range(length)])
+    at = lambda name, k: F.get(name, F.col("place") + k)
+    hashed = lambda name: F.xxhash64(*[at(name, k) for k in range(length)])
+    unmarked = sum((F.when(at("template", k) == at("plain", k), 1).otherwise(0) for k in range(length)), F.lit(0))
     windows = words.select("*", F.explode(places).alias("place")).select(
         key, n_windows.alias("n_windows"), "place", hashed("template").alias("template"), hashed("plain").alias("plain"),
-        F.slice("words", F.col("place") + 1, length).alias("words"),
+        F.slice("words", F.col("place") + 1, length).alias("words"), unmarked.alias("unmarked"),
     )
-    forms = F.when(F.col("template") == F.col("plain"), F.array("plain")).otherwise(F.array("plain", "template"))
+    forms = F.when((F.col("template") == F.col("plain")) | (F.col("unmarked") < 2), F.array("plain")).otherwise(F.array("plain", "template"))
     return windows.select("*", F.explode(forms).alias("window")).select(
         key, "n_windows", "place", "window", F.when(F.col("window") != F.col("plain"), F.col("words")).alias("words")
     )

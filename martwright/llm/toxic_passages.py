@@ -149,8 +149,11 @@ def fit_toxic_model(
         "words",
     )
     total = counts.agg(F.sum("a").alias("a"), F.sum("b").alias("b")).first()
+    # Without words to go by, a text is as likely toxic as a labelled one.
+    of_texts = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("n")).first()
+    plain = ToxicModel(cost=cost, base=math.log((of_texts["toxic"] + 0.5) / (of_texts["n"] - of_texts["toxic"] + 1.5)))
     if not total["a"] or not total["b"]:
-        return ToxicModel(cost=cost)
+        return plain
     expected = F.lit(prior) * (F.col("a") + F.col("b")) / (total["a"] + total["b"])
     a, b = F.col("a") + expected, F.col("b") + expected
     odds = F.log(a / (total["a"] + prior - a)) - F.log(b / (total["b"] + prior - b))
@@ -158,7 +161,7 @@ def fit_toxic_model(
     # At most the words of max_labelled documents, in fact the few that stand out.
     strong = counts.select("word", weight.alias("weight"), (b / (total["b"] + prior)).alias("share")).where(F.col("weight") >= least).toPandas()
     if strong.empty:
-        return ToxicModel(cost=cost)
+        return plain
     weights = dict(zip(strong["word"], strong["weight"].astype(float)))
     rate = _rate(strong["weight"].to_numpy(float), strong["share"].to_numpy(float), cost)
     model = ToxicModel(weights, cost, rate)

@@ -79,3 +79,10 @@ def test_toxicity_without_labels_or_texts(spark):
     documents = spark.createDataFrame([(1, None), (2, ""), (None, "text")], "doc_id long, text string")
     rows = tp.held_out_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int")).collect()
     assert len(rows) == 3 and all(0 <= r.score <= 1 and r.passages == [] for r in rows)
+    assert not any(r.predicted for r in rows)
+
+
+def test_nothing_is_toxic_after_clean_labels_only(spark):
+    documents = spark.createDataFrame([(i, f"some words {i}") for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 0) for i in range(30)], "doc_id long, toxic int")
+    assert all(r.score < 0.1 and r.predicted == 0 for r in tp.held_out_toxicity(documents, labels).collect())

@@ -101,6 +101,9 @@ def test_exchanged_values_must_be_consistent(spark):
         ("What is the capital of France?", "Question: What is the capital of France?", True),
         ("What is the capital of France?", "so what is the\n capital of france", True),
         ("What is the capital of France?", "Paris is the capital of France.", False),
+        ("2 4 6 8 10", "Lottery: 7 19 33 40 41 were drawn", False),
+        ("2 4 6 8 10", "Count 2 4 6 8 10 aloud", True),
+        ("Paris Rome Berlin Madrid Vienna", "Guests: Anna, Peter, Maria, Lucas, Clara.", False),
         ("Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?", "Ann has 4 apples. Ann buys 9 more. How many apples does Ann have?", True),
         ("He told Mary that  Tom left for the old town.", "He told Lucy that\nBob left for the old town.", True),
         ("A box has 5 pens and a bag has 5 nuts, so what do they hold together?", "A box has 7 pens and a bag has 9 nuts, so what do they hold together?", True),
