@@ -34,4 +34,13 @@ city_normal.__doc__ = """Arrow-batched ``city_normal_form``. Apply it to distinc
 spellings, not to every row: the distinct set is small and the rest stays in
 the JVM."""
 
+
+def _compose_batch(values: pd.Series) -> pd.Series:
+    return values.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
+composed = F.pandas_udf(_compose_batch, T.StringType())
+composed.__doc__ = """Text in composed form (NFC), in which equal letters are
+equal however their accents were coded."""
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import pytest
 
-from martwright.plans import analytics, baskets, cubes, reports, source_db, stored_cubes, warehouse
+from martwright.plans import analytics, baskets, complaints, cubes, planning, reconciliation, reports, source_db, stored_cubes, warehouse
 from martwright.streaming import jobs as streaming_jobs
 from martwright.plans.sql import available, reference_sql
 from tests.compare import assert_same_rows, duckdb_over, rows_of, sql_rows
 from tests.conftest import data_dir
 
 JOBS = {}
-for module in (source_db, warehouse, cubes, stored_cubes, reports, analytics, baskets, streaming_jobs):
+for module in (source_db, warehouse, cubes, stored_cubes, reports, analytics, baskets, planning, complaints, reconciliation, streaming_jobs):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
