@@ -13,7 +13,9 @@ together again, so everything else in it stays as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.expressions import let
@@ -35,6 +37,18 @@ _SMALL, _LARGE = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ROUNDS = 8
 #: The calendar repeats after 400 years, 146,097 = 189 * 773 days.
 _FIRST_DAY, _LEFT, _RIGHT = "1800-01-01", 189, 773
+#: A date moves on until its day is on the right side of the 12th; that it still
+#: is not after so many moves has a chance below 1e-13.
+_MOVES = 63
+
+KEY_SETTING = "spark.martwright.pseudonymKey"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key in the session's setting ``spark.martwright.pseudonymKey``.
+    Without one it is made at random: nobody can undo the pseudonyms then, and
+    those of another run differ."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def _noise(digest: Column, place: Column) -> Column:
@@ -127,11 +141,12 @@ def _date(text: Column, key: str) -> Column:
         return F.when(r % 2 == 0, left).otherwise(right)
 
     date = lambda s: F.date_add(F.lit(_FIRST_DAY).cast("date"), s["a"] * _RIGHT + s["b"])
-    # A date with the month first moves on until it can only be read so again:
-    # different dates stay different.
+    # Only days after the 12th show that the month comes first. They are permuted
+    # among themselves, as are the others, so that a date has one pseudonym in
+    # every format and its format can be told from the pseudonym too.
     whole = lambda s: F.aggregate(F.array(*[F.lit(r) for r in range(_ROUNDS)]), s, turn)
-    more = F.when(month_first, F.sequence(F.lit(1), F.lit(63))).otherwise(F.array().cast("array<int>"))
-    moved = F.aggregate(more, whole(state), lambda s, _: F.when(F.dayofmonth(date(s)) <= 12, whole(s)).otherwise(s))
+    late = lambda d: F.dayofmonth(d) > 12
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(_MOVES)), whole(state), lambda s, _: F.when(late(date(s)) != late(day), whole(s)).otherwise(s))
     new = let(moved, date)
     mark = F.substring(text, 3, 1)
     form = lambda d, *parts: F.concat(F.date_format(d, parts[0]), mark, F.date_format(d, parts[1]), mark, F.date_format(d, parts[2]))

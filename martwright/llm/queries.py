@@ -46,10 +46,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_quality.document_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "set a secret key") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """All documents with pseudonyms for personal values. Whoever knows the
-    key can undo them, so pass a secret one."""
-    return pseudonyms.pseudonymise(table(spark, data_dir, "documents"), key)
+    key can undo them; by default it is the session's secret one."""
+    return pseudonyms.pseudonymise(table(spark, data_dir, "documents"), key or pseudonyms.pseudonym_key(spark))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 
 from martwright.operators.keys import materialize
 
+_MOST = 1e6
+"""Greatest strength of the shrinking: sites do not differ."""
+
 _MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 
 
@@ -67,25 +70,59 @@ def _evidence(features: DataFrame, labels: DataFrame, max_labelled: int) -> Data
     )
 
 
-def site_posteriors(scored: DataFrame) -> DataFrame:
-    """The share of good texts per ``host`` and ``path``, shrunk towards the
-    host's and the global share."""
-    paths = materialize(scored.groupBy("host", "path").agg(F.sum("good").alias("good"), F.count("*").alias("n")), "sites")
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    rate = F.col("host_good") / F.col("host_n")
-    total = hosts.agg(
-        (F.sum("host_good") / F.sum("host_n")).alias("mean"),
-        (F.sum(rate * rate * F.col("host_n")) / F.sum("host_n")).alias("square"),
-    ).first()
-    mean = min(max(total["mean"] if total["mean"] is not None else 0.5, 1e-6), 1 - 1e-6)
-    between = max((total["square"] or 0.0) - mean * mean, 1e-9)
-    strength = min(max(mean * (1 - mean) / between - 1, 1.0), 1e6)
-    host = (F.col("host_good") + strength * mean) / (F.col("host_n") + strength)
-    own = F.when(F.col("path") == "", F.col("host_share")).otherwise(
-        (F.col("good") + strength * F.col("host_share")) / (F.col("n") + strength)
+def _shrunk(good: Column, n: Column, towards: Column, strength: float) -> Column:
+    return (good + strength * towards) / (n + strength)
+
+
+def _site_share(mean: float, strength: float, left_out: Column | None = None) -> Column:
+    """A site's share of good texts, shrunk towards its host's and the global
+    share; without one of its texts, whose ``good`` is ``left_out``."""
+    good, one = (F.lit(0.0), 0) if left_out is None else (left_out, 1)
+    host = _shrunk(F.col("host_good") - good, F.col("host_n") - one, F.lit(mean), strength)
+    own = _shrunk(F.col("site_good") - good, F.col("site_n") - one, host, strength)
+    # Sums less one of their parts may miss the range by a rounding error.
+    return F.least(F.greatest(F.when(F.col("path") == "", host).otherwise(own), F.lit(1e-6)), F.lit(1 - 1e-6))
+
+
+def site_sums(scored: DataFrame) -> tuple[DataFrame, float, float]:
+    """Good texts and texts per ``host`` and ``path`` and of the whole host, the
+    global share, and the strength of the shrinking: how many texts of its own
+    a site needs to count as much as what it is shrunk towards.
+
+    The strength is the variance of texts within a host over that between
+    hosts, less the part of it that the chance within small hosts explains.
+    Hosts of one text each show no difference that is not chance."""
+    good = F.col("good")
+    paths = materialize(
+        scored.groupBy("host", "path").agg(F.sum(good).alias("site_good"), F.sum(good * good).alias("squares"), F.count("*").alias("site_n")), "sites"
+    )
+    hosts = materialize(
+        paths.groupBy("host").agg(F.sum("site_good").alias("host_good"), F.sum("squares").alias("squares"), F.sum("site_n").alias("host_n")), "hosts"
     )
-    shares = hosts.select("host", host.alias("host_share"))
-    return paths.join(shares, "host").select("host", "path", own.alias("site_share"))
+    of_mean = F.col("host_good") * F.col("host_good") / F.col("host_n")
+    t = hosts.agg(
+        F.count("*").alias("hosts"),
+        F.sum("host_n").alias("n"),
+        F.sum("host_good").alias("good"),
+        F.sum(F.col("squares") - of_mean).alias("within"),
+        F.sum(of_mean).alias("between"),
+        F.sum(F.col("host_n").cast("double") * F.col("host_n")).alias("sizes"),
+    ).first()
+    mean, strength = 0.5, _MOST
+    if t["n"]:
+        mean = min(max(t["good"] / t["n"], 1e-6), 1 - 1e-6)
+    if t["n"] and 1 < t["hosts"] < t["n"]:
+        noise = max(t["within"], 0.0) / (t["n"] - t["hosts"])
+        differ = (t["between"] - t["good"] ** 2 / t["n"] - (t["hosts"] - 1) * noise) / (t["n"] - t["sizes"] / t["n"])
+        if differ > 1e-12:
+            strength = min(max(noise / differ, 1.0), _MOST)
+    return paths.drop("squares").join(hosts.drop("squares"), "host"), mean, strength
+
+
+def site_posteriors(scored: DataFrame) -> DataFrame:
+    """``site_share``, the share of good texts, per ``host`` and ``path``."""
+    sums, mean, strength = site_sums(scored)
+    return sums.select("host", "path", _site_share(mean, strength).alias("site_share"))
 
 
 def document_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
@@ -95,7 +132,8 @@ def document_quality(documents: DataFrame, labels: DataFrame, max_labelled: int
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1); the ``max_labelled``
     of them that come first by a hash are used. ``source`` is a host or
     host/path; a missing one counts as a site of its own, a missing text as
-    empty.
+    empty. A text's ``site_share`` comes from the other texts of its site, as
+    its own evidence counts already.
     """
     source = F.regexp_replace(F.coalesce("source", F.lit("")), "^[a-z]+://", "")
     parts = F.split(source, "/")
@@ -105,8 +143,9 @@ def document_quality(documents: DataFrame, labels: DataFrame, max_labelled: int
     )
     scored = materialize(_evidence(features, labels, max_labelled), "evidence")
     # Written first, so that Spark knows its size when it picks the join.
-    sites = materialize(site_posteriors(scored), "site-shares")
+    sums, mean, strength = site_sums(scored)
+    placed = scored.join(materialize(sums, "site-sums"), ["host", "path"]).withColumn("site_share", _site_share(mean, strength, F.col("good")))
     quality = 1 / (1 + F.exp(-(F.col("evidence") + _log_odds(F.col("site_share")))))
-    return scored.join(sites, ["host", "path"]).select(
+    return placed.select(
         "doc_id", "evidence", "site_share", quality.alias("quality"), (quality >= 0.5).alias("keep")
     )

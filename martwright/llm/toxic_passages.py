@@ -134,7 +134,8 @@ def fit_toxic_model(
 ) -> ToxicModel:
     """Learn from the labelled documents that come first by a hash, at most
     ``max_labelled``. ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Exact
-    copies count once. ``prior`` is the weight of the Dirichlet prior in words,
+    copies among them count once. The words' shares beforehand come from all
+    ``documents``. ``prior`` is the weight of the Dirichlet prior in words,
     ``least`` the log odds from which a word stands out, ``certainty`` the
     standard errors taken off first."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -144,17 +145,16 @@ def fit_toxic_model(
         documents.join(sample, "doc_id").select("toxic", F.coalesce("text", F.lit("")).alias("text")).distinct(), "labelled"
     )
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))).alias("word")
-    counts = materialize(
-        texts.select("toxic", words).groupBy("word").agg(F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b")),
-        "words",
-    )
+    everywhere = materialize(documents.select(words).groupBy("word").agg(F.count("*").cast("double").alias("everywhere")), "all-words")
+    labelled = texts.select("toxic", words).groupBy("word").agg(F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b"))
+    counts = materialize(labelled.join(everywhere, "word"), "words")
     total = counts.agg(F.sum("a").alias("a"), F.sum("b").alias("b")).first()
     # Without words to go by, a text is as likely toxic as a labelled one.
     of_texts = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("n")).first()
     plain = ToxicModel(cost=cost, base=math.log((of_texts["toxic"] + 0.5) / (of_texts["n"] - of_texts["toxic"] + 1.5)))
     if not total["a"] or not total["b"]:
         return plain
-    expected = F.lit(prior) * (F.col("a") + F.col("b")) / (total["a"] + total["b"])
+    expected = F.lit(prior / everywhere.agg(F.sum("everywhere")).first()[0]) * F.col("everywhere")
     a, b = F.col("a") + expected, F.col("b") + expected
     odds = F.log(a / (total["a"] + prior - a)) - F.log(b / (total["b"] + prior - b))
     weight = odds - certainty * F.sqrt(1 / a + 1 / b)

@@ -86,3 +86,44 @@ def test_nothing_is_toxic_after_clean_labels_only(spark):
     documents = spark.createDataFrame([(i, f"some words {i}") for i in range(40)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, 0) for i in range(30)], "doc_id long, toxic int")
     assert all(r.score < 0.1 and r.predicted == 0 for r in tp.held_out_toxicity(documents, labels).collect())
+
+
+def _plain_site_shares(rows: list[tuple[str, str, float]]) -> list[float]:
+    """Each text's site share from the other texts of its site, by the
+    definition: shrunk by the variance within over that between hosts."""
+    hosts: dict[str, list[float]] = {}
+    for host, _, good in rows:
+        hosts.setdefault(host, []).append(good)
+    n, mean = len(rows), sum(r[2] for r in rows) / len(rows)
+    means = {h: sum(g) / len(g) for h, g in hosts.items()}
+    noise = sum((good - means[host]) ** 2 for host, _, good in rows) / (n - len(hosts))
+    between = sum(len(g) * (means[h] - mean) ** 2 for h, g in hosts.items()) - (len(hosts) - 1) * noise
+    differ = between / (n - sum(len(g) ** 2 for g in hosts.values()) / n)
+    strength = min(max(noise / differ, 1.0), 1e6) if differ > 1e-12 else 1e6
+    shares = []
+    for i, (host, path, _) in enumerate(rows):
+        others = [r for j, r in enumerate(rows) if j != i and r[0] == host]
+        share = (sum(r[2] for r in others) + strength * mean) / (len(others) + strength)
+        own = [r[2] for r in others if r[1] == path]
+        shares.append(share if path == "" else (sum(own) + strength * share) / (len(own) + strength))
+    return shares
+
+
+def test_site_shares_equal_their_definition(spark):
+    rnd = random.Random(5)
+    level = {h: rnd.random() for h in "abcdefgh"}
+    rows = [(h, rnd.choice(("", "p", "q")), min(1.0, max(0.0, rnd.gauss(level[h], 0.3)))) for h in rnd.choices("abcdefgh", k=150)]
+    scored = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, host string, path string, good double")
+    sums, mean, strength = sq.site_sums(scored)
+    found = scored.join(sums, ["host", "path"]).select("i", sq._site_share(mean, strength, F.col("good")).alias("s")).orderBy("i").collect()
+    assert all(abs(r.s - s) < 1e-9 for r, s in zip(found, _plain_site_shares(rows), strict=True))
+
+
+def test_hosts_of_one_text_each_show_no_difference(spark):
+    rows = [(f"h{i}", "", float(i % 2)) for i in range(2000)]
+    shares = [r.site_share for r in sq.site_posteriors(spark.createDataFrame(rows, "host string, path string, good double")).collect()]
+    assert all(abs(s - 0.5) < 0.01 for s in shares)
+    # The same hosts beside two large ones that do not differ either.
+    rows += [(h, "", float(i % 2)) for h in "ab" for i in range(500)]
+    shares = [r.site_share for r in sq.site_posteriors(spark.createDataFrame(rows, "host string, path string, good double")).collect()]
+    assert all(abs(s - 0.5) < 0.1 for s in shares)

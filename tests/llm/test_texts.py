@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import random
 import re
 
@@ -60,6 +61,45 @@ def test_dates_with_the_month_first_are_permuted_among_themselves(spark):
     assert len(set(new)) == len(days) and all(dt.datetime.strptime(d, "%m/%d/%Y").day > 12 for d in new)
 
 
+def test_a_date_has_one_pseudonym_in_every_format(spark):
+    days = [dt.date(1990, 1, 1) + dt.timedelta(n) for n in range(0, 1500, 7)]
+    iso = _changed(spark, [d.isoformat() for d in days])
+    assert _changed(spark, [d.strftime("%d/%m/%Y") for d in days]) == [dt.date.fromisoformat(d).strftime("%d/%m/%Y") for d in iso]
+    late = [(d, new) for d, new in zip(days, iso) if d.day > 12]
+    assert _changed(spark, [d.strftime("%m/%d/%Y") for d, _ in late]) == [dt.date.fromisoformat(new).strftime("%m/%d/%Y") for _, new in late]
+
+
+def _plainly_permuted(value: str, key: str) -> str:
+    """The keyed permutation character by character."""
+    alphabets = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    for turn in range(8):
+        moves = [(i + turn) % 2 == 0 for i in range(1, len(value) + 1)]
+        others = "".join("?" if m else c for m, c in zip(moves, value))
+        digest = hashlib.sha256(f"{key}|{turn}|{others}".encode()).hexdigest()
+        new = ""
+        for i, (m, c) in enumerate(zip(moves, value), 1):
+            own = next((a for a in alphabets if c in a), None)
+            at = i % 32 * 2
+            new += own[(own.index(c) + int(digest[at : at + 2], 16)) % len(own)] if m and own else c
+        value = new
+    return value
+
+
+def test_permutation_equals_its_definition(spark):
+    values = ["0", "12345678", "anna.B7", "x" * 70, "9-9", "Ünï42"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r.p for r in df.select(ps.permuted(F.col("v"), "k").alias("p")).collect()] == [_plainly_permuted(v, "k") for v in values]
+
+
+def test_key_comes_from_the_session_or_is_random(spark):
+    assert ps.pseudonym_key(spark) != ps.pseudonym_key(spark)
+    spark.conf.set(ps.KEY_SETTING, "made up")
+    try:
+        assert ps.pseudonym_key(spark) == "made up"
+    finally:
+        spark.conf.unset(ps.KEY_SETTING)
+
+
 def test_short_numbers_are_permuted(spark):
     found = spark.range(1000).select(ps.permuted(F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("v")).distinct()
     assert found.count() == 1000
