@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.llm.benchmark_leaks import benchmark_leaks
 from martwright.llm.bpe import encode_texts, tokenizer_spec
 from martwright.llm.near_copies import near_copies
-from martwright.llm.pseudonyms import pseudonymise
+from martwright.llm.pseudonyms import pseudonym_key, pseudonymise
 from martwright.llm.queries import table
 from martwright.llm.site_quality import document_quality
 from martwright.operators.keys import materialize
 
-PSEUDONYM_KEY = "set a secret key"
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the doc_ids of ``dropped``, which is written first, so
@@ -42,7 +40,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pseudonymise(docs, PSEUDONYM_KEY)
+    return pseudonymise(docs, pseudonym_key(spark))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
