@@ -12,6 +12,7 @@ archives count. What a lost or repeated task has left behind is never read.
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import hashlib
 import re
@@ -31,7 +32,7 @@ _READ = 1 << 20
 ARCHIVES = "archive string, n_records long"
 RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-    "payload_digest string, intact boolean, payload binary"
+    "payload_digest string, intact boolean, record_id string, refers_to_id string, payload binary"
 )
 
 
@@ -99,12 +100,32 @@ def write_archives(pages: DataFrame, folder: str, most_bytes: int = 1 << 28) ->
     return materialize(rows.mapInPandas(write, ARCHIVES), "archives")
 
 
+class _Stated:
+    """A digest that a record states, hexadecimal or in Base32. One that is
+    missing or of an unknown kind agrees with anything."""
+
+    def __init__(self, text: str):
+        kind, _, self.value = text.partition(":")
+        kind = kind.lower().replace("-", "")
+        self.hash = hashlib.new(kind) if kind in ("md5", "sha1", "sha256", "sha512") else None
+
+    def update(self, data: bytes) -> None:
+        if self.hash:
+            self.hash.update(data)
+
+    def agrees(self) -> bool:
+        if self.hash is None:
+            return True
+        return self.value.lower() == self.hash.hexdigest() or self.value.upper().rstrip("=") == base64.b32encode(self.hash.digest()).decode().rstrip("=")
+
+
 class _Record:
-    """A record while it is read: header, then block by content length."""
+    """A record while it is read: header, then block by content length. What
+    follows the HTTP header is the payload, or the whole block if it is not HTTP."""
 
     def __init__(self, keep: bool):
         self.head, self.fields, self.left = b"", None, 0
-        self.http, self.block, self.digest = b"", hashlib.sha256(), hashlib.sha256()
+        self.http, self.block, self.stated, self.digest = b"", _Stated(""), _Stated(""), hashlib.sha256()
         self.in_payload, self.size, self.payload = False, 0, bytearray() if keep else None
 
     def feed(self, data: bytes) -> None:
@@ -116,6 +137,8 @@ class _Record:
             lines = self.head[:end].decode("utf-8").split("\r\n")[1:]
             self.fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
             self.left = int(self.fields["content-length"])
+            self.in_payload = not self.fields.get("content-type", "").lower().startswith("application/http")
+            self.block, self.stated = (_Stated(self.fields.get(f"warc-{part}-digest", "")) for part in ("block", "payload"))
             data, self.head = self.head[end + 4 :], b""
         data = data[: self.left]
         self.left -= len(data)
@@ -127,6 +150,7 @@ class _Record:
                 return
             data, self.http, self.in_payload = self.http[end + 4 :], self.http[:end], True
         self.digest.update(data)
+        self.stated.update(data)
         self.size += len(data)
         if self.payload is not None:
             self.payload += data
@@ -134,13 +158,17 @@ class _Record:
     def row(self) -> tuple:
         f = self.fields or {}
         number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)>", f.get(name, ""))) else None
-        stated = f.get("warc-payload-digest", "").removeprefix("sha256:")
         revisit = f.get("warc-type") == "revisit"
         length = re.search(rb"(?i)content-length: *(\d+)", self.http)
         size = int(length[1]) if revisit and length else self.size
-        intact = self.left == 0 and f.get("warc-block-digest") == f"sha256:{self.block.hexdigest()}" and (revisit or stated == self.digest.hexdigest())
+        digest = f.get("warc-payload-digest", "").removeprefix("sha256:") if revisit else self.digest.hexdigest()
+        intact = self.fields is not None and self.left == 0 and self.block.agrees() and (revisit or self.stated.agrees())
+        name = lambda field: f[field].strip("<>") if field in f else None
         payload = None if revisit or self.payload is None else bytes(self.payload)
-        return (number("warc-record-id"), f.get("warc-target-uri"), f.get("warc-type"), number("warc-refers-to"), size, stated, intact, payload)
+        return (
+            number("warc-record-id"), f.get("warc-target-uri"), f.get("warc-type"), number("warc-refers-to"), size, digest, intact,
+            name("warc-record-id"), name("warc-refers-to"), payload,
+        )
 
 
 def records(stream, keep: bool = False) -> Iterator[tuple]:
@@ -158,13 +186,18 @@ def records(stream, keep: bool = False) -> Iterator[tuple]:
             data = unpack.unconsumed_tail
         data = data or stream.read(_READ)
     if current is not None:
-        yield (*current.row()[:6], False, None)
+        row = current.row()
+        yield (*row[:6], False, *row[7:-1], None)
 
 
 def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
-    """The records of ``archives`` (column ``archive``), see ``RECORDS``: for a
-    revisit ``payload_bytes`` and ``payload_digest`` are those of the payload
-    it stands for. ``payload`` is filled on request."""
+    """The records of ``archives`` (column ``archive``), see ``RECORDS``.
+
+    Archives of other writers can be read too: ``page_id`` and ``refers_to`` are
+    missing there, ``record_id`` and ``refers_to_id`` always name the records.
+    ``payload_digest`` is the payload's SHA-256; for a revisit it and
+    ``payload_bytes`` are as stated for the payload it stands for. ``payload``
+    is filled on request."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORDS.split(", ")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -86,3 +87,21 @@ def test_archives_of_the_test_pages(spark, scratch):
     pages = spark.read.parquet(data_dir("sf0.001") + "/pages.parquet")
     found = wa.archive_pages(pages, scratch)
     assert found.count() == pages.count() and found.where("NOT intact").count() == 0
+
+
+def test_archives_of_other_writers_are_intact():
+    def member(kind: str, content_type: str, block: bytes, **fields: str) -> bytes:
+        head = [f"WARC/1.0\r\nWARC-Type: {kind}", f"Content-Type: {content_type}", f"Content-Length: {len(block)}", *[f"WARC-{k.replace('_', '-')}: {v}" for k, v in fields.items()]]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    base32 = lambda data: "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    http, html = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n", b"<p>made up</p>"
+    info = member("warcinfo", "application/warc-fields", b"software: made up\r\n", Record_ID="<urn:uuid:1>")
+    page = {"Record_ID": "<urn:uuid:2>", "Target_URI": "http://h/", "Block_Digest": base32(http + html)}
+    good = member("response", "application/http; msgtype=response", http + html, Payload_Digest=base32(html), **page)
+    bad = member("response", "application/http; msgtype=response", http + html, Payload_Digest=base32(b"other"), **page)
+    columns = [c.split()[0] for c in wa.RECORDS.split(", ")]
+    rows = [dict(zip(columns, r, strict=True)) for r in wa.records(io.BytesIO(info + good + bad), keep=True)]
+    assert [(r["record_type"], r["record_id"], r["intact"]) for r in rows] == [("warcinfo", "urn:uuid:1", True), ("response", "urn:uuid:2", True), ("response", "urn:uuid:2", False)]
+    assert rows[0]["payload"] == b"software: made up\r\n" and rows[1]["payload"] == html
+    assert rows[1]["payload_digest"] == hashlib.sha256(html).hexdigest() and rows[1]["page_id"] is None
