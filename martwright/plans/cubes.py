@@ -81,15 +81,13 @@ def orders_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     )
 
 
-def reviews_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Review count, score sum and mean with subtotals per level: customer
-    location, review calendar and hour. The mean is sum / count per level."""
-    mp = star_source(spark, data_dir, warehouse_dir)
+def review_star(mp: Marketplace) -> DataFrame:
+    """Review-fact rows with the attributes of every cube dimension."""
     customer = mp.customer_history.select(
         F.col("customerID_SK").alias("customerID_FK"), "customer_state", "customer_city"
     )
-    star = (
-        mp.fact_reviews.join(customer, "customerID_FK", "left")
+    return (
+        fact_lookup(mp.fact_reviews, customer, "customerID_FK")
         .join(calendar_role(mp, "review", ["Year", "Quarter", "Month"]), "review_date_FK", "left")
         .join(clock_role(mp, "review", ["MilitaryHour"]), "review_time_FK", "left")
         .withColumnsRenamed(
@@ -97,8 +95,13 @@ def reviews_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
              "review_MilitaryHour": "MilitaryHour"}
         )
     )
+
+
+def reviews_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Review count, score sum and mean with subtotals per level: customer
+    location, review calendar and hour. The mean is sum / count per level."""
     cube = grouping_sets_cube(
-        star,
+        review_star(star_source(spark, data_dir, warehouse_dir)),
         REVIEW_LEVELS,
         REVIEW_ATTRIBUTES,
         [

@@ -112,7 +112,8 @@ class Marketplace:
     session reuses them. The extracts must not change under a running session;
     ``Marketplace.forget()`` drops the shared models. Loads into a store use a
     model of their own, ``Marketplace(..., store=store)``: it reads the extracts
-    anew and keeps the keys of the dimensions published there.
+    anew and keeps the keys of the dimensions published there. ``extracts`` take
+    the place of those in the folder.
     """
 
     _shared: dict[tuple, "Marketplace"] = {}
@@ -136,6 +137,7 @@ class Marketplace:
         calendar_end: dt.date = calendar_plan.DEFAULT_END,
         customer_as_of: dt.datetime = DEFAULT_CUSTOMER_AS_OF,
         store: TableStore | None = None,
+        extracts: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.store = store
@@ -143,7 +145,7 @@ class Marketplace:
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self.customer_as_of = customer_as_of
-        self._raw: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = dict(extracts or {})
         self._hot: dict[str, list] = {}
 
     # ---- raw extracts -------------------------------------------------
@@ -492,11 +494,12 @@ class Marketplace:
         lines = materialize(self.order_lines(self.orders_imputed, all_payments=True))
         return self.key_fact(lines, FACT_ORDERS_ALL_PAYMENTS, extra_order=["payment_sequential"])
 
-    def review_rows(self, reviews: DataFrame) -> DataFrame:
-        """Rows of the review fact for some reviews, not keyed yet."""
+    def review_rows(self, reviews: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+        """Rows of the review fact for some reviews, not keyed yet. ``orders`` may
+        restrict the current orders searched (default: all)."""
         reviews = reviews.select("review_id", "order_id", "review_score", "review_creation_date")
         reviews = reviews.dropDuplicates(["review_id", "order_id"])
-        order_customer = self.current_orders.select("order_id", "customer_id")
+        order_customer = (self.current_orders if orders is None else orders).select("order_id", "customer_id")
         ts = F.col("review_creation_date")
         return (
             salted_join(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import cents, exact
 from martwright.operators.cube import grouping_sets_cube
-from martwright.plans.cubes import ORDER_ATTRIBUTES, ORDER_LEVELS, order_star
+from martwright.plans.cubes import ORDER_ATTRIBUTES, ORDER_LEVELS, REVIEW_ATTRIBUTES, REVIEW_LEVELS, order_star
 from martwright.plans.model import PublishedWarehouse
 from martwright.plans.star import prune_year_month
 from martwright.plans.warehouse import fact_orders_full
@@ -105,14 +105,31 @@ def update_order_cubes(store: TableStore) -> int:
     )
 
 
-def stored_orders_cube(store: TableStore) -> DataFrame:
-    """The order cube from the stored sums."""
+def orders_cube_of(cells: DataFrame) -> DataFrame:
+    """The order cube from its cells' sums."""
     measures = [
         F.sum("item_rows").alias("item_rows"),
         cents(F.sum("price")).alias("price_sum"),
         cents(F.sum("freight")).alias("freight_sum"),
     ]
-    return grouping_sets_cube(store.read("Orders_cube_cells"), ORDER_LEVELS, ORDER_ATTRIBUTES, measures)
+    return grouping_sets_cube(cells, ORDER_LEVELS, ORDER_ATTRIBUTES, measures)
+
+
+def stored_orders_cube(store: TableStore) -> DataFrame:
+    """The order cube from the stored sums."""
+    return orders_cube_of(store.read("Orders_cube_cells"))
+
+
+def review_cells(star: DataFrame) -> DataFrame:
+    """Sums by all attributes of the review cube at once."""
+    return star.groupBy(*PARTITION, *REVIEW_ATTRIBUTES).agg(F.count("*").alias("review_count"), F.sum("review_score").alias("score_sum"))
+
+
+def reviews_cube_of(cells: DataFrame) -> DataFrame:
+    """The review cube from its cells' sums."""
+    measures = [F.sum(c).alias(c) for c in ("review_count", "score_sum")]
+    cube = grouping_sets_cube(cells, REVIEW_LEVELS, REVIEW_ATTRIBUTES, measures)
+    return cube.withColumn("score_mean", F.col("score_sum") / F.col("review_count"))
 
 
 def _slices() -> Column:

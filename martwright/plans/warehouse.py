@@ -241,7 +241,7 @@ def fact_reviews_full(
     store, mp = _opened(spark, data_dir, store_dir, calendar)
     store.publish(
         {
-            "Fact_reviews": mp.fact_reviews.withColumns(_review_partition()),
+            "Fact_reviews": mp.fact_reviews.withColumns(review_partition()),
             "Dim_customer": mp.customer_history,
             "Dim_Date": mp.dim_date,
             "Dim_Time": mp.dim_time,
@@ -285,7 +285,7 @@ def load_review_fact(store: TableStore, mp: Marketplace, reviews: DataFrame) ->
         return [orphans(review_relations(written["Fact_reviews"], known)).where("orphans > 0")]
 
     return store.publish_checked(
-        {"Fact_reviews": batch.withColumns(_review_partition()), **dims},
+        {"Fact_reviews": batch.withColumns(review_partition()), **dims},
         checks,
         state={**_review_state(reviews, batch, last_key), **last_extract(mp), **calendar_state(mp)},
         partition_by={"Fact_reviews": ["fact_year", "fact_month"]},
@@ -408,7 +408,7 @@ def load_order_fact(
     return run_id
 
 
-def _review_partition() -> dict:
+def review_partition() -> dict:
     """Year and month of the review date key (NULL for a date outside the calendar)."""
     key = F.col("review_date_FK")
     return {"fact_year": F.floor(key / 10000).cast("int"), "fact_month": (F.floor(key / 100) % 100).cast("int")}
@@ -531,6 +531,53 @@ def input_fingerprint(mp: Marketplace) -> dict[str, list[int]]:
     return {r["t"]: [int(r["n"]), int(r["h"])] for r in profiling.union_all(aggs).collect()}
 
 
+def publish_warehouse(store: TableStore, mp: Marketplace, sources: bool = True) -> None:
+    """Publish all tables built from ``mp`` in one run, unless the store was last
+    loaded from the same input. ``sources`` includes the source tables."""
+    fingerprint = input_fingerprint(mp)
+    if store.state().get("fingerprint") == fingerprint:
+        return
+    source = {}
+    if sources:
+        kept, bad = source_db.quarantine(source_db.source_tables(mp))
+        source = {**{f"source_{k}": v for k, v in kept.items()}, "source_quarantine": bad}
+    dims = warehouse_dims(mp)
+    fact_reviews = mp.fact_reviews
+    watermark = watermark_of(mp.lines)
+    outputs = {
+        **source,
+        **dims,
+        "Fact_orders": mp.fact_orders.withColumns(fact_partition()),
+        "Fact_orders_rejects": mp.fact_orders_rejects,
+        "Fact_reviews": fact_reviews.withColumns(review_partition()),
+        "Watermark": watermark,
+    }
+
+    def checks(written: dict[str, DataFrame]) -> list[DataFrame]:
+        found = source_db.source_checks({t: written[f"source_{t}"] for t in source_db.SOURCE_TABLES}) if sources else []
+        relations = warehouse_relations(mp, written["Fact_orders"], written["Fact_reviews"], {k: written[k] for k in dims})
+        columns = column_violations({t: written[t] for t in WAREHOUSE_TABLES})
+        return found + [relations.where(F.col("orphans") > 0), columns.where(F.col("violations") > 0)]
+
+    mark = watermark.first()
+    fact_max = mp.fact_orders.agg(F.max("order_item_SK")).first()[0] or 0
+    state = {
+        "fingerprint": fingerprint,
+        "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
+        "max_order_item_SK": int(fact_max),
+        "covered": _coverage([], mark["watermark"], mp.raw("order_headers")),
+        **_review_state(mp.raw("order_reviews"), fact_reviews),
+        **last_extract(mp),
+        **calendar_state(mp),
+    }
+    store.publish_checked(
+        outputs,
+        checks,
+        state=state,
+        partition_by={"Fact_orders": ["fact_year", "fact_month"], "Fact_reviews": ["fact_year", "fact_month"]},
+    )
+
+
 def warehouse_load_run(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, calendar: tuple[dt.date, dt.date] | None = None
 ) -> DataFrame:
@@ -542,47 +589,9 @@ def warehouse_load_run(
     new. Returns the published row count of every table, read back.
     """
     store, mp = _opened(spark, data_dir, store_dir, calendar)
-    fingerprint = input_fingerprint(mp)
+    publish_warehouse(store, mp)
     tables = ["Dim_Date", "Dim_Time", "Dim_product", "Dim_seller", "Dim_customer", "Dim_order_payments",
               "Fact_orders", "Fact_orders_rejects", "Fact_reviews", "Watermark"]
-    if store.state().get("fingerprint") != fingerprint:
-        kept, bad = source_db.quarantine(source_db.source_tables(mp))
-        dims = warehouse_dims(mp)
-        fact_reviews = mp.fact_reviews
-        watermark = watermark_of(mp.lines)
-        outputs = {
-            **{f"source_{k}": v for k, v in kept.items()},
-            "source_quarantine": bad,
-            **dims,
-            "Fact_orders": mp.fact_orders.withColumns(fact_partition()),
-            "Fact_orders_rejects": mp.fact_orders_rejects,
-            "Fact_reviews": fact_reviews.withColumns(_review_partition()),
-            "Watermark": watermark,
-        }
-
-        def checks(written: dict[str, DataFrame]) -> list[DataFrame]:
-            found = source_db.source_checks({t: written[f"source_{t}"] for t in source_db.SOURCE_TABLES})
-            relations = warehouse_relations(mp, written["Fact_orders"], written["Fact_reviews"], {k: written[k] for k in dims})
-            columns = column_violations({t: written[t] for t in WAREHOUSE_TABLES})
-            return found + [relations.where(F.col("orphans") > 0), columns.where(F.col("violations") > 0)]
-
-        mark = watermark.first()
-        fact_max = mp.fact_orders.agg(F.max("order_item_SK")).first()[0] or 0
-        state = {
-            "fingerprint": fingerprint,
-            "watermark": mark["watermark"].isoformat() if mark["watermark"] else None,
-            "max_order_item_SK": int(fact_max),
-            "covered": _coverage([], mark["watermark"], mp.raw("order_headers")),
-            **_review_state(mp.raw("order_reviews"), fact_reviews),
-            **last_extract(mp),
-            **calendar_state(mp),
-        }
-        store.publish_checked(
-            outputs,
-            checks,
-            state=state,
-            partition_by={"Fact_orders": ["fact_year", "fact_month"], "Fact_reviews": ["fact_year", "fact_month"]},
-        )
     counts = [
         store.read(t).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
         for t in tables

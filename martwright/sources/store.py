@@ -23,10 +23,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,7 +108,7 @@ class TableStore:
         share a store keep each other's progress."""
         now = dt.datetime.now().replace(microsecond=0)
         text = json.dumps({**self.state(), **(state or {})}, default=str, sort_keys=True)
-        replaced = {name: json.dumps(values) for name, values in (partitions or {}).items()}
+        replaced = {name: json.dumps(values) for name, values in (partitions or {}).items() if values is not None}
         rows = [(run_id, name, mode, path, text, now, replaced.get(name)) for name, (mode, path) in entries.items()]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
@@ -142,14 +142,21 @@ class TableStore:
         partition_by: dict[str, list[str]] | None = None,
         modes: dict[str, str] | None = None,
         partitions: dict[str, list[dict]] | None = None,
+        derived: Sequence[Callable[[dict[str, DataFrame]], dict[str, DataFrame]]] = (),
     ) -> int:
         """Write ``tables``, run ``checks(written_tables)`` over what was
         written, and commit only when every check returns no row. ``modes``
-        names the tables whose mode is not ``mode``."""
+        names the tables whose mode is not ``mode``. Each step of ``derived``
+        makes further tables of the run from those written before it."""
         run_id = self.next_run_id()
-        paths = self.write_run(tables, run_id, partition_by)
-        # A table without rows may have no file to take the schema from.
-        written = {name: self.spark.read.schema(tables[name].schema).parquet(path) for name, path in paths.items()}
+        paths: dict[str, str] = {}
+        written: dict[str, DataFrame] = {}
+        for step in (lambda _: tables, *derived):
+            made = step(written)
+            new = self.write_run(made, run_id, partition_by)
+            # A table without rows may have no file to take the schema from.
+            written |= {name: self.spark.read.schema(made[name].schema).parquet(path) for name, path in new.items()}
+            paths |= new
         for check in checks(written):
             if check.limit(1).count() > 0:
                 raise PublishRefused(f"check failed: {check.limit(5).collect()}")
@@ -186,6 +193,14 @@ class TableStore:
             chosen[e["path"]] = []
         return chosen
 
+    def replaced_since(self, table: str, run_id: int) -> list[dict] | None:
+        """The partitions of a table that runs after ``run_id`` have replaced;
+        None if one of them added rows or replaced the whole table."""
+        later = [e for e in self.manifest() if e["table_name"] == table and e["run_id"] > run_id]
+        if any(e["mode"] != "patch" for e in later):
+            return None
+        return [values for e in later for values in json.loads(e["partitions"])]
+
     def has(self, table: str) -> bool:
         return bool(self.parts(table))
 
@@ -219,7 +234,11 @@ class TableStore:
         return {e["run_id"] for e in self.manifest()}
 
 
+def in_partitions(partitions: list[dict]) -> Column:
+    """Whether a row lies in one of the partitions, a missing value included."""
+    each = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(v) for c, v in values.items()]) for values in partitions]
+    return reduce(lambda a, b: a | b, each, F.lit(False))
+
+
 def _without(df: DataFrame, partitions: list[dict]) -> DataFrame:
-    for values in partitions:
-        df = df.where(~reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(v) for c, v in values.items()]))
-    return df
+    return df.where(~in_partitions(partitions)) if partitions else df
