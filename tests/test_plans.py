@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from martwright.operators.keys import materialize
 from martwright.plans import analytics, cubes, reports, warehouse
 from martwright.plans.model import Marketplace
 from tests.conftest import data_dir
@@ -55,3 +56,15 @@ def test_scans_read_only_needed_columns(spark):
     text = plan_of(reports.review_score_distribution(spark, PATH))
     assert "ReadSchema: struct<review_date_FK:int,review_score:smallint>" in text
     assert "review_comment_message" not in text
+
+
+def test_rows_of_orders_are_shuffled_once_to_drop_repeats_and_group(spark):
+    mp = Marketplace(spark, PATH)
+    for table in (mp.items, mp.payments, mp.reviews):
+        assert plan_of(table.groupBy("order_id").count()).count("Exchange hashpartitioning") == 1
+
+
+def test_intermediate_tables_store_random_ids_in_less_room(spark):
+    ids = spark.range(20000).select(F.md5(F.col("id").cast("string")).alias("order_id"))
+    [size] = materialize(ids.coalesce(1)).groupBy().agg(F.max("_metadata.file_size")).first()
+    assert size < 20000 * 32 * 0.7
