@@ -10,6 +10,7 @@ from martwright.functions.geo import haversine_km
 from martwright.functions.text import city_normal
 from martwright.operators import integrity, profiling
 from martwright.operators.cleaning import latest_per_key
+from martwright.operators.keys import materialize
 from martwright.plans.model import Marketplace
 from martwright.session import new_scratch_path
 from martwright.sources.extracts import read_csv
@@ -198,7 +199,8 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
             flag = f"_ok{i}"
             marked = marked.join(parent.select(F.col(parent.columns[0]).alias(col)).distinct().withColumn(flag, F.lit(True)), col, "left")
             reason = F.when(F.col(flag).isNull(), F.lit(name)).otherwise(reason)
-        marked = marked.withColumn("_reason", reason)
+        # Written once: the kept and the quarantined rows are both read from it.
+        marked = materialize(marked.select(*df.columns, reason.alias("_reason")), f"checked-{table}")
         bad.append(
             marked.where(F.col("_reason").isNotNull()).select(
                 F.lit(table).alias("table_name"),

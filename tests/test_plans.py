@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from martwright.operators.keys import materialize
-from martwright.plans import analytics, cubes, reports, warehouse
+from martwright.plans import analytics, cubes, reports, source_db, warehouse
 from martwright.plans.model import Marketplace
 from tests.conftest import data_dir
 
@@ -68,3 +68,9 @@ def test_intermediate_tables_store_random_ids_in_less_room(spark):
     ids = spark.range(20000).select(F.md5(F.col("id").cast("string")).alias("order_id"))
     [size] = materialize(ids.coalesce(1)).groupBy().agg(F.max("_metadata.file_size")).first()
     assert size < 20000 * 32 * 0.7
+
+
+def test_rows_are_checked_for_quarantine_once(spark):
+    kept, bad = source_db.quarantine(source_db.source_tables(Marketplace.of(spark, PATH)))
+    for table in (kept["order_items"], kept["order_reviews"], bad):
+        assert "Join" not in plan_of(table)
