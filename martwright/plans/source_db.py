@@ -253,7 +253,8 @@ SOURCE_RELATIONS = [
 
 def source_checks(written: dict[str, DataFrame]) -> list[DataFrame]:
     """Primary and foreign key checks over the written source tables."""
-    checks = [integrity.check_primary_key(written[t], keys, t) for t, keys in SOURCE_KEYS.items()]
+    # Whether a key repeats shows in the key columns alone.
+    checks = [integrity.check_primary_key(written[t].select(*keys), keys, t) for t, keys in SOURCE_KEYS.items()]
     checks += [
         integrity.check_foreign_key(written[c], cc, written[p], pc, f"{c}.{cc}")
         for c, cc, p, pc in SOURCE_RELATIONS

@@ -74,3 +74,9 @@ def test_rows_are_checked_for_quarantine_once(spark):
     kept, bad = source_db.quarantine(source_db.source_tables(Marketplace.of(spark, PATH)))
     for table in (kept["order_items"], kept["order_reviews"], bad):
         assert "Join" not in plan_of(table)
+
+
+def test_key_checks_read_only_keys(spark):
+    tables = source_db.source_tables(Marketplace.of(spark, PATH))
+    written = {name: materialize(df) for name, df in tables.items()}
+    assert not any("review_comment_message" in plan_of(check) for check in source_db.source_checks(written))
