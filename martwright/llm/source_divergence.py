@@ -1,110 +1,105 @@
 """How the sources of a corpus differ in their words.
 
-Texts are cut into chunks at white space and chunks are counted, never split
-again: each distinct chunk of the corpus is cut into terms once, and its terms
-are joined back to its counts.
-
-Whether a term is in enough documents mostly follows from the counts of its
-chunks: it is in at least as many as any one of them and in at most as many as
-all together. Only for terms between the two bounds are the documents compared
-themselves, as "word" and "word," may share some.
+Texts are cut into terms where they are read. A task counts the terms of many
+texts together, so that a term makes one row for all of them, with its counts by
+source in a list. A text is never divided between tasks: the documents that hold
+a term add up, and the rows of rare terms are left out before counts are joined.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.keys import materialize
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_CHUNKS_TOGETHER = 1 << 22
+_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+"""Lower-cases A-Z and makes a space of each other ASCII character that is no
+letter. No byte of a longer UTF-8 character is below 128."""
+
+_BYTES_TOGETHER = 1 << 25
 
 TERMS_TOGETHER = 4096
 """About so many terms are compared between all sources at once."""
 
 
-def _counted(groups: list[tuple[str, str]], texts: list[bytes], first: int, listed: int) -> pa.RecordBatch:
-    """The rows of ``chunk_counts`` for texts that are numbered from ``first``."""
-    code, group = defaultdict(count().__next__), defaultdict(count().__next__)
-    cut = [text.split() for text in texts]
-    sizes = np.array(list(map(len, cut)))
-    codes = np.fromiter((c for chunks in cut for c in map(code.__getitem__, chunks)), np.int64, sizes.sum())
-    of_text = np.array([group[g] for g in groups])
-    n_codes, n_texts = max(1, len(code)), len(texts)
-    # Sorted, equal chunks of a group follow one another, and so do those of a text.
-    places = np.sort((np.repeat(of_text, sizes) * n_codes + codes) * n_texts + np.repeat(np.arange(n_texts), sizes))
+def _counted(documents: pa.Table) -> pa.RecordBatch:
+    """The rows of ``counted_terms`` for ``lang``, ``source`` and ``text``."""
+    langs, sources, texts = (documents[c].combine_chunks() for c in ("lang", "source", "text"))
+    _, ends, letters = texts.buffers()
+    plain = pa.py_buffer((letters.to_pybytes() if letters else b"").translate(_TERM_BYTES))
+    cut = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), [None, ends, plain], offset=texts.offset))
+    terms = cut.flatten().dictionary_encode()
+    langs, sources = langs.dictionary_encode(), sources.dictionary_encode()
+    # Texts are numbered by language and source, so sorted places keep both together.
+    order = np.lexsort((sources.indices, langs.indices))
+    lang, source = langs.indices.to_numpy()[order], sources.indices.to_numpy()[order]
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    places = terms.indices.to_numpy().astype(np.int64) * len(order) + np.repeat(number, pc.list_value_length(cut).to_numpy())
+    # White space at either end of a text leaves an empty term there.
+    places = np.sort(places[terms.indices.to_numpy() != terms.dictionary.index("").as_py()])
     in_text = np.flatnonzero(np.diff(places, prepend=-1))
-    chunk, text = np.divmod(places[in_text], n_texts)
-    starts = np.flatnonzero(np.diff(chunk, prepend=-1))
-    documents = np.diff(starts, append=len(chunk))
+    term, text = np.divmod(places[in_text], len(order))
+    changed = np.diff(term, prepend=-1) != 0
+    changed_lang = changed | (np.diff(lang[text], prepend=-1) != 0)
+    starts = np.flatnonzero(changed_lang | (np.diff(source[text], prepend=-1) != 0))
     n = np.diff(in_text[starts], append=len(places))
-    held = np.where(documents < listed, documents, 0)
-    offsets = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
-    ids = text[np.repeat(documents < listed, documents)] + first
-    name, which = divmod(chunk[starts], n_codes)
-    langs, sources = (pa.array([g[i] for g in group], pa.string()).take(pa.array(name)) for i in (0, 1))
-    chunks = pa.array(code, pa.binary()).cast(pa.string()).take(pa.array(which))
-    columns = [langs, sources, chunks, pa.array(n), pa.array(documents), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "n", "documents", "ids"])
-
-
-def chunk_counts(documents: DataFrame, listed: int) -> DataFrame:
-    """Chunks counted by ``lang`` and ``source``, in one or more rows each: ``n``
-    (occurrences), ``documents`` that hold it, and their numbers ``ids`` if
-    there are fewer than ``listed``."""
+    rows = np.flatnonzero(changed_lang[starts])
+    first = starts[rows]
+    counts = pa.StructArray.from_arrays([sources.dictionary.take(pa.array(source[text[starts]])), pa.array(n)], ["source", "n"])
+    columns = [
+        langs.dictionary.take(pa.array(lang[text[first]])),
+        terms.dictionary.take(pa.array(term[first])),
+        pa.array(np.diff(first, append=len(in_text))),
+        pa.ListArray.from_arrays(pa.array(np.append(rows, len(starts)).astype(np.int32)), counts),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "term", "documents", "counts"])
+
+
+def counted_terms(documents: DataFrame) -> DataFrame:
+    """Terms counted by ``lang``, in one or more rows each: the ``documents`` that
+    hold it and its occurrences in each source (``counts``)."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, groups, texts, held = TaskContext.get().partitionId() << 36, [], [], 0
+        waiting, held = [], 0
         for batch in batches:
-            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if text.is_valid:
-                    groups.append((lang, source))
-                    texts.append(text.as_buffer().to_pybytes())
-                    held += len(texts[-1])
-                if held > 6 * _CHUNKS_TOGETHER:
-                    yield _counted(groups, texts, number, listed)
-                    number, groups, texts, held = number + len(texts), [], [], 0
-        if texts:
-            yield _counted(groups, texts, number, listed)
-
-    return _groups(documents, "text").mapInArrow(counts, "lang string, source string, chunk string, n long, documents long, ids array<long>")
-
-
-def _groups(documents: DataFrame, *columns: str) -> DataFrame:
+            size = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False).astype(np.int64))
+            # Batches of long texts are counted in parts.
+            cuts = [0, *(np.flatnonzero(np.diff(size // _BYTES_TOGETHER)) + 1).tolist(), len(size)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start < end:
+                    waiting.append(batch.slice(start, end - start))
+                    held += int(size[end - 1] - (size[start - 1] if start else 0))
+                if held >= _BYTES_TOGETHER:
+                    yield _counted(pa.Table.from_batches(waiting))
+                    waiting, held = [], 0
+        if waiting:
+            yield _counted(pa.Table.from_batches(waiting))
+
+    rows = _groups(documents, F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(counts, "lang string, term string, documents long, counts array<struct<source: string, n: long>>")
+
+
+def _groups(documents: DataFrame, *columns: Column) -> DataFrame:
     return documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")], *columns)
 
 
 def term_counts(documents: DataFrame, least_documents: int = 30) -> DataFrame:
     """The terms in at least ``least_documents`` documents of their language:
     ``lang``, ``source``, ``term`` and ``n`` (occurrences)."""
-    chunks = materialize(chunk_counts(documents, least_documents), "chunks")
-    # One row for each distinct chunk, which is cut into terms here and only here.
-    languages = chunks.groupBy("chunk", "lang").agg(F.sum("documents").alias("documents"))
-    distinct = languages.groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("langs"))
-    terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _UPPER.lower()), F.lit(f"({TERM})"), 1)
-    cut = distinct.withColumn("terms", terms).where(F.size("terms") > 0).select("chunk", F.explode("langs").alias("l"), "terms").select("chunk", "l.*", "terms")
-    cut = materialize(cut, "chunk-terms").select("lang", "chunk", "documents", F.explode("terms").alias("term"))
-    bounds = cut.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most")).where(F.col("most") >= least_documents)
-    bounds = materialize(bounds, "term-bounds")
-    open_terms = bounds.where(F.col("least") < least_documents).select("lang", "term")
-    open_chunks = materialize(cut.join(open_terms, ["lang", "term"]).select("lang", "chunk", "term").distinct(), "open-terms")
-    held = chunks.where(F.col("documents") < least_documents).select("lang", "chunk", "ids").join(open_chunks, ["lang", "chunk"])
-    apart = held.select("lang", "term", F.explode("ids").alias("id")).distinct()
-    enough = apart.groupBy("lang", "term").count().where(F.col("count") >= least_documents)
-    kept = bounds.where(F.col("least") >= least_documents).select("lang", "term").unionByName(enough.select("lang", "term"))
-    of_chunk = cut.join(kept, ["lang", "term"]).groupBy("lang", "chunk").agg(F.collect_list("term").alias("terms"))
-    joined = chunks.select("lang", "source", "chunk", "n").join(materialize(of_chunk, "kept-chunks"), ["lang", "chunk"])
-    return joined.select("lang", "source", "n", F.explode("terms").alias("term")).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    counted = materialize(counted_terms(documents), "counted-terms")
+    kept = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
+    # Written, the kept terms have a known size, so Spark can leave out the others before it moves their counts.
+    kept = materialize(kept.select("lang", "term"), "kept-terms")
+    found = counted.select("lang", "term", "counts").join(kept, ["lang", "term"]).repartition("lang", "term")
+    return found.select("lang", "term", F.inline("counts")).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:

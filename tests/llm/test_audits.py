@@ -59,6 +59,15 @@ def _divergence(rows: list[tuple], least: int, top: int) -> dict:
     return found
 
 
+def test_a_term_is_counted_in_one_row_whatever_marks_stand_beside_it(spark):
+    # Made up for the test: one word between changing marks and numbers.
+    texts = [f"{i}Word{i}, (word) <{i}>word! \t" for i in range(200)] + ["", "12 + 3", None]
+    rows = [(i, text, "en", f"site{i % 2}", 0) for i, text in enumerate(texts)]
+    counted = source_divergence.counted_terms(spark.createDataFrame(rows, DOCUMENTS).coalesce(1)).collect()
+    assert [(r.lang, r.term, r.documents) for r in counted] == [("en", "word", 200)]
+    assert {c.source: c.n for c in counted[0].counts} == {"site0": 300, "site1": 300}
+
+
 @pytest.mark.parametrize("least,top", [(1, 3), (30, 50), (10_000, 50)])
 def test_source_divergence_equals_plain_counts(spark, least, top):
     rows = _documents(600, 1)
