@@ -79,6 +79,7 @@ def test_source_divergence_equals_plain_counts(spark, least, top):
 
 def test_terms_split_over_blocks_and_very_long_texts(spark, monkeypatch):
     monkeypatch.setattr(source_divergence, "TERMS_TOGETHER", 3)
+    monkeypatch.setattr(source_divergence, "_BYTES_TOGETHER", 50)
     rows = [*_documents(300, 2), (9_001, "the word, " * 200_000, "en", "b", None)]
     result = source_divergence.source_divergence(spark.createDataFrame(rows, DOCUMENTS), 5).collect()
     assert {(r.lang, r.source, r.part, r["item"]): (r.value, r.rank) for r in result} == _divergence(rows, 5, 50)
