@@ -91,7 +91,7 @@ def catch_up_orders(store: TableStore, data_dir: str) -> int | None:
     if orders.isEmpty():
         return None
     ids = orders.select("order_id")
-    items = mp.raw("order_items").join(ids, "order_id", "left_semi").distinct()
+    items = mp.raw("order_items").join(ids, "order_id", "left_semi")
     lines = materialize(mp.order_lines(mp.orders_imputed_from(orders), items=items), "missed-lines")
     rebuilt = conform_schema(lines.where("reason IS NULL").withColumn("order_item_SK", F.lit(None)), FACT_ORDERS)
     fact = store.read("Fact_orders")

@@ -195,7 +195,7 @@ def update_warehouse(store: TableStore, data_dir: str) -> int | None:
     headers, customers = mp.raw("order_headers"), mp.customer_history
     ids = _orders_to_rebuild(store, mp)
     orders = mp.current_orders_from(headers.join(ids, "order_id", "left_semi"))
-    items = mp.raw("order_items").join(ids, "order_id", "left_semi").distinct()
+    items = mp.raw("order_items").join(ids, "order_id", "left_semi")
     lines = materialize(mp.order_lines(mp.orders_imputed_from(orders), items=items), "rebuilt-lines")
     loaded = conform_schema(lines.where("reason IS NULL").withColumn("order_item_SK", F.lit(None)), FACT_ORDERS)
     rejects = lines.where("reason IS NOT NULL").select(*ITEM, "reason")

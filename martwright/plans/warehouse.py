@@ -366,7 +366,7 @@ def load_order_fact(
     mp = Marketplace(store.spark, mp.data_dir, start_day, end_day, mp.customer_as_of, store=store)
     if mark is None:
         orders = mp.current_orders_from(headers)
-        items, start, mode = mp.items, 1, "replace"
+        items, start, mode = None, 1, "replace"
     else:
         mark = dt.datetime.fromisoformat(mark)
         later = F.col("order_purchase_timestamp") > F.lit(mark)
@@ -377,10 +377,9 @@ def load_order_fact(
         orders = materialize(mp.current_orders_from(recent).where(later), "increment")
         if orders.isEmpty():
             return None
-        # Items are cut to the increment before repeats are removed.
-        items = mp.raw("order_items").join(orders.select("order_id"), "order_id", "left_semi").distinct()
+        items = mp.raw("order_items").join(orders.select("order_id"), "order_id", "left_semi")
         start, mode = int(state.get("max_order_item_SK", 0)) + 1, "append"
-    lines = materialize(mp.order_lines(mp.orders_imputed_from(orders), items=items), "lines")
+    lines = mp.numbered_lines(mp.order_lines(mp.orders_imputed_from(orders), items=items))
     summary = watermark_of(lines).first()
     rejects = lines.where(F.col("reason").isNotNull()).select("orderID_BK", "order_item_BK", "reason")
     if summary["fact_rows"] == 0 and rejects.isEmpty():

@@ -12,7 +12,7 @@ from martwright.functions.text import city_normal_form
 from martwright.operators.cleaning import backfill_parents, latest_per_key
 from martwright.operators.cube import grouping_sets_cube
 from martwright.operators.integrity import check_foreign_key, check_primary_key
-from martwright.operators.keys import assign_surrogate_keys, rank_below
+from martwright.operators.keys import assign_surrogate_keys, rank_below, with_positions
 from martwright.operators.ranking import top_k, top_k_per_group
 from martwright.operators.scd2 import HistorySpec, apply_history, classify_changes, rollback_history
 from martwright.operators.sketches import bernoulli_sample, frequent_items
@@ -224,3 +224,9 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     want = large.join(small, "k", "left")
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
     assert got.columns == want.columns
+
+
+def test_positions_count_only_chosen_rows(spark):
+    rows = spark.range(0, 50).select((F.lit(49) - F.col("id")).alias("id"))
+    found = with_positions(rows, ["id"], num_partitions=4, among=F.col("id") % 3 == 0).orderBy("id").collect()
+    assert [r._position for r in found] == [r.id // 3 if r.id % 3 == 0 else None for r in found]

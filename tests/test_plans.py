@@ -80,3 +80,21 @@ def test_key_checks_read_only_keys(spark):
     tables = source_db.source_tables(Marketplace.of(spark, PATH))
     written = {name: materialize(df) for name, df in tables.items()}
     assert not any("review_comment_message" in plan_of(check) for check in source_db.source_checks(written))
+
+
+def test_items_travel_to_their_orders_with_keys_for_ids(spark):
+    mp = Marketplace(spark, PATH)
+    mp._hot = {"seller_id": [], "product_id": []}
+    mp.dim_seller = spark.createDataFrame([("s1", 7)], "sellerID_BK string, sellerID_SK long")
+    mp.dim_product = spark.createDataFrame([("p1", 8)], "productID_BK string, productID_SK long")
+    rows = [("o", 1, "s1", "p1"), ("o", 1, "s1", "p1"), ("o", 2, "s1", "lost"), ("o", 2, "s1", "missing")]
+    items = spark.createDataFrame(rows, "order_id string, order_item_id int, seller_id string, product_id string")
+    found = mp.keyed_items(items).select("order_item_id", "seller_id", "product_id", "sellerID_FK", "productID_FK")
+    expected = {(1, None, None, 7, 8), (2, None, "lost", 7, None), (2, None, "missing", 7, None)}
+    assert found.count() == 3 and set(map(tuple, found.collect())) == expected
+
+
+def test_the_order_fact_is_written_once_before_it_is_read(spark):
+    mp = Marketplace(spark, PATH)
+    scans = {plan_of(df).split("InMemoryFileIndex")[1].split("]")[0] for df in (mp.lines, mp.fact_orders, mp.fact_orders_rejects)}
+    assert len(scans) == 1
