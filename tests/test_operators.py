@@ -12,7 +12,7 @@ from martwright.functions.text import city_normal_form
 from martwright.operators.cleaning import backfill_parents, latest_per_key
 from martwright.operators.cube import grouping_sets_cube
 from martwright.operators.integrity import check_foreign_key, check_primary_key
-from martwright.operators.keys import assign_surrogate_keys, rank_below, with_positions
+from martwright.operators.keys import assign_surrogate_keys, extend_surrogate_keys, rank_below, with_positions
 from martwright.operators.ranking import top_k, top_k_per_group
 from martwright.operators.scd2 import HistorySpec, apply_history, classify_changes, rollback_history
 from martwright.operators.sketches import bernoulli_sample, frequent_items
@@ -230,3 +230,12 @@ def test_positions_count_only_chosen_rows(spark):
     rows = spark.range(0, 50).select((F.lit(49) - F.col("id")).alias("id"))
     found = with_positions(rows, ["id"], num_partitions=4, among=F.col("id") % 3 == 0).orderBy("id").collect()
     assert [r._position for r in found] == [r.id // 3 if r.id % 3 == 0 else None for r in found]
+
+
+def test_carried_on_keys_are_compared_once(spark):
+    published = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "gone", 3)], "sk long, k string, v int")
+    rows = spark.createDataFrame([("b", 20), ("new", 5), ("a", None)], "k string, v int")
+    keyed = extend_surrogate_keys(rows, published, ["k"], "sk")
+    assert sorted(map(tuple, keyed.collect())) == [(1, "a", None), (2, "b", 20), (3, "gone", 3), (4, "new", 5)]
+    # Loads look members up and publish them: neither joins the tables again.
+    assert "Exchange" not in keyed._jdf.queryExecution().executedPlan().toString()
