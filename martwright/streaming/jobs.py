@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import latest_per_key
-from martwright.operators.keys import assign_surrogate_keys
+from martwright.operators.keys import materialize
 from martwright.operators.scd2 import apply_history, rollback_history
 from martwright.plans.model import CUSTOMER_HISTORY, Marketplace
 from martwright.plans.warehouse import calendar_state, stored_calendar
@@ -266,14 +266,14 @@ def stream_order_fact(
     mp = Marketplace.of(spark, data_dir, **({"calendar_start": days[0], "calendar_end": days[1]} if days else {}))
 
     def work(df, batch_id):
-        newer, _ = _newer_orders(store, df, "fact_orders")
-        versions = newer.select(F.col("order_id").alias("orderID_BK"), F.col("extracted_at").alias("_version"))
+        newer = materialize(_newer_orders(store, df, "fact_orders")[0], "newer-orders")
         # Only this batch's orders: items are cut to them by a semi join, which
         # Spark broadcasts when the batch's measured size allows.
-        batch_items = mp.items.join(newer.select("order_id"), "order_id", "left_semi")
-        lines = mp.order_lines(mp.orders_imputed_from(newer), items=batch_items).join(versions, "orderID_BK")
+        batch_items = mp.raw("order_items").join(newer.select("order_id"), "order_id", "left_semi")
+        lines = mp.order_lines(mp.orders_imputed_from(newer), items=batch_items, carried=["extracted_at"])
+        lines = mp.numbered_lines(lines.withColumnRenamed("extracted_at", "_version"))
         loaded = lines.where(F.col("reason").isNull())
-        keyed = assign_surrogate_keys(loaded, ["orderID_BK", "order_item_BK"], "order_item_SK", start=batch_id * 10**12 + 1)
+        keyed = loaded.withColumn("order_item_SK", F.col("_position") + F.lit(batch_id * 10**12 + 1))
         fact = keyed.select(*FACT_ORDERS.fieldNames(), "_version")
         rejects = lines.where(F.col("reason").isNotNull()).select("orderID_BK", "order_item_BK", "reason", "_version")
         return {"fact_orders": ("append", newer), "fact_parts": ("append", fact), "reject_parts": ("append", rejects)}, calendar_state(mp)

@@ -98,3 +98,11 @@ def test_the_order_fact_is_written_once_before_it_is_read(spark):
     mp = Marketplace(spark, PATH)
     scans = {plan_of(df).split("InMemoryFileIndex")[1].split("]")[0] for df in (mp.lines, mp.fact_orders, mp.fact_orders_rejects)}
     assert len(scans) == 1
+
+
+def test_order_lines_carry_columns_of_their_order(spark):
+    mp = Marketplace(spark, data_dir("sf0.001"))
+    orders = mp.raw("order_headers").dropDuplicates(["order_id"])
+    found = mp.order_lines(mp.orders_imputed_from(orders), carried=["extracted_at"])
+    expected = orders.select(F.col("order_id").alias("orderID_BK"), "extracted_at")
+    assert found.count() and found.join(expected, ["orderID_BK", "extracted_at"], "left_anti").isEmpty()
