@@ -34,7 +34,8 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str, warehouse_dir: st
     ends = fact.select(*keys, F.lit("loaded").alias("found")).unionByName(rejects)
 
     mp = Marketplace.of(spark, data_dir)
-    orders = mp.current_orders.select("order_id", year_month(F.col("order_purchase_timestamp")).alias("purchase_month"), F.lit(True).alias("known"))
+    headers = mp.raw("order_headers").select("order_id", "order_purchase_timestamp", "extracted_at")
+    orders = mp.current_orders_from(headers).select("order_id", year_month(F.col("order_purchase_timestamp")).alias("purchase_month"), F.lit(True).alias("known"))
     items = mp.items.select("order_id", "order_item_id", "price", "freight_value", F.lit(1).alias("item"))
     outcome = (
         F.when(F.col("item").isNull(), "no_items")

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from martwright.operators.keys import materialize
-from martwright.plans import analytics, cubes, reports, source_db, warehouse
+from martwright.plans import analytics, cubes, reconciliation, reports, source_db, warehouse
 from martwright.plans.model import Marketplace
+from martwright.sources.schemas import FACT_ORDERS
+from martwright.sources.store import TableStore
 from tests.conftest import data_dir
 
 PATH = data_dir("sf0.01")
@@ -106,3 +108,13 @@ def test_order_lines_carry_columns_of_their_order(spark):
     found = mp.order_lines(mp.orders_imputed_from(orders), carried=["extracted_at"])
     expected = orders.select(F.col("order_id").alias("orderID_BK"), "extracted_at")
     assert found.count() and found.join(expected, ["orderID_BK", "extracted_at"], "left_anti").isEmpty()
+
+
+def test_reconciling_reads_only_purchase_months_of_orders(spark, monkeypatch, scratch):
+    monkeypatch.setattr(Marketplace, "_shared", {})
+    path = data_dir("sf0.001")
+    rejects = spark.createDataFrame([], "orderID_BK string, order_item_BK smallint, reason string")
+    TableStore(spark, scratch).publish({"Fact_orders": spark.createDataFrame([], FACT_ORDERS), "Fact_orders_rejects": rejects})
+    found = reconciliation.reconcile_order_totals(spark, path, scratch)
+    assert found.agg(F.sum("item_rows")).first()[0] == spark.read.parquet(f"{path}/order_items.parquet").distinct().count()
+    assert "current_orders" not in vars(Marketplace.of(spark, path))
