@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +40,13 @@ REVIEW_LEVELS = {
 REVIEW_ATTRIBUTES = ["customer_state", "customer_city", "Year", "Quarter", "Month", "MilitaryHour"]
 
 
-def order_star(mp: Marketplace) -> DataFrame:
+def order_star(mp: Marketplace, customer_columns: Sequence[str] = ()) -> DataFrame:
     """Order-fact rows with the attributes of every cube dimension (purchase
-    role for calendar and clock; the keyed customer version)."""
+    role for calendar and clock; the keyed customer version) and further
+    ``customer_columns``."""
     f = mp.fact_orders
     customer = mp.customer_history.select(
-        F.col("customerID_SK").alias("customerID_FK"), "customer_state", "customer_city"
+        F.col("customerID_SK").alias("customerID_FK"), "customer_state", "customer_city", *customer_columns
     )
     seller = mp.dim_seller.select(F.col("sellerID_SK").alias("sellerID_FK"), "seller_state")
     product = mp.dim_product.select(F.col("productID_SK").alias("productID_FK"), "product_category_name_english")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import cents, exact
 from martwright.operators.cube import grouping_sets_cube
+from martwright.operators.keys import materialize
 from martwright.plans.cubes import ORDER_ATTRIBUTES, ORDER_LEVELS, REVIEW_ATTRIBUTES, REVIEW_LEVELS, order_star
 from martwright.plans.model import PublishedWarehouse
 from martwright.plans.star import prune_year_month
@@ -35,9 +36,9 @@ SLICE = ["Year", "Month", "customer_state", "product_category_name_english"]
 KINDS = {"customers": "customer", "sellers": "sellerID_FK", "products": "productID_FK"}
 
 
-def follow(store: TableStore, source: str, derived: dict[str, Callable[[DataFrame], DataFrame]]) -> int:
-    """Bring tables that are derived from the rows of ``source`` up to date with
-    it. Each run of ``source`` since the last call is read alone, and its
+def follow(store: TableStore, source: str, derive: Callable[[DataFrame], dict[str, DataFrame]]) -> int:
+    """Bring the tables that ``derive`` makes of the rows of ``source`` up to date
+    with it. Each run of ``source`` since the last call is read alone, and its
     derived rows are added or take the place of the same partitions, as its own
     did. Returns the number of runs read."""
     name = f"{source}.followed"
@@ -49,8 +50,9 @@ def follow(store: TableStore, source: str, derived: dict[str, Callable[[DataFram
     for entry in pending:
         rows = store.spark.read.schema(schema).parquet(entry["path"])
         partitions = json.loads(entry["partitions"]) if entry["partitions"] else None
+        derived = derive(rows)
         store.publish_checked(
-            {table: derive(rows) for table, derive in derived.items()},
+            derived,
             lambda written: [],
             state={name: entry["run_id"]},
             mode=entry["mode"],
@@ -61,10 +63,15 @@ def follow(store: TableStore, source: str, derived: dict[str, Callable[[DataFram
 
 
 def _star(store: TableStore, rows: DataFrame) -> DataFrame:
-    """Rows of the fact with the attributes of the published dimensions."""
+    """Rows of the fact with the attributes of the published dimensions and one
+    number for all versions of a customer. Written once: cells and members are
+    both read from it, so each dimension meets the fact once."""
     published = PublishedWarehouse(store.spark, store.root)
+    versions = Window.partitionBy("customerID_BK")
+    published.customer_history = published.customer_history.withColumn("customer", F.min("customerID_SK").over(versions))
     published.fact_orders = rows
-    return order_star(published)
+    star = order_star(published, customer_columns=["customer"])
+    return materialize(star.select(*PARTITION, *ORDER_ATTRIBUTES, "orderID_BK", *KINDS.values(), "price", "freight_value"), "order-star")
 
 
 def cube_cells(star: DataFrame) -> DataFrame:
@@ -74,35 +81,28 @@ def cube_cells(star: DataFrame) -> DataFrame:
     )
 
 
-def slice_members(star: DataFrame, customers: DataFrame) -> DataFrame:
+def slice_members(star: DataFrame) -> DataFrame:
     """Who appears in each cell of the slices: ``kind``, ``number`` and, for a
-    cell itself (kind ``cell``), its rows and orders. All versions of a customer
-    have one number."""
-    first = customers.groupBy("customerID_BK").agg(F.min("customerID_SK").alias("customer"))
-    versions = customers.select("customerID_BK", F.col("customerID_SK").alias("customerID_FK")).join(first, "customerID_BK").drop("customerID_BK")
+    cell itself (kind ``cell``), its rows and orders."""
     cell = [*PARTITION, *SLICE]
     of_order = star.groupBy(*cell, "orderID_BK").agg(F.count("*").alias("item_rows"))
     place = F.row_number().over(Window.partitionBy("orderID_BK").orderBy("product_category_name_english"))
     cells = of_order.withColumn("once", (place == 1).cast("long")).groupBy(*cell).agg(
         F.sum("item_rows").alias("item_rows"), F.count("*").alias("orders"), F.sum("once").alias("orders_once")
     )
-    seen = star.groupBy(*cell, "customerID_FK", "sellerID_FK", "productID_FK").count().join(versions, "customerID_FK")
     each = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("number")) for kind, c in KINDS.items()])).alias("m")
-    members = seen.select(*cell, each).select(*cell, "m.*").distinct()
+    members = star.select(*cell, each).select(*cell, "m.*").distinct()
     return members.unionByName(cells.withColumn("kind", F.lit("cell")), allowMissingColumns=True)
 
 
 def update_order_cubes(store: TableStore) -> int:
     """Add what was loaded into the order fact since the last update."""
-    customers = lambda: store.read("Dim_customer")
-    return follow(
-        store,
-        "Fact_orders",
-        {
-            "Orders_cube_cells": lambda rows: cube_cells(_star(store, rows)),
-            "Slice_members": lambda rows: slice_members(_star(store, rows), customers()),
-        },
-    )
+
+    def derive(rows: DataFrame) -> dict[str, DataFrame]:
+        star = _star(store, rows)
+        return {"Orders_cube_cells": cube_cells(star), "Slice_members": slice_members(star)}
+
+    return follow(store, "Fact_orders", derive)
 
 
 def orders_cube_of(cells: DataFrame) -> DataFrame:

@@ -32,3 +32,10 @@ def test_loads_and_corrections_carry_the_stored_cubes_on(spark, scratch):
         found = stored_cubes.distinct_counts(store, years, months)
         (whole,) = found.where(" AND ".join(f"{c} IS NULL" for c in stored_cubes.SLICE)).select(*expected).collect()
         assert whole.asDict() == expected
+
+
+def test_dimensions_meet_each_load_once(spark, scratch, monkeypatch):
+    warehouse.fact_orders_full(spark, data_dir("sf0.001"), scratch)
+    stars = []
+    monkeypatch.setattr(stored_cubes, "order_star", lambda *args, **more: stars.append(1) or cubes.order_star(*args, **more))
+    assert stored_cubes.update_order_cubes(TableStore(spark, scratch)) == 1 and len(stars) == 1
