@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from martwright.operators.profiling import union_all
 from martwright.plans import cubes, stored_cubes, warehouse
 from martwright.plans.column_rules import column_violations
 from martwright.plans.model import Marketplace, PublishedWarehouse
-from martwright.plans.star import fact_lookup
 from martwright.session import new_scratch_path
 from martwright.sources.extracts import conform_schema
 from martwright.sources.schemas import FACT_ORDERS, FACT_REVIEWS
@@ -71,9 +71,18 @@ COMPARED = {
 
 def _fact_changes(fact: Fact, before: DataFrame, after: DataFrame, customers: DataFrame) -> DataFrame:
     """Changed rows of a fact. Another version of the same customer is none."""
-    ids = customers.select(F.col("customerID_SK").alias("customerID_FK"), "customerID_BK")
-    sides = [fact_lookup(df.select(*fact.columns), ids, "customerID_FK") for df in (before, after)]
-    return row_changes(*sides, fact.keys, ignore=[fact.surrogate, "customerID_FK"])
+    sides = [df.select(*fact.columns) for df in (before, after)]
+    changes = materialize(row_changes(*sides, fact.keys, ignore=[fact.surrogate]), "compared")
+    # Only rows that differ in nothing else need to know whose version it is.
+    others = [c for c in fact.columns if c not in (*fact.keys, fact.surrogate, "customerID_FK")]
+    alike = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in others])
+    moved = (F.col("action") == "update") & alike
+    versions = changes.where(moved)
+    for side in ("old", "new"):
+        ids = customers.select(F.col("customerID_SK").alias(f"_{side}_key"), F.col("customerID_BK").alias(f"_{side}_id"))
+        versions = versions.join(ids, F.col(f"{side}.customerID_FK") == F.col(f"_{side}_key"), "left")
+    versions = versions.where(~F.col("_old_id").eqNullSafe(F.col("_new_id")))
+    return changes.where(~moved).unionByName(versions.select(changes.columns))
 
 
 def _corrected(store: TableStore, fact: Fact, orders: DataFrame, rebuilt: DataFrame, customers: DataFrame) -> tuple[DataFrame, list[dict], int]:

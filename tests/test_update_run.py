@@ -7,6 +7,7 @@ import pytest
 from martwright.operators.changes import row_changes
 from martwright.plans import cubes, update_run, warehouse
 from martwright.plans.model import Marketplace
+from martwright.sources.schemas import FACT_REVIEWS
 from martwright.sources.store import PublishRefused, TableStore
 from tests.conftest import data_dir
 
@@ -18,6 +19,27 @@ def test_row_changes_match_missing_keys_and_values(spark):
     assert found == {(1, None): ("update", "a", "b"), (3, 3): ("delete", "c", None), (5, None): ("insert", None, None)}
 
 
+def test_facts_are_read_once_to_compare_them(spark):
+    fact, read = update_run.REVIEWS, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def reviews(*rows):
+        named = [dict(zip(("reviewID_SK", "reviewID_BK", "orderID_BK", "customerID_FK", "review_score"), row)) for row in rows]
+        filled = [tuple(row.get(c, 1) for c in fact.columns) for row in named]
+        return spark.createDataFrame(filled, FACT_REVIEWS).mapInArrow(counted, FACT_REVIEWS)
+
+    before = reviews((1, "same", "o", 1, 5), (2, "version", "o", 1, 5), (3, "other", "o", 1, 5), (4, "score", "o", 1, 5), (5, "gone", "o", 1, 5))
+    after = reviews((9, "same", "o", 1, 5), (2, "version", "o", 2, 5), (3, "other", "o", 3, 5), (4, "score", "o", 2, 4), (6, "new", "o", 1, 5))
+    customers = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "customerID_SK long, customerID_BK string")
+    found = {r.reviewID_BK: r.action for r in update_run._fact_changes(fact, before, after, customers).collect()}
+    assert found == {"other": "update", "score": "update", "gone": "delete", "new": "insert"}
+    assert read.value == 10
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_an_updated_warehouse_equals_a_full_load(spark, scratch, data):
     path = data_dir(data)
