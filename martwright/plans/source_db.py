@@ -180,27 +180,37 @@ def source_tables(mp: Marketplace) -> dict[str, DataFrame]:
     }
 
 
-def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+def quarantine(tables: dict[str, DataFrame], items: DataFrame | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Split off rows that still break a foreign key after repair.
 
     In order: orders whose customer is unknown; items whose order was not kept
     or whose product or seller is missing; payments and reviews whose order
     was not kept. Returns the kept tables and the quarantined rows (table,
-    reason and the row as JSON).
+    reason and the row as JSON). ``items`` may be the order items with their
+    repeats, of which ids are read without dropping repeats of whole rows first.
     """
     kept = dict(tables)
     bad: list[DataFrame] = []
 
     def split(table: str, df: DataFrame, checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
         keys = SOURCE_KEYS[table]
-        reason = F.lit(None).cast("string")
-        marked = df
-        for i, (col, parent, name) in reversed(list(enumerate(checks))):
-            flag = f"_ok{i}"
-            marked = marked.join(parent.select(F.col(parent.columns[0]).alias(col)).distinct().withColumn(flag, F.lit(True)), col, "left")
-            reason = F.when(F.col(flag).isNull(), F.lit(name)).otherwise(reason)
+        marked = df.withColumn("_reason", F.lit(None).cast("string"))
+        for col, parent, name in checks:
+            known = parent.select(col).distinct()
+            if col == "order_id":
+                # Rows are dealt out by order and meet their orders in place.
+                marked = marked.join(known.withColumn("_known", F.lit(True)), col, "left")
+                broken = F.col("_known").isNull()
+            else:
+                # Ids without a parent are few or none: they travel to the rows,
+                # not the rows to the parents.
+                ids = (items if table == "order_items" and items is not None else df).select(col).where(F.col(col).isNotNull())
+                missing = materialize(ids.distinct().join(known, col, "left_anti"), f"missing-{name}")
+                marked = marked.join(missing.withColumn("_missing", F.lit(True)), col, "left")
+                broken = F.col("_missing").isNotNull() | F.col(col).isNull()
+            marked = marked.select(*df.columns, F.coalesce("_reason", F.when(broken, F.lit(name))).alias("_reason"))
         # Written once: the kept and the quarantined rows are both read from it.
-        marked = materialize(marked.select(*df.columns, reason.alias("_reason")), f"checked-{table}")
+        marked = materialize(marked, f"checked-{table}")
         bad.append(
             marked.where(F.col("_reason").isNotNull()).select(
                 F.lit(table).alias("table_name"),
@@ -270,7 +280,7 @@ def build_source_database(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     mp = Marketplace.of(spark, data_dir)
     store = _store(spark, store_dir, "source")
-    kept, bad = quarantine(source_tables(mp))
+    kept, bad = quarantine(source_tables(mp), mp.raw("order_items"))
     store.publish_checked(
         {**kept, "quarantine": bad},
         lambda written: source_checks({t: written[t] for t in SOURCE_TABLES}),
@@ -291,7 +301,8 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows the build sets aside because a key still breaks after
     repair: table, the first failing relation and the row's key (the stored
     quarantine table also keeps each whole row as JSON)."""
-    _, bad = quarantine(source_tables(Marketplace.of(spark, data_dir)))
+    mp = Marketplace.of(spark, data_dir)
+    _, bad = quarantine(source_tables(mp), mp.raw("order_items"))
     return bad.drop("row")
 
 

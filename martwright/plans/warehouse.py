@@ -538,7 +538,7 @@ def publish_warehouse(store: TableStore, mp: Marketplace, sources: bool = True)
         return
     source = {}
     if sources:
-        kept, bad = source_db.quarantine(source_db.source_tables(mp))
+        kept, bad = source_db.quarantine(source_db.source_tables(mp), mp.raw("order_items"))
         source = {**{f"source_{k}": v for k, v in kept.items()}, "source_quarantine": bad}
     dims = warehouse_dims(mp)
     fact_reviews = mp.fact_reviews

@@ -78,6 +78,30 @@ def test_rows_are_checked_for_quarantine_once(spark):
         assert "Join" not in plan_of(table)
 
 
+def test_items_are_not_shuffled_to_find_their_products(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(source_db, "materialize", lambda df, label: written.append(df) or materialize(df, label))
+    items = [("o1", 1, "p1", "s1"), ("o1", 2, "lost", "s1"), ("o1", 3, None, "lost"), ("o1", 4, "p1", "lost"), ("lost", 1, "lost", "s1")]
+    table = lambda rows, schema: materialize(spark.createDataFrame(rows, schema))
+    tables = {
+        "customers": table([("c1",)], "customer_id string"),
+        "orders": table([("o1", "c1"), ("o2", "lost")], "order_id string, customer_id string"),
+        "order_items": table(items, "order_id string, order_item_id int, product_id string, seller_id string").repartition("order_id").distinct(),
+        "order_payments": table([("o2", 1)], "order_id string, payment_sequential int"),
+        "order_reviews": table([("o1", "r1")], "order_id string, review_id string"),
+        "products": table([("p1",)], "product_id string"),
+        "sellers": table([("s1",)], "seller_id string"),
+    }
+    kept, bad = source_db.quarantine(tables)
+    assert [tuple(r) for r in kept["order_items"].collect()] == [items[0]] and kept["order_reviews"].count() == 1
+    expected = {("o2", "customer"), ("o1|2", "product"), ("o1|3", "product"), ("o1|4", "seller"), ("lost|1", "order"), ("o2|1", "order")}
+    assert {(r.row_key, r.reason) for r in bad.collect()} == expected
+    # Whole items meet only ids that lack a parent, never all products or sellers.
+    [checked] = [df for df in written if "order_item_id" in df.columns]
+    read = set(checked.inputFiles())
+    assert not read & {*tables["products"].inputFiles(), *tables["sellers"].inputFiles()}
+
+
 def test_key_checks_read_only_keys(spark):
     tables = source_db.source_tables(Marketplace.of(spark, PATH))
     written = {name: materialize(df) for name, df in tables.items()}
